@@ -6,7 +6,19 @@ decimal with two places; ids are 64-bit integers.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 RAW_DDL = {
     "categories": "category_id bigint, category_name string, parent_category string",
@@ -83,8 +95,21 @@ FOREIGN_KEYS = (
 )
 
 
+_SIMPLE = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "boolean": BooleanType(), "date": DateType()}
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[name]
+
+
+def _struct(ddl: str) -> StructType:
+    pairs = re.findall(r"(\w+) (decimal\(\d+,\d+\)|\w+)", ddl)
+    return StructType([StructField(n, _type(t), True) for n, t in pairs])
+
+
 def raw_schema(table: str) -> StructType:
-    return StructType.fromDDL(RAW_DDL[table])
+    return _struct(RAW_DDL[table])
 
 
 def clean_schema(table: str) -> StructType:
@@ -94,7 +119,7 @@ def clean_schema(table: str) -> StructType:
     for field in raw_schema(table).fields:
         t = "date" if field.name in dates else field.dataType.simpleString()
         parts.append(f"{field.name} {t}")
-    return StructType.fromDDL(", ".join(parts))
+    return _struct(", ".join(parts))
 
 
 def key_column(table: str) -> str:

@@ -21,6 +21,12 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root}/{table}"
 
 
+def stream_path(root: str, table: str) -> str:
+    """A path pattern a file stream can watch for one table: the table's
+    folder, or its single file (a stream source needs a folder or a glob)."""
+    return f"{root.rstrip('/')}/{{{table}.parquet}}"
+
+
 def read_raw_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
     """One raw table with its declared schema; raises when it is missing."""
     reader = spark.read.schema(raw_schema(table))
