@@ -81,16 +81,41 @@ def round_ratio(
     return q.cast("double") / F.lit(float(10 ** scale))
 
 
-def allocate_cents(total, weight, weight_sum) -> Column:
+# Largest cent amount whose square still fits a signed 64-bit integer.
+_LONG_SAFE = 3_037_000_499
+
+
+def allocate_cents(total: str, weight: str, weight_sum: str) -> Column:
     """Share of ``total`` in proportion ``weight / weight_sum``, exact, rounded
     half to even to cents; returned as decimal(14,2). 0 when ``weight_sum`` is 0.
 
-    All three inputs are two-place decimals. The product of the cent amounts
-    is formed in decimal(38,0) and divided with remainder, so no digit is lost.
+    Arguments are names of two-place decimal columns. The share in cents is
+    ``total_cents x weight_cents / sum_cents``, divided with remainder. When
+    both factors are below 3.04e9 cents the product fits a 64-bit integer
+    and the arithmetic runs on longs; larger amounts take the same steps in
+    decimal(38,0).
     """
-    q = _div_rounded(cents(total) * cents(weight), cents(weight_sum), half_even=True)
+    tc = f"CAST({total} * 100 AS BIGINT)"
+    wc = f"CAST({weight} * 100 AS BIGINT)"
+    sc = f"CAST({weight_sum} * 100 AS BIGINT)"
+    num = f"({tc} * {wc})"
+    fast = F.expr(
+        f"""CASE WHEN {sc} = 0 THEN NULL ELSE
+              (CASE WHEN ({num} < 0) <> ({sc} < 0) THEN -1 ELSE 1 END) *
+              (abs({num}) div abs({sc}) +
+               CASE WHEN 2 * (abs({num}) % abs({sc})) > abs({sc})
+                      OR (2 * (abs({num}) % abs({sc})) = abs({sc}) AND (abs({num}) div abs({sc})) % 2 = 1)
+                    THEN 1 ELSE 0 END)
+            END"""
+    )
+    small = F.expr(
+        f"abs({total}) * 100 < {_LONG_SAFE} AND abs({weight}) * 100 < {_LONG_SAFE} "
+        f"AND abs({weight_sum}) * 100 < 4000000000000000000"
+    )
+    exact = _div_rounded(cents(total) * cents(weight), cents(weight_sum), half_even=True)
+    q = F.when(small, fast.cast(_WIDE)).otherwise(exact)
     amount = (q.cast("decimal(38,2)") / F.lit(100)).cast("decimal(14,2)")
-    return F.when(_col(weight_sum) == 0, F.lit(0).cast("decimal(14,2)")).otherwise(amount)
+    return F.when(F.col(weight_sum) == 0, F.lit(0).cast("decimal(14,2)")).otherwise(amount)
 
 
 def dsum(c, precision: int = 24) -> Column:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from storeledger import params
 from storeledger.functions.numeric import pct, ratio
-from storeledger.operators.common import baskets, money_sum, rank_small, share_of_total, with_period
+from storeledger.operators.common import money_sum, rank_small, share_of_total, with_period
 
 
-def per_branch(lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per (store_name, city, store_type) with lines: baskets, revenue, profit."""
-    per_store = baskets(lines).groupBy("store_id").agg(
+def per_branch(baskets: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per (store_name, city, store_type) with sales: baskets, revenue, profit."""
+    per_store = baskets.groupBy("store_id").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"),
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
@@ -34,8 +34,8 @@ def per_branch(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def branch_ranking(lines: DataFrame, stores: DataFrame, prefix: str = params.STORE_PREFIX) -> DataFrame:
-    g = per_branch(lines, stores)
+def branch_ranking(baskets: DataFrame, stores: DataFrame, prefix: str = params.STORE_PREFIX) -> DataFrame:
+    g = per_branch(baskets, stores)
     ranked = rank_small(g, [F.col("revenue").desc(), F.col("store_name").asc(), F.col("city").asc()])
     return ranked.select(
         "rank",
@@ -52,9 +52,9 @@ def branch_ranking(lines: DataFrame, stores: DataFrame, prefix: str = params.STO
     ).orderBy("rank")
 
 
-def branch_gap(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def branch_gap(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Best and weakest branch, their ratio, the regular mean and the best margin."""
-    g = per_branch(lines, stores).withColumn("_margin", pct("profit", "revenue"))
+    g = per_branch(baskets, stores).withColumn("_margin", pct("profit", "revenue"))
     g = g.withColumn("_best", F.row_number().over(Window.orderBy(F.col("revenue").desc(), "store_name")))
     g = g.withColumn("_worst", F.row_number().over(Window.orderBy(F.col("revenue").asc(), "store_name")))
     g = g.withColumn(
@@ -85,9 +85,9 @@ def branch_gap(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def weakest_regular(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def weakest_regular(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """The weakest regular branch against the next weakest; no row with fewer than two."""
-    g = per_branch(lines, stores).where(F.col("store_type") == params.REGULAR_STORE)
+    g = per_branch(baskets, stores).where(F.col("store_type") == params.REGULAR_STORE)
     r = g.withColumn("_r", F.row_number().over(Window.orderBy(F.col("revenue").asc(), "store_name")))
     agg = r.agg(
         F.max(F.when(F.col("_r") == 1, F.col("store_name"))).alias("weakest_store"),
@@ -105,9 +105,9 @@ def weakest_regular(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def margin_spread(lines: DataFrame, stores: DataFrame, narrow_points: float = 2.0) -> DataFrame:
+def margin_spread(baskets: DataFrame, stores: DataFrame, narrow_points: float = 2.0) -> DataFrame:
     """Lowest and highest branch margin and whether they lie within two points."""
-    g = per_branch(lines, stores).where(F.col("revenue") != 0).withColumn("_m", pct("profit", "revenue"))
+    g = per_branch(baskets, stores).where(F.col("revenue") != 0).withColumn("_m", pct("profit", "revenue"))
     agg = g.agg(F.min("_m").alias("min_margin_pct"), F.max("_m").alias("max_margin_pct"), F.count("_m").alias("_n"))
     spread = F.col("max_margin_pct") - F.col("min_margin_pct")
     return agg.where(F.col("_n") > 0).select(
@@ -115,7 +115,7 @@ def margin_spread(lines: DataFrame, stores: DataFrame, narrow_points: float = 2.
     )
 
 
-def branch_channel_mix(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def branch_channel_mix(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Each branch's revenue split over channels, on the full grid of branches
     and channels with lines (0 where a pair has none).
 
@@ -124,8 +124,7 @@ def branch_channel_mix(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """
     names = stores.select("store_id", "store_name").distinct()
     per_pair = (
-        baskets(lines)
-        .groupBy("store_id", "channel")
+        baskets.groupBy("store_id", "channel")
         .agg(money_sum("revenue").alias("revenue"))
         .join(F.broadcast(names), "store_id")
     )
@@ -142,10 +141,10 @@ def branch_channel_mix(lines: DataFrame, stores: DataFrame) -> DataFrame:
     ).orderBy("store_name", "channel")
 
 
-def branch_monthly(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def branch_monthly(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per (store_name, year, month) with lines."""
     names = stores.select("store_id", "store_name").distinct()
-    per_store_day = lines.groupBy("store_id", "date_key").agg(F.sum("net_revenue").alias("revenue"))
+    per_store_day = baskets.groupBy("store_id", "date_key").agg(F.sum("revenue").alias("revenue"))
     g = (
         with_period(per_store_day)
         .join(F.broadcast(names), "store_id")

@@ -47,39 +47,59 @@ def clean_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {t: clean_table(t, df) for t, df in raw.items()}
 
 
-def cleaning_report(raw: dict[str, DataFrame]) -> DataFrame:
-    """One row per table with the counts of what cleaning did.
-
-    rows_read, dup_removed (rows read minus distinct rows), dates_repaired
-    (non-null date texts that were not valid ISO but became dates),
-    dates_invalid (non-null date texts that became null), nulls_filled
-    (gender and city nulls labelled) and rows_written. Date and null counts
-    are over the written (deduplicated) rows. One aggregation per table:
-    group on all columns, then sum conditional counts weighted per group.
+REPORT_COLUMNS = ("table_name", "rows_read", "dup_removed", "dates_repaired", "dates_invalid", "nulls_filled", "rows_written")
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with ``_n``, the number of copies each had."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def cleaning_metrics(table: str) -> list:
+    """Aggregates over :func:`count_copies` output that describe the cleaning.
+
+    rows_read (rows before dedup), rows_written (distinct rows),
+    dates_repaired (non-null date texts that were not valid ISO but became
+    dates), dates_invalid (non-null date texts that became null) and
+    nulls_filled (gender and city nulls labelled), the last three over the
+    written rows.
     """
+    repaired = F.lit(0)
+    invalid = F.lit(0)
+    for c in DATE_COLUMNS.get(table, ()):
+        present = F.col(c).isNotNull()
+        repaired = repaired + F.when(present & iso_date(c).isNull() & mixed_date(c).isNotNull(), 1).otherwise(0)
+        invalid = invalid + F.when(present & mixed_date(c).isNull(), 1).otherwise(0)
+    filled = F.lit(0)
+    for c in FILLED_COLUMNS.get(table, ()):
+        filled = filled + F.when(F.col(c).isNull(), 1).otherwise(0)
+    return [
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_read"),
+        F.count(F.lit(1)).cast("long").alias("rows_written"),
+        F.coalesce(F.sum(repaired), F.lit(0)).cast("long").alias("dates_repaired"),
+        F.coalesce(F.sum(invalid), F.lit(0)).cast("long").alias("dates_invalid"),
+        F.coalesce(F.sum(filled), F.lit(0)).cast("long").alias("nulls_filled"),
+    ]
+
+
+def report_row(table: str, m: dict) -> tuple:
+    return (
+        table, m["rows_read"], m["rows_read"] - m["rows_written"], m["dates_repaired"], m["dates_invalid"],
+        m["nulls_filled"], m["rows_written"],
+    )
+
+
+def cleaning_report(raw: dict[str, DataFrame]) -> DataFrame:
+    """One row per table with the counts of what cleaning did (see
+    :func:`cleaning_metrics`). One aggregation per table: group on all
+    columns, then sum conditional counts over the groups."""
     parts = []
     for table in RAW_TABLES:
         if table not in raw:
             continue
-        df = raw[table]
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        repaired = F.lit(0)
-        invalid = F.lit(0)
-        for c in DATE_COLUMNS.get(table, ()):
-            present = F.col(c).isNotNull()
-            repaired = repaired + F.when(present & iso_date(c).isNull() & mixed_date(c).isNotNull(), 1).otherwise(0)
-            invalid = invalid + F.when(present & mixed_date(c).isNull(), 1).otherwise(0)
-        filled = F.lit(0)
-        for c in FILLED_COLUMNS.get(table, ()):
-            filled = filled + F.when(F.col(c).isNull(), 1).otherwise(0)
+        agg = count_copies(raw[table]).agg(*cleaning_metrics(table))
         parts.append(
-            grouped.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_read"),
-                F.count(F.lit(1)).cast("long").alias("rows_written"),
-                F.coalesce(F.sum(repaired), F.lit(0)).cast("long").alias("dates_repaired"),
-                F.coalesce(F.sum(invalid), F.lit(0)).cast("long").alias("dates_invalid"),
-                F.coalesce(F.sum(filled), F.lit(0)).cast("long").alias("nulls_filled"),
-            ).select(
+            agg.select(
                 F.lit(table).alias("table_name"),
                 "rows_read",
                 (F.col("rows_read") - F.col("rows_written")).alias("dup_removed"),

@@ -21,11 +21,14 @@ def money_sum(c: str) -> Column:
     return F.sum(c).cast("decimal(24,2)")
 
 
-def baskets(lines: DataFrame) -> DataFrame:
+def to_baskets(lines: DataFrame) -> DataFrame:
     """One row per basket (transaction) with its header attributes and totals.
 
     Store, channel, date and customer are attributes of the header, so they
-    are constant inside a basket and can ride along as grouping keys.
+    are constant inside a basket and can ride along as grouping keys; a scope
+    on them selects the same baskets whether applied to lines or to baskets.
+    Reports that count baskets work on this frame, so distinct counting
+    becomes a plain row count.
     """
     return lines.groupBy("transaction_id", "store_id", "channel", "date_key", "customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
@@ -53,9 +56,9 @@ def with_period(df: DataFrame, key: str = "date_key") -> DataFrame:
     return df.withColumn("year", key_year(key)).withColumn("month", key_month(key))
 
 
-def monthly(lines: DataFrame) -> DataFrame:
-    """Per (year, month) of lines with a date: baskets, revenue and profit."""
-    b = with_period(baskets(lines).where(F.col("date_key").isNotNull()))
+def monthly(baskets: DataFrame) -> DataFrame:
+    """Per (year, month) of baskets with a date: baskets, revenue and profit."""
+    b = with_period(baskets.where(F.col("date_key").isNotNull()))
     return b.groupBy("year", "month").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"),
         money_sum("revenue").alias("revenue"),

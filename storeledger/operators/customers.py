@@ -18,23 +18,23 @@ from storeledger.operators.common import combine_one_row, money_sum, share_of_to
 from storeledger.operators.questions import customer_baskets
 
 
-def member_stats(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def member_stats(baskets: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per member: baskets, spend, profit and the dimension attributes."""
     attrs = dim_customer.select("customer_id", "full_name", "city", "member_tier", "age_group")
-    return customer_baskets(lines).join(attrs, "customer_id")
+    return customer_baskets(baskets).join(attrs, "customer_id")
 
 
 def customer_metrics(members: DataFrame) -> DataFrame:
     return members.select("customer_id", "city", "member_tier", "age_group", "baskets", "spend", "profit")
 
 
-def guest_share(lines: DataFrame) -> DataFrame:
-    """Revenue of lines without a known member and its share of all revenue."""
-    agg = lines.agg(
-        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("net_revenue"))), F.lit(0))
+def guest_share(baskets: DataFrame) -> DataFrame:
+    """Revenue of baskets without a known member and its share of all revenue."""
+    agg = baskets.agg(
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("revenue"))), F.lit(0))
         .cast("decimal(24,2)")
         .alias("guest_revenue"),
-        money_sum("net_revenue").alias("total_revenue"),
+        money_sum("revenue").alias("total_revenue"),
     )
     return agg.select("guest_revenue", "total_revenue", pct("guest_revenue", "total_revenue").alias("guest_share_pct"))
 

@@ -32,16 +32,20 @@ def dense_number(
     descending: bool = False,
     tiebreak: Sequence[str] = (),
     n_ranges: int | None = None,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``key_name`` = 1..N in the order of ``sort_col`` then ``tiebreak``.
 
     ``sort_col`` must be numeric and non-null; the order is total when
-    ``sort_col`` plus ``tiebreak`` identify a row.
+    ``sort_col`` plus ``tiebreak`` identify a row. The range boundaries are
+    estimated from ``bounds_from`` (a cheaper frame holding the same values,
+    such as the raw key column) when given; any boundaries give the same
+    numbering, they only decide how evenly the work is spread.
     """
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = _ranges(df, sort_col, n_ranges)
+    bounds = _ranges(bounds_from if bounds_from is not None else df, sort_col, n_ranges)
     value = F.col(sort_col).cast("double")
     if bounds:
         edges = F.array(*[F.lit(b) for b in bounds])

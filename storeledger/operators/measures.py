@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.numeric import pct, ratio
-from storeledger.operators.common import baskets, combine_one_row, money_sum, monthly, rank_small
+from storeledger.operators.common import combine_one_row, money_sum, monthly, rank_small
 
 
-def bi_measures(lines: DataFrame) -> DataFrame:
-    """Revenue, profit, margin, units, baskets and average order over all lines."""
-    agg = baskets(lines).agg(
+def bi_measures(baskets: DataFrame) -> DataFrame:
+    """Revenue, profit, margin, units, baskets and average order over all sales."""
+    agg = baskets.agg(
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
         F.sum("units").cast("long").alias("units"),
@@ -27,9 +27,9 @@ def bi_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def bi_repeat_rate(lines: DataFrame) -> DataFrame:
+def bi_repeat_rate(baskets: DataFrame) -> DataFrame:
     """Repeat rate where the blank guest key counts as one customer."""
-    per_customer = baskets(lines).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_baskets"))
+    per_customer = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_baskets"))
     agg = per_customer.agg(
         F.count(F.lit(1)).cast("long").alias("distinct_customers"),
         F.count_if(F.col("customer_id").isNotNull() & (F.col("_baskets") > 1)).cast("long").alias("repeat_customers"),
@@ -43,9 +43,9 @@ def bi_repeat_rate(lines: DataFrame) -> DataFrame:
     )
 
 
-def basket_stats(lines: DataFrame) -> DataFrame:
+def basket_stats(baskets: DataFrame) -> DataFrame:
     """Mean lines, units and net value per basket, and the largest basket."""
-    agg = baskets(lines).agg(
+    agg = baskets.agg(
         F.count(F.lit(1)).cast("long").alias("baskets"),
         F.avg(F.col("lines").cast("double")).alias("mean_lines"),
         F.avg(F.col("units").cast("double")).alias("mean_units"),
@@ -71,9 +71,9 @@ def approx_monthly_baskets(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return g.orderBy("year", "month")
 
 
-def season_concentration(lines: DataFrame, top: int = 3) -> DataFrame:
+def season_concentration(baskets: DataFrame, top: int = 3) -> DataFrame:
     """Share of revenue in the best ``top`` months and their mean against the rest."""
-    m = rank_small(monthly(lines), [F.col("revenue").desc(), F.col("year").asc(), F.col("month").asc()], "_r")
+    m = rank_small(monthly(baskets), [F.col("revenue").desc(), F.col("year").asc(), F.col("month").asc()], "_r")
     is_top = F.col("_r") <= top
     agg = m.agg(
         F.count(F.lit(1)).cast("long").alias("months"),
@@ -90,13 +90,13 @@ def season_concentration(lines: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def whatif_store_uplift(weakest: DataFrame, lines: DataFrame) -> DataFrame:
+def whatif_store_uplift(weakest: DataFrame, baskets: DataFrame) -> DataFrame:
     """Gain if the weakest regular branch sold as much as the next weakest.
 
     ``weakest`` is the one-row (or empty) result of weakest_regular without
-    scope; the overall margin is over all lines.
+    scope; the overall margin is over all baskets.
     """
-    overall = lines.agg(F.try_divide(F.sum("gross_profit").cast("double"), F.sum("net_revenue").cast("double")).alias(
+    overall = baskets.agg(F.try_divide(F.sum("profit").cast("double"), F.sum("revenue").cast("double")).alias(
         "overall_margin"
     ))
     w = weakest.select(
@@ -114,14 +114,14 @@ def whatif_store_uplift(weakest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def whatif_total(cost_cut: DataFrame, store_uplift: DataFrame, repeat_uplift: DataFrame, lines: DataFrame,
+def whatif_total(cost_cut: DataFrame, store_uplift: DataFrame, repeat_uplift: DataFrame, baskets: DataFrame,
                  cut_pct: int = 5) -> DataFrame:
     """Sum of the three recurring yearly gains and their share of gross profit."""
     parts = combine_one_row(
         cost_cut.where(F.col("cut_pct") == cut_pct).select(F.col("profit_gain").alias("cost_cut_gain")),
         store_uplift.select(F.col("profit_gain").alias("store_gain")),
         repeat_uplift.select(F.col("profit_gain").alias("repeat_gain")),
-        lines.agg(money_sum("gross_profit").alias("gross_profit")),
+        baskets.agg(money_sum("profit").alias("gross_profit")),
     )
     gains = [F.coalesce(F.col(c), F.lit(0.0)) for c in ("cost_cut_gain", "store_gain", "repeat_gain")]
     yearly = gains[0] + gains[1] + gains[2]

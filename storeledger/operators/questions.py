@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storeledger import params
 from storeledger.functions.dates import month_name
 from storeledger.functions.numeric import cents, round_ratio
-from storeledger.operators.common import baskets, money_sum, monthly, product_sales, top_n
+from storeledger.operators.common import money_sum, monthly, product_sales, top_n
 
 
 def _products_with_sales(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def thin_margin_products(
     return top_n(g, n, order).select("rank", "product_name", "category", "margin_pct", "total_revenue", "total_profit")
 
 
-def store_ranking(lines: DataFrame, dim_store: DataFrame) -> DataFrame:
+def store_ranking(baskets: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Every store with baskets, net revenue, profit and rounded average order."""
-    per_store = baskets(lines).groupBy("store_id").agg(
+    per_store = baskets.groupBy("store_id").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"),
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
@@ -103,9 +103,9 @@ def store_ranking(lines: DataFrame, dim_store: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc(), "store_name", "city", "store_type")
 
 
-def customer_baskets(lines: DataFrame) -> DataFrame:
+def customer_baskets(baskets: DataFrame) -> DataFrame:
     """Per customer with a known id: distinct baskets, spend and profit."""
-    b = baskets(lines.where(F.col("customer_id").isNotNull()))
+    b = baskets.where(F.col("customer_id").isNotNull())
     return b.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"),
         money_sum("revenue").alias("spend"),
@@ -113,9 +113,9 @@ def customer_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_repeat_customers(lines: DataFrame, dim_customer: DataFrame, n: int = 20) -> DataFrame:
+def top_repeat_customers(baskets: DataFrame, dim_customer: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` repeat buyers, identified by (name, city, tier) as shown."""
-    per_customer = customer_baskets(lines).join(
+    per_customer = customer_baskets(baskets).join(
         dim_customer.select("customer_id", "full_name", "city", "member_tier"), "customer_id"
     )
     g = (
@@ -133,9 +133,9 @@ def top_repeat_customers(lines: DataFrame, dim_customer: DataFrame, n: int = 20)
     return top_n(g, n, order).select("rank", "full_name", "city", "member_tier", "baskets", "total_spend")
 
 
-def repeat_rate(lines: DataFrame) -> DataFrame:
+def repeat_rate(baskets: DataFrame) -> DataFrame:
     """Share of buying customers with more than one basket, to one decimal."""
-    c = customer_baskets(lines)
+    c = customer_baskets(baskets)
     agg = c.agg(
         F.count(F.lit(1)).cast("long").alias("total_customers"),
         F.count_if(F.col("baskets") > 1).cast("long").alias("repeat_customers"),
@@ -147,17 +147,17 @@ def repeat_rate(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(lines: DataFrame) -> DataFrame:
+def monthly_trend(baskets: DataFrame) -> DataFrame:
     """Baskets, net revenue and profit per calendar month with sales."""
-    m = monthly(lines)
+    m = monthly(baskets)
     return m.select(
         "year", "month", month_name("month").alias("month_name"), "baskets", "revenue", "profit"
     ).orderBy("year", "month")
 
 
-def channel_effectiveness(lines: DataFrame) -> DataFrame:
+def channel_effectiveness(baskets: DataFrame) -> DataFrame:
     """Per channel: baskets, revenue, profit, margin (1 dp) and average order (0 dp)."""
-    g = baskets(lines).groupBy("channel").agg(
+    g = baskets.groupBy("channel").agg(
         F.count(F.lit(1)).cast("long").alias("baskets"),
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),

@@ -1,8 +1,10 @@
 """Executive and sales-performance reports over a scope of fact lines.
 
-Every function takes the lines of :func:`storeledger.operators.scope.scoped_sales_lines`
-(so the same scope drives every figure) and returns a small frame. Ratios
-are unrounded doubles and null on a zero divisor.
+Basket-grain reports take the baskets of a scope (one row per basket, see
+:func:`storeledger.operators.common.to_baskets` and
+:func:`storeledger.operators.scope.scoped_baskets`); product-grain reports
+take the scoped lines. The same scope thus drives every figure. Ratios are
+unrounded doubles and null on a zero divisor.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from storeledger import params
 from storeledger.functions.dates import date_from_key, day_name, month_abbrev
 from storeledger.functions.numeric import pct, ratio
-from storeledger.operators.common import baskets, money_sum, monthly, rank_small, share_of_total, top_n
+from storeledger.operators.common import money_sum, monthly, rank_small, share_of_total, top_n
 
 
 def _online(revenue: str = "revenue"):
@@ -21,9 +23,9 @@ def _online(revenue: str = "revenue"):
     return F.when(F.col("channel").eqNullSafe(params.OFFLINE_CHANNEL), F.lit(0)).otherwise(F.col(revenue))
 
 
-def kpi_overview(lines: DataFrame) -> DataFrame:
+def kpi_overview(baskets: DataFrame) -> DataFrame:
     """Revenue, profit, baskets, margin, average order and online share."""
-    b = baskets(lines).agg(
+    b = baskets.agg(
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
         F.count(F.lit(1)).cast("long").alias("baskets"),
@@ -39,10 +41,10 @@ def kpi_overview(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeat_rate_scoped(lines: DataFrame) -> DataFrame:
+def repeat_rate_scoped(baskets: DataFrame) -> DataFrame:
     """Members with sales in scope, those with more than one basket, and the rate."""
     per_member = (
-        baskets(lines.where(F.col("customer_id").isNotNull()))
+        baskets.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_baskets"))
     )
@@ -53,16 +55,16 @@ def repeat_rate_scoped(lines: DataFrame) -> DataFrame:
     return agg.select("members", "repeaters", pct("repeaters", "members").alias("repeat_rate_pct"))
 
 
-def monthly_trend_labeled(lines: DataFrame) -> DataFrame:
+def monthly_trend_labeled(baskets: DataFrame) -> DataFrame:
     """Monthly revenue and profit with a short label such as 'Apr 24'."""
-    m = monthly(lines)
+    m = monthly(baskets)
     label = F.concat(month_abbrev("month"), F.lit(" "), F.lpad((F.col("year") % 100).cast("string"), 2, "0"))
     return m.select("year", "month", label.alias("label"), "revenue", "profit").orderBy("year", "month")
 
 
-def peak_months(lines: DataFrame, n: int = 3) -> DataFrame:
+def peak_months(baskets: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` months with the highest revenue, tagged with their shopping event."""
-    m = monthly(lines)
+    m = monthly(baskets)
     order = [F.col("revenue").desc(), F.col("year").asc(), F.col("month").asc()]
     events = F.create_map(*[x for k, v in params.PEAK_EVENTS.items() for x in (F.lit(k), F.lit(v))])
     return top_n(m, n, order).select(
@@ -70,9 +72,9 @@ def peak_months(lines: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def peak_vs_rest(lines: DataFrame) -> DataFrame:
+def peak_vs_rest(baskets: DataFrame) -> DataFrame:
     """Best month against the mean of the other months."""
-    m = rank_small(monthly(lines), [F.col("revenue").desc(), F.col("year").asc(), F.col("month").asc()], "_r")
+    m = rank_small(monthly(baskets), [F.col("revenue").desc(), F.col("year").asc(), F.col("month").asc()], "_r")
     agg = m.agg(
         F.max(F.when(F.col("_r") == 1, F.col("year"))).alias("best_year"),
         F.max(F.when(F.col("_r") == 1, F.col("month"))).alias("best_month"),
@@ -109,26 +111,26 @@ def parent_category_share(lines: DataFrame, dim_product: DataFrame) -> DataFrame
     ).orderBy(F.col("revenue").desc(), "parent_category")
 
 
-def _per_channel(lines: DataFrame) -> DataFrame:
-    return baskets(lines).groupBy("channel").agg(
+def _per_channel(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy("channel").agg(
         money_sum("revenue").alias("revenue"),
         money_sum("profit").alias("profit"),
         F.count(F.lit(1)).cast("long").alias("baskets"),
     )
 
 
-def channel_share(lines: DataFrame) -> DataFrame:
+def channel_share(baskets: DataFrame) -> DataFrame:
     """Revenue, baskets and share per channel."""
-    g = _per_channel(lines)
+    g = _per_channel(baskets)
     return g.select("channel", "revenue", "baskets", share_of_total("revenue").alias("share_pct")).orderBy(
         F.col("revenue").desc(), "channel"
     )
 
 
-def channel_summary(lines: DataFrame) -> DataFrame:
+def channel_summary(baskets: DataFrame) -> DataFrame:
     """Per channel revenue, share, baskets, average order and margin, with the
     online channels' total share on every row."""
-    g = _per_channel(lines).withColumn("share_pct", share_of_total("revenue"))
+    g = _per_channel(baskets).withColumn("share_pct", share_of_total("revenue"))
     online = F.sum(F.when(~F.col("channel").eqNullSafe(params.OFFLINE_CHANNEL), F.col("share_pct"))).over(
         Window.partitionBy()
     )
@@ -146,9 +148,9 @@ def channel_summary(lines: DataFrame) -> DataFrame:
     ).orderBy(F.col("revenue").desc(), "channel")
 
 
-def store_revenue(lines: DataFrame, stores: DataFrame) -> DataFrame:
+def store_revenue(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per store, ranked, with the best and the weakest store marked."""
-    per_store = baskets(lines).groupBy("store_id").agg(money_sum("revenue").alias("revenue"))
+    per_store = baskets.groupBy("store_id").agg(money_sum("revenue").alias("revenue"))
     names = stores.select("store_id", "store_name").distinct()
     g = per_store.join(F.broadcast(names), "store_id")
     ranked = rank_small(g, [F.col("revenue").desc(), F.col("store_name").asc(), F.col("store_id").asc()])
@@ -172,9 +174,9 @@ def top_products(lines: DataFrame, dim_product: DataFrame, n: int = 6) -> DataFr
     return top_n(g, n, order).select("rank", "product_name", "revenue", "units")
 
 
-def sales_kpis(lines: DataFrame) -> DataFrame:
+def sales_kpis(baskets: DataFrame) -> DataFrame:
     """Revenue, units, units per basket, average order, discount and discount rate."""
-    b = baskets(lines).agg(
+    b = baskets.agg(
         money_sum("revenue").alias("revenue"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
         F.count(F.lit(1)).cast("long").alias("baskets"),
@@ -192,18 +194,18 @@ def sales_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily(lines: DataFrame) -> DataFrame:
-    """Revenue per sale date with lines."""
-    return lines.groupBy("date_key").agg(money_sum("net_revenue").alias("revenue"))
+def daily(baskets: DataFrame) -> DataFrame:
+    """Revenue per sale date with sales."""
+    return baskets.groupBy("date_key").agg(money_sum("revenue").alias("revenue"))
 
 
-def daily_revenue_ma7(lines: DataFrame, rows: int = 7) -> DataFrame:
+def daily_revenue_ma7(baskets: DataFrame, rows: int = 7) -> DataFrame:
     """Revenue per sale date and its trailing mean over ``rows`` dated rows.
 
     Dates without sales have no row and are skipped, not counted as zero.
     The window runs over the per-day result, bounded by the calendar.
     """
-    d = daily(lines)
+    d = daily(baskets)
     w = Window.orderBy("date_key").rowsBetween(-(rows - 1), Window.currentRow)
     return d.select(
         date_from_key("date_key").alias("sale_date"),
@@ -212,29 +214,28 @@ def daily_revenue_ma7(lines: DataFrame, rows: int = 7) -> DataFrame:
     ).orderBy("sale_date")
 
 
-def best_day(lines: DataFrame) -> DataFrame:
+def best_day(baskets: DataFrame) -> DataFrame:
     """The sale date with the highest revenue, the earliest on ties."""
-    d = daily(lines)
+    d = daily(baskets)
     return d.orderBy(F.col("revenue").desc(), F.col("date_key").asc()).limit(1).select(
         date_from_key("date_key").alias("sale_date"), "revenue"
     )
 
 
-def channel_monthly(lines: DataFrame) -> DataFrame:
+def channel_monthly(baskets: DataFrame) -> DataFrame:
     """Revenue per (year, month, channel) with lines."""
     from storeledger.operators.common import with_period
 
-    g = with_period(lines).groupBy("year", "month", "channel").agg(money_sum("net_revenue").alias("revenue"))
+    g = with_period(baskets).groupBy("year", "month", "channel").agg(money_sum("revenue").alias("revenue"))
     return g.orderBy("year", "month", "channel")
 
 
-def payment_mix(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def payment_mix(baskets: DataFrame, headers: DataFrame) -> DataFrame:
     """Revenue, baskets and share per payment method of the basket header.
 
-    Lines are reduced to baskets before they meet the headers, so the join
-    carries one row per basket.
+    The join to the headers carries one row per basket, not per line.
     """
-    b = baskets(lines).select("transaction_id", "revenue")
+    b = baskets.select("transaction_id", "revenue")
     h = headers.select("transaction_id", "payment_method").distinct()
     g = b.join(h, "transaction_id").groupBy("payment_method").agg(
         money_sum("revenue").alias("revenue"), F.count(F.lit(1)).cast("long").alias("baskets")
@@ -244,9 +245,9 @@ def payment_mix(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def weekday_average(lines: DataFrame) -> DataFrame:
+def weekday_average(baskets: DataFrame) -> DataFrame:
     """Average revenue per trading day for each day of the week."""
-    d = daily(lines).withColumn("day_of_week", F.weekday(date_from_key("date_key")))
+    d = daily(baskets).withColumn("day_of_week", F.weekday(date_from_key("date_key")))
     g = d.groupBy("day_of_week").agg(
         F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_days")
     )
@@ -257,10 +258,10 @@ def weekday_average(lines: DataFrame) -> DataFrame:
     ).orderBy("day_of_week")
 
 
-def weekend_uplift(lines: DataFrame) -> DataFrame:
+def weekend_uplift(baskets: DataFrame) -> DataFrame:
     """Weekend against weekday average daily revenue (unweighted means of the
     per-weekday averages) and the relative uplift."""
-    w = weekday_average(lines)
+    w = weekday_average(baskets)
     agg = w.agg(
         F.avg(F.when(F.col("day_of_week") >= 5, F.col("avg_revenue"))).alias("weekend_avg"),
         F.avg(F.when(F.col("day_of_week") < 5, F.col("avg_revenue"))).alias("weekday_avg"),

@@ -39,6 +39,17 @@ def scoped_sales_lines(fact: DataFrame, stores: DataFrame, scope: SalesScope | N
     lines; the date bounds are compared on the integer date key, so on a
     written fact they prune year/month partitions.
     """
+    return apply_scope(fact, stores, scope).select(*fact.columns)
+
+
+def scoped_baskets(baskets: DataFrame, stores: DataFrame, scope: SalesScope | None = None) -> DataFrame:
+    """Baskets inside the scope. Store, channel and date are header
+    attributes, so this selects exactly the baskets of the scoped lines."""
+    return apply_scope(baskets, stores, scope)
+
+
+def apply_scope(fact: DataFrame, stores: DataFrame, scope: SalesScope | None = None) -> DataFrame:
+    """Rows (lines or baskets) with a known store and a date, inside the scope."""
     scope = scope or SalesScope()
     known = stores.select("store_id", "store_name").distinct()
     if scope.store_names:
@@ -51,7 +62,7 @@ def scoped_sales_lines(fact: DataFrame, stores: DataFrame, scope: SalesScope | N
     if scope.date_to is not None:
         lines = lines.where(F.col("date_key") <= F.lit(SalesScope._key(scope.date_to)))
     ids = known.select("store_id").distinct()
-    return lines.join(F.broadcast(ids), "store_id", "left_semi").select(*fact.columns)
+    return lines.join(F.broadcast(ids), "store_id", "left_semi")
 
 
 def filter_options(fact: DataFrame, stores: DataFrame) -> DataFrame:
@@ -78,4 +89,4 @@ def filter_options(fact: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["SalesScope", "scoped_sales_lines", "filter_options", "date_key"]
+__all__ = ["SalesScope", "scoped_sales_lines", "scoped_baskets", "apply_scope", "filter_options", "date_key"]

@@ -11,35 +11,53 @@ same data computes the facts a single time.
 
 from __future__ import annotations
 
+import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import branches, customers, facts, inventory, measures, products, questions, sales
-from storeledger.operators.scope import SalesScope, filter_options as _filter_options, scoped_sales_lines as _scoped
+from storeledger.operators.scope import SalesScope
+from storeledger.operators.scope import filter_options as _filter_options
+from storeledger.operators.scope import scoped_baskets as _scoped_baskets
+from storeledger.operators.scope import scoped_sales_lines as _scoped
 from storeledger.plans.star import Star
+from storeledger.schemas import RAW_TABLES
+from storeledger.sources.raw import table_path
 
 _STARS: dict[tuple, Star] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(spark: SparkSession, root: str) -> tuple:
-    files = []
-    for t in ("sales_details", "sales_transactions", "inventory_movements", "customers", "products", "stores"):
+def _fingerprint(root: str) -> tuple:
+    """Size and modification time of each table path when the folder is on a
+    local or mounted file system; empty for remote stores."""
+    marks = []
+    for t in RAW_TABLES:
+        path = table_path(root, t)
+        if "://" in path and not path.startswith("file:"):
+            return ()
+        path = path.removeprefix("file:")
         try:
-            files.extend(sorted(spark.read.parquet(f"{root.rstrip('/')}/{t}.parquet").inputFiles()))
-        except Exception:
-            files.append(f"{t}:missing")
-    return tuple(files)
+            st = os.stat(path)
+        except OSError:
+            marks.append((t, None))
+            continue
+        if os.path.isdir(path):
+            with os.scandir(path) as it:
+                marks.append((t, tuple(sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in it))))
+        else:
+            marks.append((t, st.st_size, st.st_mtime_ns))
+    return tuple(marks)
 
 
 def star_for(spark: SparkSession, root: str) -> Star:
     """The kept star schema of ``root`` for this session (built on first use).
 
-    The key includes the list of input files, so a folder whose files change
-    gets a fresh star.
+    On a local or mounted folder the key includes the size and modification
+    time of every table, so changed files get a fresh star.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), _fingerprint(spark, root))
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), _fingerprint(root))
     with _LOCK:
         star = _STARS.get(key)
         if star is None:
@@ -61,6 +79,11 @@ def _lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFram
     return _scoped(s.fact_sales, s.stores, scope)
 
 
+def _baskets(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
+    s = star_for(spark, root)
+    return _scoped_baskets(s.baskets, s.stores, scope)
+
+
 # star schema ---------------------------------------------------------------
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return star_for(spark, root).fact_sales
@@ -133,24 +156,24 @@ def thin_margin_products(spark: SparkSession, root: str) -> DataFrame:
 
 def store_ranking(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.store_ranking(s.fact_sales, s.dim_store)
+    return questions.store_ranking(s.baskets, s.dim_store)
 
 
 def top_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.top_repeat_customers(s.fact_sales, s.dim_customer)
+    return questions.top_repeat_customers(s.baskets, s.dim_customer)
 
 
 def repeat_rate(spark: SparkSession, root: str) -> DataFrame:
-    return questions.repeat_rate(star_for(spark, root).fact_sales)
+    return questions.repeat_rate(star_for(spark, root).baskets)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return questions.monthly_trend(star_for(spark, root).fact_sales)
+    return questions.monthly_trend(star_for(spark, root).baskets)
 
 
 def channel_effectiveness(spark: SparkSession, root: str) -> DataFrame:
-    return questions.channel_effectiveness(star_for(spark, root).fact_sales)
+    return questions.channel_effectiveness(star_for(spark, root).baskets)
 
 
 def category_contribution(spark: SparkSession, root: str) -> DataFrame:
@@ -210,23 +233,23 @@ def whatif_clearance(spark: SparkSession, root: str) -> DataFrame:
 
 # scoped sales reports ------------------------------------------------------
 def kpi_overview(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.kpi_overview(_lines(spark, root, scope))
+    return sales.kpi_overview(_baskets(spark, root, scope))
 
 
 def repeat_rate_scoped(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.repeat_rate_scoped(_lines(spark, root, scope))
+    return sales.repeat_rate_scoped(_baskets(spark, root, scope))
 
 
 def monthly_trend_labeled(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.monthly_trend_labeled(_lines(spark, root, scope))
+    return sales.monthly_trend_labeled(_baskets(spark, root, scope))
 
 
 def peak_months(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.peak_months(_lines(spark, root, scope))
+    return sales.peak_months(_baskets(spark, root, scope))
 
 
 def peak_vs_rest(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.peak_vs_rest(_lines(spark, root, scope))
+    return sales.peak_vs_rest(_baskets(spark, root, scope))
 
 
 def parent_category_share(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -234,11 +257,11 @@ def parent_category_share(spark: SparkSession, root: str, scope: SalesScope | No
 
 
 def channel_share(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.channel_share(_lines(spark, root, scope))
+    return sales.channel_share(_baskets(spark, root, scope))
 
 
 def store_revenue(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.store_revenue(_lines(spark, root, scope), star_for(spark, root).stores)
+    return sales.store_revenue(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def top_products(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -246,35 +269,35 @@ def top_products(spark: SparkSession, root: str, scope: SalesScope | None = None
 
 
 def sales_kpis(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.sales_kpis(_lines(spark, root, scope))
+    return sales.sales_kpis(_baskets(spark, root, scope))
 
 
 def daily_revenue_ma7(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.daily_revenue_ma7(_lines(spark, root, scope))
+    return sales.daily_revenue_ma7(_baskets(spark, root, scope))
 
 
 def best_day(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.best_day(_lines(spark, root, scope))
+    return sales.best_day(_baskets(spark, root, scope))
 
 
 def channel_monthly(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.channel_monthly(_lines(spark, root, scope))
+    return sales.channel_monthly(_baskets(spark, root, scope))
 
 
 def channel_summary(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.channel_summary(_lines(spark, root, scope))
+    return sales.channel_summary(_baskets(spark, root, scope))
 
 
 def payment_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.payment_mix(_lines(spark, root, scope), star_for(spark, root).headers)
+    return sales.payment_mix(_baskets(spark, root, scope), star_for(spark, root).headers)
 
 
 def weekday_average(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.weekday_average(_lines(spark, root, scope))
+    return sales.weekday_average(_baskets(spark, root, scope))
 
 
 def weekend_uplift(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.weekend_uplift(_lines(spark, root, scope))
+    return sales.weekend_uplift(_baskets(spark, root, scope))
 
 
 # products ------------------------------------------------------------------
@@ -321,7 +344,7 @@ def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guest_share(spark: SparkSession, root: str) -> DataFrame:
-    return customers.guest_share(star_for(spark, root).fact_sales)
+    return customers.guest_share(star_for(spark, root).baskets)
 
 
 def member_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -362,45 +385,45 @@ def whatif_repeat_uplift(spark: SparkSession, root: str) -> DataFrame:
 
 # branches ------------------------------------------------------------------
 def branch_ranking(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return branches.branch_ranking(_lines(spark, root, scope), star_for(spark, root).stores)
+    return branches.branch_ranking(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def branch_gap(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return branches.branch_gap(_lines(spark, root, scope), star_for(spark, root).stores)
+    return branches.branch_gap(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def weakest_regular(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return branches.weakest_regular(_lines(spark, root, scope), star_for(spark, root).stores)
+    return branches.weakest_regular(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def margin_spread(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return branches.margin_spread(_lines(spark, root, scope), star_for(spark, root).stores)
+    return branches.margin_spread(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def branch_channel_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return branches.branch_channel_mix(_lines(spark, root, scope), star_for(spark, root).stores)
+    return branches.branch_channel_mix(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def branch_monthly(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return branches.branch_monthly(_lines(spark, root, scope), star_for(spark, root).stores)
+    return branches.branch_monthly(_baskets(spark, root, scope), star_for(spark, root).stores)
 
 
 def whatif_store_uplift(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return measures.whatif_store_uplift(weakest_regular(spark, root), s.fact_sales)
+    return measures.whatif_store_uplift(weakest_regular(spark, root), s.baskets)
 
 
 # report-model measures -----------------------------------------------------
 def bi_measures(spark: SparkSession, root: str) -> DataFrame:
-    return measures.bi_measures(star_for(spark, root).fact_sales)
+    return measures.bi_measures(star_for(spark, root).baskets)
 
 
 def bi_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
-    return measures.bi_repeat_rate(star_for(spark, root).fact_sales)
+    return measures.bi_repeat_rate(star_for(spark, root).baskets)
 
 
 def basket_stats(spark: SparkSession, root: str) -> DataFrame:
-    return measures.basket_stats(star_for(spark, root).fact_sales)
+    return measures.basket_stats(star_for(spark, root).baskets)
 
 
 def approx_monthly_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -408,11 +431,11 @@ def approx_monthly_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return measures.season_concentration(star_for(spark, root).fact_sales)
+    return measures.season_concentration(star_for(spark, root).baskets)
 
 
 def whatif_total(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
     return measures.whatif_total(
-        whatif_cost_cut(spark, root), whatif_store_uplift(spark, root), whatif_repeat_uplift(spark, root), s.fact_sales
+        whatif_cost_cut(spark, root), whatif_store_uplift(spark, root), whatif_repeat_uplift(spark, root), s.baskets
     )

@@ -105,7 +105,7 @@ class Star:
     @cached_property
     def stores(self) -> DataFrame:
         """Store master rows (exact copies once)."""
-        return self.raw["stores"].distinct()
+        return self._keep(self.raw["stores"].distinct())
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -147,12 +147,19 @@ class Star:
 
         return self._keep(product_sales(self.fact_sales))
 
+    @cached_property
+    def baskets(self) -> DataFrame:
+        """One row per basket with header attributes and totals."""
+        from storeledger.operators.common import to_baskets
+
+        return self._keep(to_baskets(self.fact_sales))
+
     @cached_property
     def members(self) -> DataFrame:
         """Per buying member (whole period): baskets, spend, profit and attributes."""
         from storeledger.operators.customers import member_stats
 
-        return self._keep(member_stats(self.fact_sales, self.dim_customer))
+        return self._keep(member_stats(self.baskets, self.dim_customer))
 
     @cached_property
     def positions(self) -> DataFrame:

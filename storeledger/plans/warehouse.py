@@ -14,8 +14,9 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from storeledger.operators import cleaning, dims, facts
 from storeledger.schemas import RAW_TABLES
@@ -24,6 +25,11 @@ from storeledger.sources.sinks import TableSet
 
 log = logging.getLogger("storeledger.warehouse")
 
+REPORT_SCHEMA = StructType(
+    [StructField(cleaning.REPORT_COLUMNS[0], StringType(), False)]
+    + [StructField(c, LongType(), False) for c in cleaning.REPORT_COLUMNS[1:]]
+)
+
 WAREHOUSE_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_store", "dim_supplier", "fact_sales", "fact_inventory")
 
 
@@ -55,10 +61,20 @@ def load_raw_tables(spark: SparkSession, raw_root: str, cleaned_root: str, fmt:
         df.schema
     target = TableSet(spark, cleaned_root)
     source = _source_fingerprint(spark, raw)
-    version = target.latest(source=source)
-    if version is None:
-        target.write(cleaning.clean_tables(raw), source=source)
-    return cleaning.cleaning_report(raw)
+    if target.latest(source=source) is not None:
+        return cleaning.cleaning_report(raw)
+    # The report's counts are observed while the cleaned tables are written,
+    # so the raw tables are read once.
+    observations = {}
+    cleaned = {}
+    for t, df in raw.items():
+        obs = Observation(f"clean_{t}")
+        counted = cleaning.count_copies(df).observe(obs, *cleaning.cleaning_metrics(t))
+        cleaned[t] = cleaning.normalise(t, counted.drop("_n"))
+        observations[t] = obs
+    target.write(cleaned, source=source)
+    rows = [cleaning.report_row(t, observations[t].get) for t in RAW_TABLES if t in observations]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def warehouse_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -87,16 +103,22 @@ def build_warehouse(spark: SparkSession, cleaned_root: str, warehouse_root: str)
     cleaned = cleaned_set.read(cleaned_version)
     target = TableSet(spark, warehouse_root)
     version = target.latest(source=cleaned_version)
+    counts = None
     if version is None:
-        version = target.write(
-            warehouse_tables(cleaned),
-            source=cleaned_version,
-            partition_by={"fact_sales": ["year", "month"]},
+        observations = {}
+        tables = {}
+        for name, df in warehouse_tables(cleaned).items():
+            obs = Observation(f"rows_{name}")
+            tables[name] = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            observations[name] = obs
+        version = target.write(tables, source=cleaned_version, partition_by={"fact_sales": ["year", "month"]})
+        counts = spark.createDataFrame(
+            [(t, int(observations[t].get["rows"])) for t in WAREHOUSE_TABLES], "table_name string, rows long"
         )
     written = target.read(version)
     check = facts.reconcile_revenue(cleaned["sales_transactions"], written["fact_sales"]).first()
     log.info("revenue reconciliation: %s", check.asDict() if check else None)
-    return _counts(spark, written, WAREHOUSE_TABLES)
+    return counts if counts is not None else _counts(spark, written, WAREHOUSE_TABLES)
 
 
 def _counts(spark: SparkSession, tables: dict[str, DataFrame], order) -> DataFrame:

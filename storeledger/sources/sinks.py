@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from pyspark.sql.utils import AnalysisException
 
 
 class TableSet:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parallel_writes = parallel_writes
 
     @property
     def commits_path(self) -> str:
@@ -53,11 +55,17 @@ class TableSet:
         partition_by = partition_by or {}
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-        for name, df in tables.items():
-            writer = df.write.mode("overwrite")
+
+        def write_one(name: str) -> None:
+            writer = tables[name].write.mode("overwrite")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(self.version_path(version, name))
+
+        # Tables are independent, so their write jobs are submitted together;
+        # the scheduler interleaves their tasks over the executors.
+        with ThreadPoolExecutor(max_workers=min(self.parallel_writes, max(1, len(tables)))) as pool:
+            list(pool.map(write_one, list(tables)))
         record = self.spark.range(1).select(
             F.lit(version).alias("version"),
             F.current_timestamp().alias("committed_at"),
