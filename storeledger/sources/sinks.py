@@ -117,6 +117,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("multiLine", "true")
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
+        # An unquoted empty field is null and a quoted one ("") is empty text;
+        # a null marker that never occurs keeps the two apart.
+        .option("nullValue", "\u0000")
         .csv(path)
     )
 

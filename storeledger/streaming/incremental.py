@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from storeledger.operators import facts
@@ -63,6 +64,13 @@ class IncrementalSalesLoad:
         self.root = target_root.rstrip("/")
         self.buckets = buckets
         self.max_files = max_files_per_trigger
+        self._fact_schema = StructType([
+            StructField("detail_id", LongType()), StructField("transaction_id", LongType()),
+            StructField("date_key", IntegerType()), StructField("product_id", LongType()),
+            StructField("customer_id", LongType()), StructField("store_id", LongType()),
+            StructField("channel", StringType()), StructField("quantity", IntegerType()),
+        ] + [StructField(c, DecimalType(14, 2)) for c in
+             ("gross_revenue", "discount", "net_revenue", "cost", "gross_profit")])
 
     @property
     def fact_path(self) -> str:
@@ -96,13 +104,23 @@ class IncrementalSalesLoad:
         )
         return lines.unionByName(headers)
 
-    def _read_staged(self, kind: str, cols: list[str], buckets: list[int]) -> DataFrame | None:
+    def _read_staged(self, kind: str, table: str, buckets: list[int]) -> DataFrame:
+        schema = StructType(raw_schema(table).fields + [
+            StructField("epoch", LongType()), StructField("bucket", IntegerType())])
+        cols = [f.name for f in raw_schema(table).fields]
         try:
-            staged = self.spark.read.parquet(self._staging(kind))
+            staged = self.spark.read.schema(schema).parquet(self._staging(kind))
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], raw_schema(table))
         return staged.where(F.col("bucket").isin(buckets)).select(*cols).distinct()
 
+    def _read_fact(self) -> DataFrame | None:
+        schema = StructType(self._fact_schema.fields + [StructField("bucket", IntegerType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.fact_path)
+        except AnalysisException:
+            return None
+
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -121,26 +139,23 @@ class IncrementalSalesLoad:
             ]
             if not touched_buckets:
                 return
-            staged_lines = self._read_staged("lines", LINE_COLS, touched_buckets)
-            staged_headers = self._read_staged("headers", HEADER_COLS, touched_buckets)
-            if staged_lines is None or staged_headers is None:
-                return
+            staged_lines = self._read_staged("lines", "sales_details", touched_buckets)
+            staged_headers = self._read_staged("headers", "sales_transactions", touched_buckets)
             fresh = facts.fact_sales(
                 staged_lines.join(touched, "transaction_id", "left_semi"),
                 staged_headers.join(touched, "transaction_id", "left_semi"),
                 self.customers,
             )
             fresh = fresh.withColumn("bucket", bucket_of("transaction_id", self.buckets))
-            try:
+            new_buckets = fresh.select(*facts.FACT_SALES_COLUMNS, "bucket")
+            existing = self._read_fact()
+            if existing is not None:
                 old = (
-                    self.spark.read.parquet(self.fact_path)
-                    .where(F.col("bucket").isin(touched_buckets))
+                    existing.where(F.col("bucket").isin(touched_buckets))
                     .join(touched, "transaction_id", "left_anti")
                     .select(*facts.FACT_SALES_COLUMNS, "bucket")
                 )
-                new_buckets = old.unionByName(fresh.select(*facts.FACT_SALES_COLUMNS, "bucket"))
-            except AnalysisException:
-                new_buckets = fresh.select(*facts.FACT_SALES_COLUMNS, "bucket")
+                new_buckets = old.unionByName(new_buckets)
             checkpoint_dir(self.spark)
             new_buckets = new_buckets.repartition("bucket").checkpoint(eager=True)
             (
@@ -167,4 +182,8 @@ class IncrementalSalesLoad:
         return self.read()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path).select(*facts.FACT_SALES_COLUMNS)
+        """The loaded fact (empty before the first basket is complete)."""
+        try:
+            return self.spark.read.parquet(self.fact_path).select(*facts.FACT_SALES_COLUMNS)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self._fact_schema).select(*facts.FACT_SALES_COLUMNS)
