@@ -169,12 +169,15 @@ def color_mix(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def whatif_cost_cut(
-    lines: DataFrame, dim_product: DataFrame, cuts=params.COST_CUTS, thin: float = params.THIN_MARGIN_PCT
+    skus: DataFrame, lines: DataFrame, cuts=params.COST_CUTS, thin: float = params.THIN_MARGIN_PCT
 ) -> DataFrame:
-    """Yearly profit gained if the buying cost of thin-margin SKUs fell by each cut."""
-    p = product_sales(lines).join(
-        dim_product.where(F.col("margin_pct") < F.lit(thin)).select("product_id"), "product_id"
-    )
+    """Yearly profit gained if the buying cost of thin-margin SKUs fell by each cut.
+
+    ``skus`` are the SKU rows of :func:`sku_margin` without scope; the cost
+    of goods is summed over all sales lines of those SKUs.
+    """
+    thin_ids = skus.where(F.col("list_margin") < F.lit(thin)).select("product_id")
+    p = product_sales(lines).join(thin_ids, "product_id")
     agg = p.agg(
         F.count(F.lit(1)).cast("long").alias("thin_skus"),
         F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(24,2)").alias("cogs"),

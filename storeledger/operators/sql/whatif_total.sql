@@ -1,6 +1,7 @@
 , t AS (
   SELECT CAST(COALESCE(SUM(q.cost), 0) AS DOUBLE) * 5 / 100.0 AS cost_cut_gain
-  FROM sold q JOIN dim_product p ON q.product_id = p.product_id WHERE p.margin_pct < 25
+  FROM sold q JOIN dim_product p ON q.product_id = p.product_id
+  WHERE p.margin_pct < 25 AND q.product_id IN (SELECT product_id FROM scoped)
 ), g AS (
   SELECT s.store_name, SUM(f.net_revenue) AS revenue
   FROM scoped f JOIN store_list s ON f.store_id = s.store_id

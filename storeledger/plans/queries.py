@@ -334,8 +334,7 @@ def color_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -
 
 
 def whatif_cost_cut(spark: SparkSession, root: str) -> DataFrame:
-    s = star_for(spark, root)
-    return products.whatif_cost_cut(s.fact_sales, s.dim_product)
+    return products.whatif_cost_cut(_skus(spark, root, None), star_for(spark, root).fact_sales)
 
 
 # customers -----------------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 
 class TableSet:
-    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
+    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.parallel_writes = parallel_writes
