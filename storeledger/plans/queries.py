@@ -76,12 +76,12 @@ def release(spark: SparkSession | None = None) -> None:
 
 def _lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
     s = star_for(spark, root)
-    return _scoped(s.fact_sales, s.stores, scope)
+    return _scoped(s.fact_sales, s.stores, scope, s.store_directory)
 
 
 def _baskets(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
     s = star_for(spark, root)
-    return _scoped_baskets(s.baskets, s.stores, scope)
+    return _scoped_baskets(s.baskets, s.stores, scope, s.store_directory)
 
 
 # star schema ---------------------------------------------------------------
@@ -289,7 +289,7 @@ def channel_summary(spark: SparkSession, root: str, scope: SalesScope | None = N
 
 
 def payment_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.payment_mix(_baskets(spark, root, scope), star_for(spark, root).headers)
+    return sales.payment_mix(_baskets(spark, root, scope))
 
 
 def weekday_average(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:

@@ -107,6 +107,13 @@ class Star:
         """Store master rows (exact copies once)."""
         return self._keep(self.raw["stores"].distinct())
 
+    @cached_property
+    def store_directory(self):
+        """(store_id, store_name) pairs of the bounded store list, or None."""
+        from storeledger.operators.scope import store_directory
+
+        return store_directory(self.stores)
+
     @cached_property
     def headers(self) -> DataFrame:
         """Basket headers, exact copies once, with unknown customers as guests."""
@@ -149,10 +156,12 @@ class Star:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        """One row per basket with header attributes and totals."""
+        """One row per basket with header attributes, totals and the header's
+        payment method (joined once here, at basket grain)."""
         from storeledger.operators.common import to_baskets
 
-        return self._keep(to_baskets(self.fact_sales))
+        payments = self.raw["sales_transactions"].select("transaction_id", "payment_method").distinct()
+        return self._keep(to_baskets(self.fact_sales).join(payments, "transaction_id", "left"))
 
     @cached_property
     def members(self) -> DataFrame:
