@@ -33,8 +33,14 @@ def clean_headers(headers: DataFrame, customers: DataFrame) -> DataFrame:
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     h = headers.distinct()
     h = h.withColumn("_date", _date(h, "transaction_date"))
-    h = h.join(known.withColumn("_member", F.lit(True)), "customer_id", "left")
-    return h.withColumn("customer_id", F.when(F.col("_member"), F.col("customer_id"))).drop("_member")
+    # Guest baskets carry no id; keeping them out of the join stops every
+    # null key from hashing to the same task.
+    guests = h.where(F.col("customer_id").isNull())
+    probed = h.where(F.col("customer_id").isNotNull()).join(
+        known.withColumn("_member", F.lit(True)), "customer_id", "left"
+    )
+    probed = probed.withColumn("customer_id", F.when(F.col("_member"), F.col("customer_id"))).drop("_member")
+    return guests.unionByName(probed)
 
 
 def line_measures(details: DataFrame) -> DataFrame:

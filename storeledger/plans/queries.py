@@ -25,6 +25,12 @@ from storeledger.plans.star import Star
 from storeledger.schemas import RAW_TABLES
 from storeledger.sources.raw import table_path
 
+# Session setting: keep the facts and derived frames of a folder after first
+# use (memory, spilling to disk). Set it to "false" where the facts are too
+# large to keep, e.g. on a cluster reading the full history; every report
+# then recomputes from the raw tables (or use Star.from_warehouse).
+KEEP_CONF = "spark.storeledger.keepStar"
+
 _STARS: dict[tuple, Star] = {}
 _LOCK = threading.Lock()
 
@@ -61,7 +67,8 @@ def star_for(spark: SparkSession, root: str) -> Star:
     with _LOCK:
         star = _STARS.get(key)
         if star is None:
-            star = Star.from_raw(spark, root, persist=True)
+            keep = spark.conf.get(KEEP_CONF, "true").lower() == "true"
+            star = Star.from_raw(spark, root, persist=keep)
             _STARS[key] = star
         return star
 
