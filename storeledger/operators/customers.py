@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storeledger import params
 from storeledger.functions.numeric import pct, ratio, round_ratio
-from storeledger.operators.common import combine_one_row, money_sum, share_of_total, top_n
+from storeledger.operators.common import money_sum, share_of_total, top_n
 from storeledger.operators.questions import customer_baskets
 
 
@@ -197,5 +197,3 @@ def whatif_repeat_uplift(members: DataFrame, points: float = params.REPEAT_UPLIF
         (converted.cast("double") * gap).alias("profit_gain"),
     )
 
-
-__all__ = ["combine_one_row"]

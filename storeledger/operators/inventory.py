@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storeledger import params
 from storeledger.functions.dates import date_from_key
 from storeledger.functions.numeric import pct, round_ratio
-from storeledger.operators.common import combine_one_row, money_sum, top_n
+from storeledger.operators.common import money_sum, top_n
 from storeledger.operators.keys import dense_number
 
 
@@ -236,10 +236,3 @@ def whatif_clearance(positions: DataFrame, discounts=params.CLEARANCE_DISCOUNTS)
             F.col("_price") != 0, F.lit(100.0) * (F.lit(1.0) - F.col("_cost").cast("double") / F.col("_price").cast("double"))
         ).alias("break_even_pct"),
     )
-
-
-__all__ = [
-    "stock_now", "latest_stock", "stock_as_of", "stock_at_last_date", "inventory_position", "inventory_kpis",
-    "restock_priority", "restock_plan", "dead_stock", "dead_stock_list", "stock_value_pivot", "whatif_clearance",
-    "combine_one_row", "position_columns",
-]

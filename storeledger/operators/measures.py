@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.numeric import pct, ratio
-from storeledger.operators.common import combine_one_row, money_sum, monthly, rank_small
+from storeledger.operators.common import combine_one_row, money_sum, monthly, rank_small, with_period
 
 
 def bi_measures(baskets: DataFrame) -> DataFrame:
@@ -62,8 +62,6 @@ def approx_monthly_baskets(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     list is shuffled or held; with ``rsd`` = 1 % the estimate stays well
     within 5 % of the exact count.
     """
-    from storeledger.operators.common import with_period
-
     g = with_period(lines.where(F.col("date_key").isNotNull())).groupBy("year", "month").agg(
         F.approx_count_distinct("transaction_id", rsd).cast("double").alias("baskets_approx"),
         money_sum("net_revenue").alias("revenue"),

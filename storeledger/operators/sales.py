@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from storeledger import params
 from storeledger.functions.dates import date_from_key, day_name, month_abbrev
 from storeledger.functions.numeric import pct, ratio
-from storeledger.operators.common import money_sum, monthly, rank_small, share_of_total, top_n
+from storeledger.operators.common import (
+    money_sum,
+    monthly,
+    product_sales,
+    rank_small,
+    share_of_total,
+    top_n,
+    with_period,
+)
 
 
 def _online(revenue: str = "revenue"):
@@ -94,8 +102,6 @@ def peak_vs_rest(baskets: DataFrame) -> DataFrame:
 
 def parent_category_share(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue, margin and share of revenue per parent category."""
-    from storeledger.operators.common import product_sales
-
     g = (
         product_sales(lines)
         .join(dim_product.select("product_id", "parent_category"), "product_id")
@@ -162,8 +168,6 @@ def store_revenue(baskets: DataFrame, stores: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, dim_product: DataFrame, n: int = 6) -> DataFrame:
     """The ``n`` product names (sizes merged) with the highest revenue."""
-    from storeledger.operators.common import product_sales
-
     g = (
         product_sales(lines)
         .join(dim_product.select("product_id", "product_name"), "product_id")
@@ -224,8 +228,6 @@ def best_day(baskets: DataFrame) -> DataFrame:
 
 def channel_monthly(baskets: DataFrame) -> DataFrame:
     """Revenue per (year, month, channel) with lines."""
-    from storeledger.operators.common import with_period
-
     g = with_period(baskets).groupBy("year", "month", "channel").agg(money_sum("revenue").alias("revenue"))
     return g.orderBy("year", "month", "channel")
 

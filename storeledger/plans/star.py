@@ -18,7 +18,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeledger import params
 from storeledger.operators import cleaning, dims, facts

@@ -11,7 +11,9 @@ it stopped and gives the same tables as an uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from storeledger.operators import cleaning, dims, facts
 from storeledger.schemas import RAW_TABLES
-from storeledger.sources.raw import read_raw_tables, table_path
+from storeledger.sources.raw import read_raw_tables
 from storeledger.sources.sinks import TableSet
 
 log = logging.getLogger("storeledger.warehouse")
@@ -34,12 +36,15 @@ WAREHOUSE_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_store", "dim
 
 
 def _source_fingerprint(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
-    files = []
+    """Identity of the input: every table's files, with size and modification
+    time where the files are on a local or mounted file system."""
+    marks = []
     for name in sorted(tables):
-        files.extend(f"{name}:{f}" for f in sorted(tables[name].inputFiles()))
-    import hashlib
-
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+        for f in sorted(tables[name].inputFiles()):
+            local = f.removeprefix("file:") if f.startswith("file:") or "://" not in f else None
+            stat = os.stat(local) if local and os.path.exists(local) else None
+            marks.append(f"{name}:{f}:{stat.st_size if stat else ''}:{stat.st_mtime_ns if stat else ''}")
+    return hashlib.sha256("\n".join(marks).encode()).hexdigest()
 
 
 def read_cleaned(spark: SparkSession, cleaned_root: str) -> dict[str, DataFrame]:
@@ -147,6 +152,3 @@ def refresh_warehouse(spark: SparkSession, raw_root: str, target_root: str, fmt:
     log.info("build stage finished in %.1f s", time.monotonic() - t1)
     return load_rows.unionByName(built_rows.select(F.lit("build").alias("stage"), "table_name", "rows"))
 
-
-__all__ = ["load_raw_tables", "build_warehouse", "refresh_warehouse", "read_cleaned", "read_warehouse", "RAW_TABLES",
-           "table_path"]

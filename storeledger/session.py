@@ -19,9 +19,12 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "storeledger") -> SparkSession:
-    """A local session for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "storeledger", memory: str = "8g"
+) -> SparkSession:
+    """A local session for development and tests. In local mode every task
+    runs inside the driver, so ``memory`` is the heap all tasks share."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
