@@ -23,6 +23,21 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def dedup_by_key(df: DataFrame, key: str, order: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the first in ``order`` (default: all other
+    columns ascending), so the kept row does not depend on partitioning.
+
+    The pick is an aggregation (``min`` of a struct whose leading fields are
+    the order columns) rather than a window, so rows are reduced on the map
+    side before the shuffle and a repeated key never gathers in one task.
+    """
+    others = [c for c in df.columns if c != key]
+    order = order or others
+    rest = [c for c in others if c not in order]
+    picked = df.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_row"))
+    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
 def normalise(table: str, df: DataFrame) -> DataFrame:
     """Date columns parsed and missing customer attributes labelled."""
     cols = []

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger import params
-from storeledger.functions.dates import date_from_key
+from storeledger.functions.dates import date_from_key, date_key, mixed_date
 from storeledger.functions.numeric import pct, round_ratio
 from storeledger.operators.common import money_sum, top_n
 from storeledger.operators.keys import dense_number
@@ -236,3 +236,58 @@ def whatif_clearance(positions: DataFrame, discounts=params.CLEARANCE_DISCOUNTS)
             F.col("_price") != 0, F.lit(100.0) * (F.lit(1.0) - F.col("_cost").cast("double") / F.col("_price").cast("double"))
         ).alias("break_even_pct"),
     )
+
+
+def document_movements(purchase_orders: DataFrame, po_details: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """The stock movements the source documents imply: one receipt per line
+    of a received purchase order (+units on its received date, reference
+    ``PO#<po_id>``) and one issue per sale line (-units on the sale date,
+    reference ``TRX#<transaction_id>``). Columns: store_id, product_id,
+    date_key, quantity, reference."""
+    po = purchase_orders.distinct().where(F.col("status") == "received")
+    received_date = mixed_date("received_date") if dict(po.dtypes)["received_date"] == "string" else F.col("received_date")
+    received = po.select("po_id", "store_id", received_date.alias("_d"))
+    receipts = po_details.distinct().join(received, "po_id").select(
+        "store_id",
+        "product_id",
+        date_key(F.col("_d")).alias("date_key"),
+        F.col("quantity").cast("long").alias("quantity"),
+        F.concat(F.lit("PO#"), F.col("po_id").cast("string")).alias("reference"),
+    )
+    issues = fact_sales.select(
+        "store_id",
+        "product_id",
+        "date_key",
+        (-F.col("quantity")).cast("long").alias("quantity"),
+        F.concat(F.lit("TRX#"), F.col("transaction_id").cast("string")).alias("reference"),
+    )
+    return receipts.unionByName(issues)
+
+
+def stock_reconciliation(movements: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per (store, product): units in the stock ledger against the units the
+    documents imply, and the difference (count adjustments and errors).
+
+    Both sides are reduced to one row per pair before a full outer join on
+    the pair, so the join carries at most one row per pair and side.
+    """
+    ledger = movements.distinct().groupBy("store_id", "product_id").agg(
+        F.sum("quantity").cast("long").alias("ledger_units")
+    )
+    docs = documents.groupBy("store_id", "product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("long").alias("received_units"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))), F.lit(0)).cast("long").alias("sold_units"),
+    )
+    j = ledger.join(docs, ["store_id", "product_id"], "full_outer")
+    ledger_units = F.coalesce("ledger_units", F.lit(0)).cast("long")
+    received = F.coalesce("received_units", F.lit(0)).cast("long")
+    sold = F.coalesce("sold_units", F.lit(0)).cast("long")
+    return j.select(
+        "store_id",
+        "product_id",
+        ledger_units.alias("ledger_units"),
+        received.alias("received_units"),
+        sold.alias("sold_units"),
+        (received - sold).alias("document_units"),
+        (ledger_units - received + sold).alias("difference"),
+    )

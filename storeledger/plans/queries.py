@@ -120,6 +120,12 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
     return star_for(spark, root).dim_supplier
 
 
+def season_weight(spark: SparkSession, root: str) -> DataFrame:
+    from storeledger.operators.dims import season_weight as weights
+
+    return weights(star_for(spark, root).dim_date)
+
+
 def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
     return facts.reconcile_revenue(s.raw["sales_transactions"], s.fact_sales)
@@ -238,6 +244,12 @@ def whatif_clearance(spark: SparkSession, root: str) -> DataFrame:
     return inventory.whatif_clearance(star_for(spark, root).positions)
 
 
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    docs = inventory.document_movements(s.raw["purchase_orders"], s.raw["po_details"], s.fact_sales)
+    return inventory.stock_reconciliation(s.raw["inventory_movements"], docs)
+
+
 # scoped sales reports ------------------------------------------------------
 def kpi_overview(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
     return sales.kpi_overview(_baskets(spark, root, scope))

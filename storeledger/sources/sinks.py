@@ -139,6 +139,26 @@ def jdbc_from_env(env=os.environ) -> tuple[str, dict] | None:
     return url, props
 
 
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """A database table, read in ``num_partitions`` parallel ranges of an
+    integer ``partition_column`` when one is given (else in one query)."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties,
+    )
+
+
 def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict, num_partitions: int = 8) -> None:
     """Copy tables into a relational database, replacing each table.
 

@@ -73,3 +73,36 @@ def test_dim_date_covers_period_and_outliers(spark):
     first = cal.where("full_date = date'2024-04-01'").first()
     assert first["day_name"] == "Monday" and first["day_of_week"] == 0 and first["is_holiday_season"]
     assert first["month_name"] == "April" and first["quarter"] == 2 and not first["is_weekend"]
+
+
+def test_dedup_by_key_keeps_first_in_order(spark):
+    from storeledger.operators.cleaning import dedup_by_key
+
+    rows = [(1, "b", 2), (1, "a", 9), (2, "z", 1), (3, None, 5), (3, "c", 5)]
+    df = spark.createDataFrame(rows, "k long, s string, v long")
+    got = sorted(tuple(r) for r in dedup_by_key(df, "k").collect())
+    # nulls sort first in ascending order
+    assert got == [(1, "a", 9), (2, "z", 1), (3, None, 5)]
+    got_v = sorted(tuple(r) for r in dedup_by_key(df, "k", ["v"]).collect())
+    assert got_v[0] == (1, "b", 2)
+
+
+def test_key_lookup_and_season_weight(spark):
+    fact = spark.createDataFrame([(1, 10, 100), (2, 11, None), (9, 10, 777)],
+                                 "product_id long, store_id long, customer_id long")
+    dp = spark.createDataFrame([(1, 1), (2, 2)], "product_key long, product_id long")
+    ds = spark.createDataFrame([(1, 10)], "store_key long, store_id long")
+    dc = spark.createDataFrame([(5, 100)], "customer_key long, customer_id long")
+    got = {r["product_id"]: r for r in dims.key_lookup(fact, dp, ds, dc).collect()}
+    assert (got[1]["product_key"], got[1]["store_key"], got[1]["customer_key"]) == (1, 1, 5)
+    assert (got[2]["store_key"], got[2]["customer_key"]) == (None, None)
+    assert (got[9]["product_key"], got[9]["customer_key"]) == (None, None)
+    headers = spark.createDataFrame([("2024-04-01",)], "transaction_date string")
+    moves = spark.createDataFrame([("2024-04-02",)], "movement_date string")
+    w = dims.season_weight(dims.dim_date(headers, moves))
+    total = w.agg(F.sum("weight")).first()[0]
+    assert abs(total - 1.0) < 1e-9
+    by_day = {str(r["full_date"]): r["raw_weight"] for r in w.collect()}
+    assert abs(by_day["2024-12-12"] - 1.8 * 2.5) < 1e-12  # Thursday, mid-month
+    assert abs(by_day["2024-11-30"] - 1.4 * 1.25 * 1.15) < 1e-12  # Saturday, payday
+    assert abs(by_day["2024-04-01"] - 2.2 * 1.15) < 1e-12
