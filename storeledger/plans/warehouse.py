@@ -15,6 +15,7 @@ import hashlib
 import logging
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,19 +84,26 @@ def load_raw_tables(spark: SparkSession, raw_root: str, cleaned_root: str, fmt:
 
 
 def warehouse_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven star-schema tables derived from cleaned tables."""
-    fact = facts.with_period_columns(
-        facts.fact_sales(cleaned["sales_details"], cleaned["sales_transactions"], cleaned["customers"])
-    )
-    return {
-        "dim_date": dims.dim_date(cleaned["sales_transactions"], cleaned["inventory_movements"]),
-        "dim_product": dims.dim_product(cleaned["products"], cleaned["categories"]),
-        "dim_customer": dims.dim_customer(cleaned["customers"]),
-        "dim_store": dims.dim_store(cleaned["stores"]),
-        "dim_supplier": dims.dim_supplier(cleaned["suppliers"]),
-        "fact_sales": fact,
-        "fact_inventory": facts.fact_inventory(cleaned["inventory_movements"]),
+    """The seven star-schema tables derived from cleaned tables.
+
+    Building a dimension plan runs a small job (the range boundaries of its
+    surrogate key), so the plans are built concurrently.
+    """
+    c = cleaned
+    builders = {
+        "dim_date": lambda: dims.dim_date(c["sales_transactions"], c["inventory_movements"]),
+        "dim_product": lambda: dims.dim_product(c["products"], c["categories"]),
+        "dim_customer": lambda: dims.dim_customer(c["customers"]),
+        "dim_store": lambda: dims.dim_store(c["stores"]),
+        "dim_supplier": lambda: dims.dim_supplier(c["suppliers"]),
+        "fact_sales": lambda: facts.with_period_columns(
+            facts.fact_sales(c["sales_details"], c["sales_transactions"], c["customers"])
+        ),
+        "fact_inventory": lambda: facts.fact_inventory(c["inventory_movements"]),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def build_warehouse(spark: SparkSession, cleaned_root: str, warehouse_root: str) -> DataFrame:

@@ -11,15 +11,26 @@ Old versions stay on disk until an operator prunes them.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 
+COMMIT_SCHEMA = StructType([
+    StructField("version", StringType()),
+    StructField("committed_at", TimestampType()),
+    StructField("source", StringType()),
+    StructField("tables", ArrayType(StringType())),
+    StructField("schemas", ArrayType(StringType())),
+])
+
+
 class TableSet:
     def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 8):
         self.spark = spark
@@ -34,16 +45,20 @@ class TableSet:
         base = f"{self.root}/versions/{version}"
         return base if table is None else f"{base}/{table}"
 
-    def latest(self, source: str | None = None) -> str | None:
-        """Newest committed version (optionally: built from ``source``)."""
+    def _commits(self, source: str | None = None) -> list:
+        """Commit records, newest first (one row per run, so the log stays small)."""
         try:
-            log = self.spark.read.parquet(self.commits_path)
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         except AnalysisException:
-            return None
+            return []
         if source is not None:
             log = log.where(F.col("source") == source)
-        row = log.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
-        return row["v"] if row else None
+        return sorted(log.collect(), key=lambda r: (r["committed_at"], r["version"]), reverse=True)
+
+    def latest(self, source: str | None = None) -> str | None:
+        """Newest committed version (optionally: built from ``source``)."""
+        commits = self._commits(source)
+        return commits[0]["version"] if commits else None
 
     def write(
         self,
@@ -71,17 +86,23 @@ class TableSet:
             F.current_timestamp().alias("committed_at"),
             F.lit(source).alias("source"),
             F.array(*[F.lit(t) for t in tables]).alias("tables"),
+            F.array(*[F.lit(tables[t].schema.json()) for t in tables]).alias("schemas"),
         )
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return version
 
     def read(self, version: str | None = None) -> dict[str, DataFrame]:
-        version = version or self.latest()
-        if version is None:
+        """The tables of a committed version (default: the newest), read with
+        the schemas recorded at commit, so no file footer is inspected."""
+        commits = [c for c in self._commits() if version is None or c["version"] == version]
+        if not commits:
             raise FileNotFoundError(f"no committed tables under {self.root}")
-        log = self.spark.read.parquet(self.commits_path).where(F.col("version") == version)
-        names = log.first()["tables"]
-        return {t: self.spark.read.parquet(self.version_path(version, t)) for t in names}
+        rec = commits[0]
+        out = {}
+        for name, schema in zip(rec["tables"], rec["schemas"]):
+            struct = StructType.fromJson(json.loads(schema))
+            out[name] = self.spark.read.schema(struct).parquet(self.version_path(rec["version"], name))
+        return out
 
 
 CSV_OPTIONS = {
