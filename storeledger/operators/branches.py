@@ -35,6 +35,8 @@ def per_branch(baskets: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def branch_ranking(baskets: DataFrame, stores: DataFrame, prefix: str = params.STORE_PREFIX) -> DataFrame:
+    """Every branch ranked by revenue with baskets, profit, revenue share,
+    margin, average order and the name without the chain prefix."""
     g = per_branch(baskets, stores)
     ranked = rank_small(g, [F.col("revenue").desc(), F.col("store_name").asc(), F.col("city").asc()])
     return ranked.select(

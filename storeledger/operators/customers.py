@@ -25,6 +25,7 @@ def member_stats(baskets: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def customer_metrics(members: DataFrame) -> DataFrame:
+    """Per buying member: baskets, spend and profit with city, tier and age group."""
     return members.select("customer_id", "city", "member_tier", "age_group", "baskets", "spend", "profit")
 
 

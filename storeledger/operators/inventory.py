@@ -33,6 +33,8 @@ def stock_now(fact_inventory: DataFrame) -> DataFrame:
 
 
 def latest_stock(fact_inventory: DataFrame) -> DataFrame:
+    """Per product: stores with movements, stock now (sum of each store's
+    last balance) and the last movement date key."""
     return stock_now(fact_inventory).select("product_id", "stores", "stock_now", "last_date_key")
 
 
@@ -107,6 +109,8 @@ def inventory_position(
     months: int = params.MONTHS,
     dead: int = params.DEAD_UNITS,
 ) -> DataFrame:
+    """Every product's stock now, units sold, monthly rate, stock value at
+    cost, dead flag and months of cover (see :func:`position_columns`)."""
     return position_frame(dim_product, product_sales, stock, months, dead)
 
 

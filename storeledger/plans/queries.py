@@ -141,6 +141,7 @@ def filter_options(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units, lines and net revenue per (store, product) over all sale lines."""
     from pyspark.sql import functions as F
 
     fact = star_for(spark, root).fact_sales
