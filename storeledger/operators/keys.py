@@ -1,27 +1,26 @@
 """Dense 1..N numbering without a single-partition window.
 
 A global ``row_number()`` moves every row into one task. Here rows are cut
-into value ranges by approximate quantiles of the sort column (a small list
-of boundaries, one per range), numbered inside each range by a window
+into ranges of the sort order by approximate quantiles (a small list of
+boundaries, one per range), numbered inside each range by a window
 partitioned on the range, and shifted by the row count of all lower ranges.
-Equal sort values always fall into the same range, so ties are ordered by the
-tie-break columns as a global sort would order them.
+A range is a contiguous piece of the total order (sort value, then
+tie-break), so the numbering equals a global sort's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranges(df: DataFrame, sort_col: str, n_ranges: int) -> list[float]:
+def _quantiles(df: DataFrame, col: str, n_ranges: int) -> list[float]:
     if n_ranges <= 1:
         return []
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = df.approxQuantile(sort_col, probs, 0.001)
-    return sorted({float(b) for b in bounds if b is not None})
+    return [float(b) for b in df.approxQuantile(col, probs, 0.001) if b is not None]
 
 
 def dense_number(
@@ -41,19 +40,32 @@ def dense_number(
     estimated from ``bounds_from`` (a cheaper frame holding the same values,
     such as the raw key column) when given; any boundaries give the same
     numbering, they only decide how evenly the work is spread.
+
+    A sort value that holds more than one range's share of the rows (it
+    shows up as a repeated boundary) is cut further by quantiles of the
+    first tie-break column among its rows, so a hot value is spread over
+    several ranges as well.
     """
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = _ranges(bounds_from if bounds_from is not None else df, sort_col, n_ranges)
-    value = F.col(sort_col).cast("double")
-    if bounds:
-        edges = F.array(*[F.lit(b) for b in bounds])
-        rng: Column = F.size(F.filter(edges, lambda edge: edge < value))
-    else:
-        rng = F.lit(0)
-    if descending:
-        rng = F.lit(len(bounds)) - rng
+    sign = -1.0 if descending else 1.0
+    ordered = F.col(sort_col).cast("double") * F.lit(sign)
+    source = (bounds_from if bounds_from is not None else df).select(ordered.alias("_v"), *(
+        [F.col(tiebreak[0]).cast("double").alias("_t")] if tiebreak and bounds_from is None else []))
+    raw_bounds = _quantiles(source, "_v", n_ranges)
+    bounds = sorted(set(raw_bounds))
+    cuts = [ordered > F.lit(b) for b in bounds]
+    hot = sorted({b for b in raw_bounds if raw_bounds.count(b) > 1})
+    if hot and "_t" in source.columns:
+        tb = F.col(tiebreak[0]).cast("double")
+        for v in hot:
+            share = raw_bounds.count(v) + 1
+            for t in sorted(set(_quantiles(source.where(F.col("_v") == v), "_t", share))):
+                cuts.append((ordered == F.lit(v)) & (tb > F.lit(t)))
+    rng = F.lit(0)
+    for c in cuts:
+        rng = rng + F.when(c, 1).otherwise(0)
     order = [F.col(sort_col).desc() if descending else F.col(sort_col).asc()]
     order += [F.col(c).asc_nulls_last() for c in tiebreak]
     numbered = df.withColumn("_range", rng.cast("int")).withColumn(

@@ -106,3 +106,18 @@ def test_key_lookup_and_season_weight(spark):
     assert abs(by_day["2024-12-12"] - 1.8 * 2.5) < 1e-12  # Thursday, mid-month
     assert abs(by_day["2024-11-30"] - 1.4 * 1.25 * 1.15) < 1e-12  # Saturday, payday
     assert abs(by_day["2024-04-01"] - 2.2 * 1.15) < 1e-12
+
+
+def test_dense_number_spreads_a_hot_value(spark):
+    # Two thirds of the rows share one sort value; the tie-break spreads them.
+    rows = [(i, Decimal(0) if i % 3 else Decimal(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "pid long, value decimal(10,2)")
+    got = dense_number(df, "r", "value", descending=True, tiebreak=("pid",), n_ranges=6)
+    want = df.select("pid", F.row_number().over(Window.orderBy(F.col("value").desc(), "pid")).alias("r"))
+    assert sorted(got.select("pid", "r").collect()) == sorted(want.collect())
+    from storeledger.operators import keys
+
+    ordered = F.col("value").cast("double") * F.lit(-1.0)
+    src = df.select(ordered.alias("_v"), F.col("pid").cast("double").alias("_t"))
+    raw = keys._quantiles(src, "_v", 6)
+    assert len(raw) > len(set(raw))  # the hot value repeats among the boundaries
