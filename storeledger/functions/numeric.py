@@ -116,8 +116,3 @@ def allocate_cents(total: str, weight: str, weight_sum: str) -> Column:
     q = F.when(small, fast.cast(_WIDE)).otherwise(exact)
     amount = (q.cast("decimal(38,2)") / F.lit(100)).cast("decimal(14,2)")
     return F.when(F.col(weight_sum) == 0, F.lit(0).cast("decimal(14,2)")).otherwise(amount)
-
-
-def dsum(c, precision: int = 24) -> Column:
-    """Sum of a two-place decimal, typed decimal(precision,2)."""
-    return F.sum(_col(c)).cast(f"decimal({precision},2)")

@@ -23,7 +23,7 @@ from storeledger.plans.queries import star_for
 from storeledger.schemas import RAW_TABLES, clean_schema
 from storeledger.session import checkpoint_dir
 from storeledger.sources import raw as raw_source
-from storeledger.sources.sinks import TableSet, read_csv, write_csv
+from storeledger.sources.sinks import TableSet, jdbc_from_env, publish_jdbc, read_csv, write_csv
 from storeledger.streaming.incremental import IncrementalSalesLoad
 
 
@@ -108,3 +108,28 @@ def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units per store and product for the three months after the sales period."""
     return forecast.demand_forecast(star_for(spark, root).fact_sales)
+
+
+def publish_to_database(spark: SparkSession, root: str, env=os.environ) -> DataFrame:
+    """Copy the cleaned and warehouse tables of ``root`` into the database
+    named by STORELEDGER_JDBC_URL (user, password and driver from the
+    matching variables); returns (table_name, rows) of what was copied.
+
+    Builds the warehouse first when it is missing. Needs a reachable
+    database and its JDBC driver on the classpath.
+    """
+    target = jdbc_from_env(env)
+    if target is None:
+        raise RuntimeError("set STORELEDGER_JDBC_URL to publish to a database")
+    url, props = target
+    base = work_root(spark, root)
+    if TableSet(spark, f"{base}/warehouse").latest() is None:
+        build_warehouse(spark, root)
+    tables = {**warehouse.read_cleaned(spark, f"{base}/cleaned"), **warehouse.read_warehouse(spark, f"{base}/warehouse")}
+    publish_jdbc(tables, url, props)
+    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+             for t, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

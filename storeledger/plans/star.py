@@ -63,13 +63,6 @@ class Star:
             df.unpersist()
         self._kept.clear()
 
-    def clean(self, table: str) -> DataFrame:
-        """A cleaned table; tables read from a cleaned layer are used as they are."""
-        df = self.raw[table]
-        if dict(df.dtypes).get(cleaning.DATE_COLUMNS.get(table, ("",))[0]) == "date":
-            return df.distinct()
-        return cleaning.clean_table(table, df)
-
     # dimensions -----------------------------------------------------------
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -70,3 +70,15 @@ def test_load_fails_without_a_table(spark):
     with pytest.raises(Exception):
         warehouse.load_raw_tables(spark, src, out)
     assert TableSet(spark, out).latest() is None
+
+
+def test_jdbc_settings_from_environment(spark):
+    from storeledger.plans.jobs import publish_to_database
+    from storeledger.sources.sinks import jdbc_from_env
+
+    # Made-up connection settings for the test; no database is contacted.
+    env = {"STORELEDGER_JDBC_URL": "jdbc:postgresql://db.invalid/retail", "STORELEDGER_JDBC_USER": "etl"}
+    assert jdbc_from_env(env) == ("jdbc:postgresql://db.invalid/retail", {"user": "etl"})
+    assert jdbc_from_env({}) is None
+    with pytest.raises(RuntimeError):
+        publish_to_database(spark, data_dir("sf0.001"), env={})
