@@ -37,11 +37,13 @@ def scoped_sales_lines(
 ) -> DataFrame:
     """Fact lines inside the scope, with all fact columns.
 
-    The stores are a fixed master list (a few dozen rows), broadcast to the
-    lines; the date bounds are compared on the integer date key, so on a
-    written fact they prune year/month partitions.
+    The stores are a fixed master list (a few dozen rows); the date bounds
+    are compared on the integer date key and, when the fact carries its
+    year and month partition columns (a written warehouse fact), on those
+    too, so only the partitions of the scope's months are read.
     """
-    return apply_scope(fact, stores, scope, directory).select(*fact.columns)
+    cols = [c for c in fact.columns if c not in ("year", "month")]
+    return apply_scope(fact, stores, scope, directory).select(*cols)
 
 
 def scoped_baskets(
@@ -82,10 +84,16 @@ def apply_scope(
     lines = fact.where(F.col("date_key").isNotNull())
     if scope.channels:
         lines = lines.where(F.col("channel").isin(list(scope.channels)))
+    partitioned = "year" in fact.columns and "month" in fact.columns
+    period = F.col("year") * 100 + F.col("month") if partitioned else None
     if scope.date_from is not None:
         lines = lines.where(F.col("date_key") >= F.lit(SalesScope._key(scope.date_from)))
+        if partitioned:
+            lines = lines.where(period >= F.lit(scope.date_from.year * 100 + scope.date_from.month))
     if scope.date_to is not None:
         lines = lines.where(F.col("date_key") <= F.lit(SalesScope._key(scope.date_to)))
+        if partitioned:
+            lines = lines.where(period <= F.lit(scope.date_to.year * 100 + scope.date_to.month))
     if directory is not None:
         names = set(scope.store_names) if scope.store_names else None
         ids = sorted({sid for sid, name in directory if sid is not None and (names is None or name in names)})

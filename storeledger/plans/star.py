@@ -115,7 +115,8 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         if "fact_sales" in self.warehouse:
-            return self.warehouse["fact_sales"].select(*facts.FACT_SALES_COLUMNS)
+            # year and month stay: scope filters use them to prune partitions
+            return self.warehouse["fact_sales"]
         return self._keep(
             facts.fact_sales(self.raw["sales_details"], self.raw["sales_transactions"], self.raw["customers"])
         )

@@ -65,3 +65,18 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(raw["sales_details"].where("quantity > 1").select("detail_id"))
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,1)]" in plan
     assert "ReadSchema: struct<detail_id:bigint,quantity:int>" in plan
+
+
+def test_scope_prunes_warehouse_partitions(spark, tmp_path):
+    from storeledger.plans import warehouse
+    from storeledger.plans.star import Star
+
+    root = str(tmp_path / "lake")
+    warehouse.refresh_warehouse(spark, data_dir("sf0.001"), root)
+    star = Star.from_warehouse(spark, f"{root}/cleaned", f"{root}/warehouse")
+    scope = SalesScope(date_from=dt.date(2024, 6, 1), date_to=dt.date(2024, 7, 31))
+    lines = queries._scoped(star.fact_sales, star.stores, scope)
+    plan = _plan(lines)
+    assert "PartitionFilters: [isnotnull(year" in plan and "month" in plan.split("PartitionFilters:")[1]
+    raw_lines = queries.scoped_sales_lines(spark, data_dir("sf0.001"), scope)
+    assert sorted(lines.collect()) == sorted(raw_lines.collect())
