@@ -42,16 +42,31 @@ def to_baskets(lines: DataFrame) -> DataFrame:
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
-    """Per product: units, lines, net revenue, profit and cost of its lines."""
+    """Per product: units, lines, net revenue, profit and cost of its lines
+    (``lines`` may also be a :func:`product_cube`)."""
+    n_lines = F.sum("_lines") if "_lines" in lines.columns else F.count(F.lit(1))
     return lines.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units"),
-        F.count(F.lit(1)).cast("long").alias("lines"),
+        n_lines.cast("long").alias("lines"),
         money_sum("net_revenue").alias("revenue"),
         money_sum("gross_profit").alias("profit"),
         money_sum("cost").alias("cost"),
     )
 
 
+def product_cube(lines: DataFrame) -> DataFrame:
+    """Lines reduced to one row per (product, store, channel, day): every
+    scope condition is on those columns, so a scoped product report can
+    filter this smaller frame and roll it up with :func:`product_sales`."""
+    return lines.groupBy("product_id", "store_id", "channel", "date_key").agg(
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.count(F.lit(1)).cast("long").alias("_lines"),
+        money_sum("net_revenue").alias("net_revenue"),
+        money_sum("gross_profit").alias("gross_profit"),
+        money_sum("cost").alias("cost"),
+    )
+
+
 def with_period(df: DataFrame, key: str = "date_key") -> DataFrame:
     return df.withColumn("year", key_year(key)).withColumn("month", key_month(key))
 

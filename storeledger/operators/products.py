@@ -1,4 +1,9 @@
-"""Product and category reports over a scope of fact lines."""
+"""Product and category reports over a scope of fact lines.
+
+Each report first reduces its input to one row per product
+(:func:`storeledger.operators.common.product_sales`), so it accepts fact
+lines or the smaller per (product, store, channel, day) cube of them.
+"""
 
 from __future__ import annotations
 

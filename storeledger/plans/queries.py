@@ -86,6 +86,12 @@ def _lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFram
     return _scoped(s.fact_sales, s.stores, scope, s.store_directory)
 
 
+def _product_lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
+    """Scoped sales at (product, store, channel, day) grain, for product reports."""
+    s = star_for(spark, root)
+    return _scoped_baskets(s.product_cube, s.stores, scope, s.store_directory)
+
+
 def _baskets(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
     s = star_for(spark, root)
     return _scoped_baskets(s.baskets, s.stores, scope, s.store_directory)
@@ -155,17 +161,17 @@ def store_product_sales(spark: SparkSession, root: str) -> DataFrame:
 # business questions --------------------------------------------------------
 def best_sellers(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.best_sellers(s.fact_sales, s.dim_product)
+    return questions.best_sellers(s.product_cube, s.dim_product)
 
 
 def top_margin_products(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.top_margin_products(s.fact_sales, s.dim_product)
+    return questions.top_margin_products(s.product_cube, s.dim_product)
 
 
 def thin_margin_products(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.thin_margin_products(s.fact_sales, s.dim_product)
+    return questions.thin_margin_products(s.product_cube, s.dim_product)
 
 
 def store_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -192,12 +198,12 @@ def channel_effectiveness(spark: SparkSession, root: str) -> DataFrame:
 
 def category_contribution(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.category_contribution(s.fact_sales, s.dim_product)
+    return questions.category_contribution(s.product_cube, s.dim_product)
 
 
 def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.stock_turnover(s.fact_sales, s.dim_product, s.fact_inventory)
+    return questions.stock_turnover(s.product_cube, s.dim_product, s.fact_inventory)
 
 
 # inventory -----------------------------------------------------------------
@@ -273,7 +279,7 @@ def peak_vs_rest(spark: SparkSession, root: str, scope: SalesScope | None = None
 
 
 def parent_category_share(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.parent_category_share(_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return sales.parent_category_share(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def channel_share(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -285,7 +291,7 @@ def store_revenue(spark: SparkSession, root: str, scope: SalesScope | None = Non
 
 
 def top_products(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.top_products(_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return sales.top_products(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def sales_kpis(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -322,7 +328,7 @@ def weekend_uplift(spark: SparkSession, root: str, scope: SalesScope | None = No
 
 # products ------------------------------------------------------------------
 def _skus(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
-    return products.sku_margin(_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.sku_margin(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def sku_margin(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -342,19 +348,19 @@ def thin_margin_summary(spark: SparkSession, root: str, scope: SalesScope | None
 
 
 def category_pareto(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return products.category_pareto(_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.category_pareto(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def size_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return products.size_mix(_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.size_mix(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def color_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return products.color_mix(_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.color_mix(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def whatif_cost_cut(spark: SparkSession, root: str) -> DataFrame:
-    return products.whatif_cost_cut(_skus(spark, root, None), star_for(spark, root).fact_sales)
+    return products.whatif_cost_cut(_skus(spark, root, None), star_for(spark, root).product_cube)
 
 
 # customers -----------------------------------------------------------------

@@ -156,6 +156,13 @@ class Star:
         payments = self.raw["sales_transactions"].select("transaction_id", "payment_method").distinct()
         return self._keep(to_baskets(self.fact_sales).join(payments, "transaction_id", "left"))
 
+    @cached_property
+    def product_cube(self) -> DataFrame:
+        """Lines per (product, store, channel, day), for scoped product reports."""
+        from storeledger.operators.common import product_cube
+
+        return self._keep(product_cube(self.fact_sales))
+
     @cached_property
     def members(self) -> DataFrame:
         """Per buying member (whole period): baskets, spend, profit and attributes."""
