@@ -80,3 +80,27 @@ def test_scope_prunes_warehouse_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(year" in plan and "month" in plan.split("PartitionFilters:")[1]
     raw_lines = queries.scoped_sales_lines(spark, data_dir("sf0.001"), scope)
     assert sorted(lines.collect()) == sorted(raw_lines.collect())
+
+
+def test_results_do_not_depend_on_join_strategy(spark, sf001):
+    """Without broadcasts (as for tables above any broadcast limit) and with
+    another partition count, reports return the same rows."""
+    from tests.compare import assert_same_rows
+
+    names = ["kpi_overview", "best_sellers", "store_ranking", "restock_plan", "customer_segments",
+             "branch_channel_mix", "payment_mix", "stock_turnover", "product_kpis", "dead_stock_list", "whatif_total"]
+    base = {n: getattr(queries, n)(spark, sf001) for n in names}
+    base = {n: (df.columns, df.collect()) for n, df in base.items()}
+    queries.release(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set(queries.KEEP_CONF, "false")
+    try:
+        for n in names:
+            cols, rows = base[n]
+            assert_same_rows(getattr(queries, n)(spark, sf001).collect(), rows, cols)
+    finally:
+        queries.release(spark)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set(queries.KEEP_CONF, "true")
