@@ -82,3 +82,11 @@ def test_jdbc_settings_from_environment(spark):
     assert jdbc_from_env({}) is None
     with pytest.raises(RuntimeError):
         publish_to_database(spark, data_dir("sf0.001"), env={})
+
+
+def test_command_line_refresh(spark, tmp_path, capsys):
+    from storeledger.__main__ import main
+
+    main(["refresh", data_dir("sf0.001"), str(tmp_path / "lake")])
+    out = capsys.readouterr().out
+    assert "fact_sales" in out and "marketing_campaigns" in out
