@@ -1,12 +1,19 @@
 """Monthly demand forecast per (store, product) from the sales history.
 
 Each series is the units sold per calendar month of the sales period, with
-months without sales counted as 0. A least-squares line through the series
-is projected ``horizon`` months past the period; negative projections are
-clipped to 0. The sums the line needs (units and month x units) only come
-from months with sales, and the month terms of an evenly spaced series are
-closed-form, so the zero months are never materialised: no store x product
-x month grid is built and every step is a partial aggregation.
+months without sales counted as 0. Two methods:
+
+* ``mean`` (default): the mean monthly units of the period, carried forward;
+* ``trend``: a least-squares line through the series projected past the
+  period, negative projections clipped to 0.
+
+On the chain's data, fitted on April-December and checked on the following
+January-March, the mean level had the lower absolute error (store x product
+series are short and noisy, and a fitted slope over-reacts), so it is the
+default. Both need only sums over months with sales (units and month x
+units); the month terms of an evenly spaced series are closed-form, so the
+zero months are never materialised: no store x product x month grid is built
+and every step is a partial aggregation.
 """
 
 from __future__ import annotations
@@ -29,12 +36,15 @@ def demand_forecast(
     horizon: int = 3,
     period_start: _dt.date = params.PERIOD_START,
     period_end: _dt.date = params.PERIOD_END,
+    method: str = "mean",
 ) -> DataFrame:
     """Units forecast for the ``horizon`` months after ``period_end``.
 
     Columns: store_id, product_id, months_ahead, forecast_year,
-    forecast_month, units_forecast, history_units, history_months.
+    forecast_month, units_forecast, history_units, history_months, method.
     """
+    if method not in ("mean", "trend"):
+        raise ValueError(f"unknown forecast method {method!r}")
     n = _month_index(period_end.year, period_end.month, period_start) + 1
     t = _month_index(key_year("date_key"), key_month("date_key"), period_start)
     inside = lines.where(F.col("date_key").isNotNull()).withColumn("_t", t).where((F.col("_t") >= 0) & (F.col("_t") < n))
@@ -51,7 +61,10 @@ def demand_forecast(
     )
     ahead = fitted.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     target = F.add_months(F.lit(_dt.date(period_end.year, period_end.month, 1)), F.col("months_ahead"))
-    value = F.col("_intercept") + F.col("_slope") * (F.lit(n - 1) + F.col("months_ahead"))
+    if method == "trend":
+        value = F.col("_intercept") + F.col("_slope") * (F.lit(n - 1) + F.col("months_ahead"))
+    else:
+        value = F.col("_sy") / F.lit(float(n))
     return ahead.select(
         "store_id",
         "product_id",
@@ -61,4 +74,5 @@ def demand_forecast(
         F.greatest(value, F.lit(0.0)).alias("units_forecast"),
         F.col("_sy").cast("long").alias("history_units"),
         F.lit(n).alias("history_months"),
+        F.lit(method).alias("method"),
     )

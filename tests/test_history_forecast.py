@@ -61,7 +61,10 @@ def test_forecast_matches_least_squares(spark):
         "channel string, quantity int, gross_revenue decimal(14,2), discount decimal(14,2), net_revenue decimal(14,2), "
         "cost decimal(14,2), gross_profit decimal(14,2)",
     )
-    got = {(r["store_id"], r["product_id"], r["months_ahead"]): r for r in demand_forecast(lines, horizon=3).collect()}
+    got = {(r["store_id"], r["product_id"], r["months_ahead"]): r
+           for r in demand_forecast(lines, horizon=3, method="trend").collect()}
+    mean = {(r["store_id"], r["product_id"], r["months_ahead"]): r["units_forecast"]
+            for r in demand_forecast(lines, horizon=3).collect()}
     assert len(got) == 9
     for (store, product), ys in series.items():
         slope, intercept = np.polyfit(np.arange(12), np.array(ys, dtype=float), 1)
@@ -70,3 +73,28 @@ def test_forecast_matches_least_squares(spark):
             assert abs(r["units_forecast"] - max(0.0, intercept + slope * (11 + h))) < 1e-9
             assert (r["forecast_year"], r["forecast_month"]) == (2025, 3 + h)
             assert r["history_units"] == sum(ys)
+            assert abs(mean[(store, product, h)] - sum(ys) / 12) < 1e-9
+
+
+def test_forecast_held_out_accuracy(spark, sf001):
+    """Fit on April-December, forecast January-March, compare with what sold."""
+    from pyspark.sql import functions as F
+
+    from storeledger.plans import queries
+
+    fact = queries.star_for(spark, sf001).fact_sales
+    actual = (
+        fact.where("date_key between 20250101 and 20250331")
+        .groupBy("store_id", "product_id", (F.col("date_key") / 100 % 100).cast("int").alias("forecast_month"))
+        .agg(F.sum("quantity").alias("actual"))
+    )
+
+    def mae(method):
+        fc = demand_forecast(fact, 3, dt.date(2024, 4, 1), dt.date(2024, 12, 31), method)
+        j = fc.join(actual, ["store_id", "product_id", "forecast_month"], "left").fillna({"actual": 0})
+        return j.agg(F.avg(F.abs(F.col("units_forecast") - F.col("actual"))), F.avg("actual")).first()
+
+    mean_err, zero_err = mae("mean")
+    trend_err, _ = mae("trend")
+    assert mean_err < zero_err  # better than forecasting nothing
+    assert mean_err <= trend_err  # the reason mean is the default
