@@ -4,7 +4,7 @@ on the regular tables and on the copy with nulls, repeated rows and keys."""
 import pytest
 
 from storeledger.operators.sql_text import duckdb_sql, sql_names
-from storeledger.plans import queries
+from storeledger.plans import jobs, queries
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -24,7 +24,8 @@ def con(folder):
 
 @pytest.mark.parametrize("name", sql_names())
 def test_report_matches_sql(spark, folder, con, name):
-    df = getattr(queries, name)(spark, folder)
+    job = getattr(queries, name, None) or getattr(jobs, name)
+    df = job(spark, folder)
     expected = con.execute(duckdb_sql(name)).fetchall()
     cols = [d[0] for d in con.description]
     assert cols == df.columns
