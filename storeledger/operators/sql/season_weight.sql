@@ -1,0 +1,24 @@
+, dated AS (
+  SELECT sale_date AS d FROM hdr
+  UNION ALL SELECT d FROM mv
+), bounds AS (
+  SELECT LEAST(DATE '2024-04-01' - INTERVAL 30 DAY, COALESCE(MIN(d), DATE '2024-04-01' - INTERVAL 30 DAY)) AS lo,
+         GREATEST(DATE '2025-03-31' + INTERVAL 15 DAY, COALESCE(MAX(d), DATE '2025-03-31' + INTERVAL 15 DAY)) AS hi
+  FROM dated
+), days AS (
+  SELECT CAST(g.generate_series AS DATE) AS full_date FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) g
+), w AS (
+  SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+         1.0
+         * CASE WHEN month(full_date) IN (3, 4) THEN 2.2 ELSE 1.0 END
+         * CASE WHEN month(full_date) = 11 THEN 1.4 ELSE 1.0 END
+         * CASE WHEN month(full_date) = 12 THEN 1.8 ELSE 1.0 END
+         * CASE WHEN (month(full_date) = 11 AND day(full_date) = 11) OR (month(full_date) = 12 AND day(full_date) = 12)
+                THEN 2.5 ELSE 1.0 END
+         * CASE WHEN isodow(full_date) >= 6 THEN 1.25 ELSE 1.0 END
+         * CASE WHEN day(full_date) >= 25 OR day(full_date) <= 3 THEN 1.15 ELSE 1.0 END AS raw_weight
+  FROM days
+)
+SELECT date_key, full_date, CAST(raw_weight AS DOUBLE) AS raw_weight,
+       CAST(raw_weight AS DOUBLE) / SUM(CAST(raw_weight AS DOUBLE)) OVER () AS weight
+FROM w
