@@ -1,0 +1,4 @@
+SELECT customer_id, 1 AS version, full_name, member_tier, city,
+       COALESCE(LEAST(join_date, DATE '2024-04-01'), DATE '2024-04-01') AS valid_from,
+       CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM dim_customer

@@ -1,0 +1,11 @@
+, s AS (
+  SELECT store_id, product_id, SUM(quantity) AS units
+  FROM fact_sales WHERE date_key BETWEEN 20240401 AND 20250331
+  GROUP BY store_id, product_id
+), ahead AS (SELECT * FROM (VALUES (1), (2), (3)) t(months_ahead))
+SELECT s.store_id, s.product_id, CAST(a.months_ahead AS INTEGER) AS months_ahead,
+       year(DATE '2025-03-01' + to_months(a.months_ahead)) AS forecast_year,
+       month(DATE '2025-03-01' + to_months(a.months_ahead)) AS forecast_month,
+       GREATEST(CAST(s.units AS DOUBLE) / 12, 0.0) AS units_forecast,
+       CAST(s.units AS BIGINT) AS history_units, 12 AS history_months, 'mean' AS method
+FROM s, ahead a
