@@ -81,6 +81,14 @@ def round_ratio(
     return q.cast("double") / F.lit(float(10 ** scale))
 
 
+def exact_order(num, den) -> list[Column]:
+    """Two columns that sort like the exact ``num / den``: its whole part, then
+    its fraction to 18 places. ``num`` and ``den`` must be whole, ``den`` above 0."""
+    num, den = _col(num).cast(_WIDE), _col(den).cast(_WIDE)
+    rest = F.pmod(num, den)
+    return [((num - rest) / den).cast(_WIDE), rest.cast("decimal(38,18)") / den]
+
+
 # Largest cent amount whose square still fits a signed 64-bit integer.
 _LONG_SAFE = 3_037_000_499
 

@@ -24,7 +24,7 @@ def per_branch(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     )
     attrs = stores.select("store_id", "store_name", "city", "store_type").distinct()
     return (
-        per_store.join(F.broadcast(attrs), "store_id")
+        per_store.join(attrs, "store_id")
         .groupBy("store_name", "city", "store_type")
         .agg(
             F.sum("baskets").cast("long").alias("baskets"),
@@ -121,24 +121,25 @@ def branch_channel_mix(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Each branch's revenue split over channels, on the full grid of branches
     and channels with lines (0 where a pair has none).
 
-    The grid comes from a pivot on channel (the distinct channel values are a
-    small set) and is turned back into rows, so no cross join is formed.
+    Each branch has one row with its revenue by channel; the channels of all
+    branches together, a short list, are then laid out on every row.
     """
     names = stores.select("store_id", "store_name").distinct()
     per_pair = (
         baskets.groupBy("store_id", "channel")
         .agg(money_sum("revenue").alias("revenue"))
-        .join(F.broadcast(names), "store_id")
+        .join(names, "store_id")
+        .groupBy("store_name", "channel")
+        .agg(money_sum("revenue").alias("revenue"))
     )
-    wide = per_pair.groupBy("store_name").pivot("channel").agg(F.sum("revenue"))
-    channels = [c for c in wide.columns if c != "store_name"]
-    if not channels:
-        return per_pair.select(
-            "store_name", "channel", F.col("revenue").cast("decimal(24,2)"), F.lit(None).cast("double").alias("share_pct")
-        )
-    long = wide.unpivot("store_name", [F.col(f"`{c}`") for c in channels], "channel", "revenue")
-    long = long.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(24,2)"))
-    return long.select(
+    per_store = per_pair.groupBy("store_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("channel", "revenue"))).alias("_revenues"),
+        F.collect_list("channel").alias("_channels"),
+    )
+    channels = F.array_distinct(F.flatten(F.collect_set("_channels").over(Window.partitionBy())))
+    grid = per_store.withColumn("_all", channels).select("store_name", "_revenues", F.explode("_all").alias("channel"))
+    revenue = F.coalesce(F.try_element_at("_revenues", "channel"), F.lit(0)).cast("decimal(24,2)")
+    return grid.select("store_name", "channel", revenue.alias("revenue")).select(
         "store_name", "channel", "revenue", share_of_total("revenue", ["store_name"]).alias("share_pct")
     ).orderBy("store_name", "channel")
 
@@ -149,7 +150,7 @@ def branch_monthly(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     per_store_day = baskets.groupBy("store_id", "date_key").agg(F.sum("revenue").alias("revenue"))
     g = (
         with_period(per_store_day)
-        .join(F.broadcast(names), "store_id")
+        .join(names, "store_id")
         .groupBy("store_name", "year", "month")
         .agg(money_sum("revenue").alias("revenue"))
     )

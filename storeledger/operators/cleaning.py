@@ -145,9 +145,8 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     rows), 'foreign_key' on every declared reference (rows whose non-null
     value is absent from the referenced key). rows_checked is the table's
     row count. Not-null counts of a table share one scan; key checks are one
-    aggregation each; references are left-anti joins of the non-null values
-    against the distinct referenced keys, shuffled or broadcast as adaptive
-    execution finds cheaper from the real sizes.
+    aggregation each; for references, the rows per value are counted first and
+    the counts joined to the distinct referenced keys.
     """
     parts = []
     for table in RAW_TABLES:
@@ -188,16 +187,13 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
         if table not in tables or target not in tables:
             continue
         keys = tables[target].select(F.col(target_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-        src = tables[table].select(col)
-        # Only non-null values are probed (null keys would all meet in one
-        # task); orphans and the row count are stacked and summed at once.
-        orphans = src.where(F.col(col).isNotNull()).join(keys, col, "left_anti").select(
-            F.lit(0).alias("_row"), F.lit(1).alias("_orphan"))
-        counted = src.select(F.lit(1).alias("_row"), F.lit(0).alias("_orphan")).unionByName(orphans)
+        # One row per value meets the keys, however many rows hold the value.
+        counted = tables[table].groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        orphan = F.col("_known").isNull() & F.col(col).isNotNull()
         parts.append(
-            counted.agg(
-                F.coalesce(F.sum("_row"), F.lit(0)).cast("long").alias("rows_checked"),
-                F.coalesce(F.sum("_orphan"), F.lit(0)).cast("long").alias("violations"),
+            counted.join(keys.withColumn("_known", F.lit(True)), col, "left").agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_checked"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("violations"),
             ).select(
                 F.lit(table).alias("table_name"),
                 F.lit(col).alias("column_name"),

@@ -26,23 +26,29 @@ def _date(df: DataFrame, c: str):
     return mixed_date(c) if dict(df.dtypes)[c] == "string" else F.col(c)
 
 
-def clean_headers(headers: DataFrame, customers: DataFrame) -> DataFrame:
-    """Basket headers, exact copies once, with the sale date parsed and
-    customer ids that match no customer set to null (they are guests to
-    every report)."""
+def with_known_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """``rows`` with customer ids that match no customer set to null; such
+    buyers are guests to every report."""
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    h = headers.distinct()
-    h = h.withColumn("_date", _date(h, "transaction_date"))
-    # Guest baskets carry no id; keeping them out of the join stops every
-    # null key from hashing to the same task.
-    guests = h.where(F.col("customer_id").isNull())
-    probed = h.where(F.col("customer_id").isNotNull()).join(
+    # Guest rows carry no id; keeping them out of the join stops every null key
+    # from hashing to the same task.
+    guests = rows.where(F.col("customer_id").isNull())
+    probed = rows.where(F.col("customer_id").isNotNull()).join(
         known.withColumn("_member", F.lit(True)), "customer_id", "left"
     )
     probed = probed.withColumn("customer_id", F.when(F.col("_member"), F.col("customer_id"))).drop("_member")
     return guests.unionByName(probed)
 
 
+def clean_headers(headers: DataFrame, customers: DataFrame | None, copies: bool = True) -> DataFrame:
+    """Basket headers, exact copies once (``copies`` False: there are none),
+    with the sale date parsed and unknown customers as guests; without
+    ``customers`` the ids stay as they are."""
+    h = headers.distinct() if copies else headers
+    h = h.withColumn("_date", _date(h, "transaction_date"))
+    return h if customers is None else with_known_customers(h, customers)
+
+
 def line_measures(details: DataFrame) -> DataFrame:
     """gross_revenue = quantity x unit_price and cost = quantity x unit_cost."""
     q = F.col("quantity").cast("decimal(10,0)")
@@ -51,7 +57,9 @@ def line_measures(details: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(details: DataFrame, headers: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    details: DataFrame, headers: DataFrame, customers: DataFrame | None, copies: bool = True
+) -> DataFrame:
     """Sales fact at line grain.
 
     Lines are hash-partitioned by ``transaction_id`` once; deduplication,
@@ -60,11 +68,13 @@ def fact_sales(details: DataFrame, headers: DataFrame, customers: DataFrame) ->
     physical purchase, so no transaction id can hold a large share of lines.
     The discount of a basket is spread over its lines in proportion to their
     gross, exactly and half to even to cents (:func:`allocate_cents`); lines
-    of a basket whose gross is 0 get 0. There is no residual correction.
+    of a basket whose gross is 0 get 0. There is no residual correction. Set
+    ``copies`` to False for tables without exact copies.
     """
-    lines = line_measures(details.repartition("transaction_id").distinct())
+    by_basket = details.repartition("transaction_id")
+    lines = line_measures(by_basket.distinct() if copies else by_basket)
     basket = lines.groupBy("transaction_id").agg(F.sum("gross_revenue").alias("_basket_gross"))
-    h = clean_headers(headers, customers).select(
+    h = clean_headers(headers, customers, copies).select(
         "transaction_id", "store_id", "customer_id", "channel", "discount_amount",
         date_key("_date").alias("date_key"),
     )
@@ -84,12 +94,12 @@ def with_period_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumn("year", key_year("date_key")).withColumn("month", key_month("date_key"))
 
 
-def daily_movements(movements: DataFrame) -> DataFrame:
+def daily_movements(movements: DataFrame, copies: bool = True) -> DataFrame:
     """Units in and out per (date, product, store); the sign of quantity
     decides the direction, movement_type is ignored. Rows without a readable
     date are left out. Partial aggregation before the shuffle keeps a hot
     product from overloading one task."""
-    m = movements.distinct()
+    m = movements.distinct() if copies else movements
     m = m.select(
         date_key(_date(m, "movement_date")).alias("date_key"), "product_id", "store_id", "quantity"
     ).where(F.col("date_key").isNotNull())
@@ -99,13 +109,13 @@ def daily_movements(movements: DataFrame) -> DataFrame:
     )
 
 
-def fact_inventory(movements: DataFrame) -> DataFrame:
+def fact_inventory(movements: DataFrame, copies: bool = True) -> DataFrame:
     """Daily stock fact with the running balance per (product, store).
 
     The running sum is a window partitioned by (product, store) over the
     daily rows, so one series holds at most one row per calendar day.
     """
-    daily = daily_movements(movements)
+    daily = daily_movements(movements, copies)
     w = (
         Window.partitionBy("product_id", "store_id")
         .orderBy("date_key")

@@ -1,26 +1,25 @@
 """Monthly demand forecast per (store, product) from the sales history.
 
 Each series is the units sold per calendar month of the sales period, with
-months without sales counted as 0. Two methods:
+months without sales counted as 0. Methods:
 
-* ``mean`` (default): the mean monthly units of the period, carried forward;
+* ``seasonal`` (default): the mean monthly units of the series times the index
+  of the coming calendar month, which is the chain's units in that month of the
+  period over its mean month;
+* ``mean``: the mean monthly units of the period, carried forward;
 * ``trend``: a least-squares line through the series projected past the
   period, negative projections clipped to 0.
 
-On the chain's data, fitted on April-December and checked on the following
-January-March, the mean level had the lower absolute error (store x product
-series are short and noisy, and a fitted slope over-reacts), so it is the
-default. Both need only sums over months with sales (units and month x
-units); the month terms of an evenly spaced series are closed-form, so the
-zero months are never materialised: no store x product x month grid is built
-and every step is a partial aggregation.
+A single store sells too little of a product to show a season of its own, so the
+index is measured over the whole chain. All methods need only sums over months
+with sales, so no store x product x month grid is built.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger import params
@@ -36,14 +35,17 @@ def demand_forecast(
     horizon: int = 3,
     period_start: _dt.date = params.PERIOD_START,
     period_end: _dt.date = params.PERIOD_END,
-    method: str = "mean",
+    method: str = "seasonal",
 ) -> DataFrame:
     """Units forecast for the ``horizon`` months after ``period_end``.
 
     Columns: store_id, product_id, months_ahead, forecast_year,
-    forecast_month, units_forecast, history_units, history_months, method.
+    forecast_month, forecast_units, history_units, history_months, method, and
+    for the seasonal and mean methods the exact value as numerator / divisor,
+    where the divisor is the same on all rows. The seasonal method needs a
+    period of whole years.
     """
-    if method not in ("mean", "trend"):
+    if method not in ("seasonal", "mean", "trend"):
         raise ValueError(f"unknown forecast method {method!r}")
     n = _month_index(period_end.year, period_end.month, period_start) + 1
     t = _month_index(key_year("date_key"), key_month("date_key"), period_start)
@@ -61,18 +63,33 @@ def demand_forecast(
     )
     ahead = fitted.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     target = F.add_months(F.lit(_dt.date(period_end.year, period_end.month, 1)), F.col("months_ahead"))
+    if method == "seasonal":
+        # level x index = (units / n) x (month's units / (all units / n))
+        chain = monthly.groupBy((F.col("_t") % 12).alias("_m")).agg(F.sum("_y").alias("_month_units"))
+        total = F.sum("_month_units").over(Window.partitionBy())
+        chain = chain.withColumn("_total", total).where("_total > 0")
+        ahead = ahead.withColumn("_m", (F.lit(n - 1) + F.col("months_ahead")) % 12).join(chain, "_m", "left")
+        whole = F.greatest(F.col("_sy"), F.lit(0.0)).cast("decimal(19,0)") * F.greatest(
+            F.coalesce("_month_units", F.lit(0.0)), F.lit(0.0)
+        ).cast("decimal(19,0)")
+        numerator, divisor = whole.cast("decimal(38,0)"), F.coalesce("_total", F.lit(1.0)).cast("decimal(19,0)")
+    else:
+        numerator, divisor = F.greatest("_sy", F.lit(0.0)).cast("decimal(38,0)"), F.lit(n).cast("decimal(19,0)")
     if method == "trend":
-        value = F.col("_intercept") + F.col("_slope") * (F.lit(n - 1) + F.col("months_ahead"))
+        value = F.greatest(F.col("_intercept") + F.col("_slope") * (F.lit(n - 1) + F.col("months_ahead")), F.lit(0.0))
+        numerator = divisor = F.lit(None).cast("decimal(38,0)")
     else:
-        value = F.col("_sy") / F.lit(float(n))
+        value = numerator.cast("double") / divisor.cast("double")
     return ahead.select(
         "store_id",
         "product_id",
         F.col("months_ahead").cast("int"),
         F.year(target).alias("forecast_year"),
         F.month(target).alias("forecast_month"),
-        F.greatest(value, F.lit(0.0)).alias("units_forecast"),
+        value.alias("forecast_units"),
         F.col("_sy").cast("long").alias("history_units"),
         F.lit(n).alias("history_months"),
         F.lit(method).alias("method"),
+        numerator.alias("numerator"),
+        divisor.alias("divisor"),
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from storeledger import params
 from storeledger.functions.dates import mixed_date
+from storeledger.session import frozen
 
 TRACKED = ("member_tier", "city")
 
@@ -98,3 +99,33 @@ def customer_history(
         F.lit(True).alias("is_current"),
     )
     return closed.unionByName(kept).unionByName(closing).unionByName(opening)
+
+
+def history_of_exports(exports: DataFrame, customers: DataFrame) -> DataFrame:
+    """The history over all earlier ``exports`` (entry_id, snapshot_date,
+    customer_id, city, member_tier) and then the present ``customers``.
+
+    Of several entries for a customer on one day the last one counts. The
+    present list has no date of its own: it is as old as its newest member, and
+    later than all exports. One merge runs per export, of which there are few;
+    each goes on from the written result of the last.
+    """
+    day = mixed_date("snapshot_date") if dict(exports.dtypes)["snapshot_date"] == "string" else F.col("snapshot_date")
+    entries = (
+        exports.withColumn("day", day)
+        .where("day IS NOT NULL AND customer_id IS NOT NULL")
+        .groupBy("day", "customer_id")
+        .agg(F.max_by(F.struct("member_tier", "city"), "entry_id").alias("entry"))
+    )
+    people = customers.groupBy("customer_id").agg(F.min("full_name").alias("full_name"), F.min("join_date").alias("join_date"))
+    dated = entries.join(people, "customer_id", "left").select(
+        "day", "customer_id", "full_name", "join_date", "entry.member_tier", "entry.city"
+    )
+    history = None
+    days = [r["day"] for r in entries.select("day").distinct().orderBy("day").collect()]
+    for as_of in days:
+        history = frozen(customer_history(dated.where(F.col("day") == as_of).drop("day"), as_of, history))
+    joined = mixed_date("join_date") if dict(customers.dtypes)["join_date"] == "string" else F.col("join_date")
+    newest = customers.agg(F.max(joined)).first()[0]
+    as_of = max([d for d in (newest, days[-1] + _dt.timedelta(days=1) if days else None) if d], default=params.PERIOD_START)
+    return customer_history(customers, as_of, history)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storeledger import params
 from storeledger.functions.dates import date_from_key, date_key, mixed_date
-from storeledger.functions.numeric import pct, round_ratio
+from storeledger.functions.numeric import exact_order, pct, round_ratio
 from storeledger.operators.common import money_sum, top_n
 from storeledger.operators.keys import dense_number
 
@@ -143,11 +143,9 @@ def inventory_kpis(positions: DataFrame, rate: float = params.FAST_MOVER_RATE) -
 def restock_priority(positions: DataFrame, n: int = 15, rate: float = params.FAST_MOVER_RATE) -> DataFrame:
     """The ``n`` fast movers with the lowest cover, with status."""
     fast = positions.where(fast_mover(rate))
-    exact = (F.col("stock_now") * F.col("_months")).cast("decimal(38,0)").cast("decimal(38,6)") / F.col("qty_sold")
-    ranked = fast.withColumn("_exact", exact)
-    order = [F.col("_exact").asc(), F.col("product_id").asc()]
+    order = [*exact_order(F.col("stock_now") * F.col("_months"), "qty_sold"), F.col("product_id").asc()]
     status = F.when(cover_below(1), "Urgent").when(cover_below(2), "Soon").otherwise("Safe")
-    return top_n(ranked, n, order).select(
+    return top_n(fast, n, order).select(
         "rank",
         "product_id",
         status.alias("status"),
@@ -162,11 +160,9 @@ def restock_priority(positions: DataFrame, n: int = 15, rate: float = params.FAS
 def restock_plan(positions: DataFrame, n: int = 20, rate: float = params.FAST_MOVER_RATE) -> DataFrame:
     """The ``n`` fast movers (sold in the period) with the fewest months of cover."""
     fast = positions.where((F.col("qty_sold") > 0) & fast_mover(rate))
-    exact = (F.col("stock_now") * F.col("_months")).cast("decimal(38,0)").cast("decimal(38,6)") / F.col("qty_sold")
-    ranked = fast.withColumn("_exact", exact)
-    order = [F.col("_exact").asc(), F.col("product_id").asc()]
+    order = [*exact_order(F.col("stock_now") * F.col("_months"), "qty_sold"), F.col("product_id").asc()]
     status = F.when(cover_below(1), "URGENT restock").when(cover_below(2), "Restock soon").otherwise("Safe")
-    return top_n(ranked, n, order).select(
+    return top_n(fast, n, order).select(
         "rank",
         "product_id",
         "product_name",

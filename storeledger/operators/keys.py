@@ -10,17 +10,50 @@ tie-break), so the numbering equals a global sort's.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LAST = float("nan")
+
 
 def _quantiles(df: DataFrame, col: str, n_ranges: int) -> list[float]:
     if n_ranges <= 1:
         return []
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    return [float(b) for b in df.approxQuantile(col, probs, 0.001) if b is not None]
+    return [float(b) for b in df.approxQuantile(col, probs, min(0.001, 0.25 / n_ranges)) if b is not None]
+
+
+def _tie_bounds(source: DataFrame, ranges: dict[float, int]) -> list[tuple[float, float]]:
+    """Boundaries that cut the rows of each hot value into about its number of
+    ``ranges`` by their tie-break, from one aggregation over all hot values."""
+    if not ranges:
+        return []
+    most = max(ranges.values())
+    steps = F.percentile_approx("_t", [i / most for i in range(1, most)], 100 * most)
+    hot = source.where(F.col("_v").isin(list(ranges)) & ~F.isnan("_t")).groupBy("_v").agg(steps.alias("_steps"))
+    return [
+        (v, t) for v, found in hot.collect() for t in {found[i * most // ranges[v] - 1] for i in range(1, ranges[v])}
+    ]
+
+
+def _bounds_below(bounds: list[tuple[float, float]], value: Column, tie: Column) -> Column:
+    """How many of the sorted ``bounds`` lie below (value, tie), by binary
+    search, so that the expression stays small however many there are."""
+    if not bounds:
+        return F.lit(0)
+    values, ties = (F.split(F.lit(",".join(map(repr, b))), ",").cast("array<double>") for b in zip(*bounds))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+
+    def search(below: Column, step: Column) -> Column:
+        at = below + step - 1
+        smaller = (F.get(values, at) < value) | ((F.get(values, at) == value) & (F.get(ties, at) < tie))
+        return F.when(F.coalesce(smaller, F.lit(False)), below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), search)
 
 
 def dense_number(
@@ -49,23 +82,17 @@ def dense_number(
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sign = -1.0 if descending else 1.0
-    ordered = F.col(sort_col).cast("double") * F.lit(sign)
-    source = (bounds_from if bounds_from is not None else df).select(ordered.alias("_v"), *(
-        [F.col(tiebreak[0]).cast("double").alias("_t")] if tiebreak and bounds_from is None else []))
-    raw_bounds = _quantiles(source, "_v", n_ranges)
-    bounds = sorted(set(raw_bounds))
-    cuts = [ordered > F.lit(b) for b in bounds]
-    hot = sorted({b for b in raw_bounds if raw_bounds.count(b) > 1})
-    if hot and "_t" in source.columns:
-        tb = F.col(tiebreak[0]).cast("double")
-        for v in hot:
-            share = raw_bounds.count(v) + 1
-            for t in sorted(set(_quantiles(source.where(F.col("_v") == v), "_t", share))):
-                cuts.append((ordered == F.lit(v)) & (tb > F.lit(t)))
-    rng = F.lit(0)
-    for c in cuts:
-        rng = rng + F.when(c, 1).otherwise(0)
+    ordered = F.col(sort_col).cast("double") * F.lit(-1.0 if descending else 1.0)
+    # Missing tie-break values come last, as NaN does.
+    tie = F.coalesce(F.col(tiebreak[0]).cast("double"), F.lit(_LAST)) if tiebreak else F.lit(_LAST)
+    source = (bounds_from if bounds_from is not None else df).select(
+        ordered.alias("_v"), (F.lit(_LAST) if bounds_from is not None else tie).alias("_t")
+    )
+    found = _quantiles(source, "_v", n_ranges)
+    bounds = [(v, _LAST) for v in sorted(set(found))]
+    if tiebreak and bounds_from is None:
+        bounds += _tie_bounds(source, {v: n + 1 for v, n in Counter(found).items() if n > 1})
+    rng = _bounds_below(sorted(bounds, key=lambda b: (b[0], math.isnan(b[1]), b[1])), ordered, tie)
     order = [F.col(sort_col).desc() if descending else F.col(sort_col).asc()]
     order += [F.col(c).asc_nulls_last() for c in tiebreak]
     numbered = df.withColumn("_range", rng.cast("int")).withColumn(
@@ -80,7 +107,7 @@ def dense_number(
         ).alias("_offset"),
     )
     return (
-        numbered.join(F.broadcast(offsets), "_range")
+        numbered.join(offsets, "_range")
         .withColumn(key_name, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop("_range", "_pos", "_offset")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storeledger import params
 from storeledger.functions.dates import month_name
-from storeledger.functions.numeric import cents, round_ratio
+from storeledger.functions.numeric import cents, exact_order, round_ratio
 from storeledger.operators.common import money_sum, monthly, product_sales, top_n
 
 
@@ -87,7 +87,7 @@ def store_ranking(baskets: DataFrame, dim_store: DataFrame) -> DataFrame:
         money_sum("profit").alias("profit"),
     )
     stores = dim_store.select("store_id", "store_name", "city", "store_type")
-    g = per_store.join(F.broadcast(stores), "store_id").groupBy("store_name", "city", "store_type").agg(
+    g = per_store.join(stores, "store_id").groupBy("store_name", "city", "store_type").agg(
         F.sum("baskets").cast("long").alias("baskets"),
         money_sum("revenue").alias("total_revenue"),
         money_sum("profit").alias("total_profit"),
@@ -207,10 +207,8 @@ def stock_turnover(lines: DataFrame, dim_product: DataFrame, fact_inventory: Dat
         .join(dim_product.select("product_id", "product_name", "category"), "product_id")
         .where(F.col("_stock_sum") > 0)
     )
-    exact = (cents("cost") * F.col("_rows")).cast("decimal(38,0)").cast("decimal(38,6)") / F.col("_stock_sum")
-    ranked = p.withColumn("_exact", exact)
-    order = [F.col("_exact").desc(), F.col("product_id").asc()]
-    return top_n(ranked, n, order).select(
+    turnover = exact_order(cents("cost") * F.col("_rows"), "_stock_sum")
+    return top_n(p, n, [*(c.desc() for c in turnover), F.col("product_id").asc()]).select(
         "rank",
         "product_id",
         "product_name",

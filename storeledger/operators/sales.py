@@ -137,9 +137,8 @@ def channel_summary(baskets: DataFrame) -> DataFrame:
     """Per channel revenue, share, baskets, average order and margin, with the
     online channels' total share on every row."""
     g = _per_channel(baskets).withColumn("share_pct", share_of_total("revenue"))
-    online = F.sum(F.when(~F.col("channel").eqNullSafe(params.OFFLINE_CHANNEL), F.col("share_pct"))).over(
-        Window.partitionBy()
-    )
+    is_offline = F.col("channel").eqNullSafe(params.OFFLINE_CHANNEL)
+    online = F.sum(F.when(is_offline, 0.0).otherwise(F.col("share_pct"))).over(Window.partitionBy())
     label = F.concat(F.upper(F.substring("channel", 1, 1)), F.lower(F.expr("substring(channel, 2)")))
     return g.select(
         "channel",
@@ -158,7 +157,7 @@ def store_revenue(baskets: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per store, ranked, with the best and the weakest store marked."""
     per_store = baskets.groupBy("store_id").agg(money_sum("revenue").alias("revenue"))
     names = stores.select("store_id", "store_name").distinct()
-    g = per_store.join(F.broadcast(names), "store_id")
+    g = per_store.join(names, "store_id")
     ranked = rank_small(g, [F.col("revenue").desc(), F.col("store_name").asc(), F.col("store_id").asc()])
     last = F.max("rank").over(Window.partitionBy())
     return ranked.select(

@@ -32,53 +32,12 @@ class SalesScope:
         return d.year * 10000 + d.month * 100 + d.day
 
 
-def scoped_sales_lines(
-    fact: DataFrame, stores: DataFrame, scope: SalesScope | None = None, directory=None
-) -> DataFrame:
-    """Fact lines inside the scope, with all fact columns.
+def scoped_sales_lines(fact: DataFrame, stores: DataFrame, scope: SalesScope | None = None) -> DataFrame:
+    """Fact lines with a known store and a date, inside the scope.
 
-    The stores are a fixed master list (a few dozen rows); the date bounds
-    are compared on the integer date key and, when the fact carries its
-    year and month partition columns (a written warehouse fact), on those
-    too, so only the partitions of the scope's months are read.
-    """
-    cols = [c for c in fact.columns if c not in ("year", "month")]
-    return apply_scope(fact, stores, scope, directory).select(*cols)
-
-
-def scoped_baskets(
-    baskets: DataFrame, stores: DataFrame, scope: SalesScope | None = None, directory=None
-) -> DataFrame:
-    """Baskets inside the scope. Store, channel and date are header
-    attributes, so this selects exactly the baskets of the scoped lines."""
-    return apply_scope(baskets, stores, scope, directory)
-
-
-# Largest store list turned into a literal IN filter; longer lists are joined.
-MAX_LITERAL_STORES = 10_000
-
-
-def store_directory(stores: DataFrame, limit: int = MAX_LITERAL_STORES) -> list[tuple[int, str]] | None:
-    """(store_id, store_name) of every store, or None when there are more
-    than ``limit`` stores. The store table is a fixed master list; reading at
-    most ``limit + 1`` rows proves the bound before anything is collected."""
-    rows = stores.select("store_id", "store_name").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["store_id"], r["store_name"]) for r in rows]
-
-
-def apply_scope(
-    fact: DataFrame,
-    stores: DataFrame,
-    scope: SalesScope | None = None,
-    directory: list[tuple[int, str]] | None = None,
-) -> DataFrame:
-    """Rows (lines or baskets) with a known store and a date, inside the scope.
-
-    With a ``directory`` of the stores (see :func:`store_directory`) the
-    store condition is a literal ``IN`` list, which Parquet scans and
-    partition filters can use; otherwise it is a broadcast semi-join.
+    Date bounds are compared on the integer date key and, where the fact has
+    its year and month partition columns, on those too, so only the files of
+    the scope's months are read.
     """
     scope = scope or SalesScope()
     lines = fact.where(F.col("date_key").isNotNull())
@@ -94,15 +53,11 @@ def apply_scope(
         lines = lines.where(F.col("date_key") <= F.lit(SalesScope._key(scope.date_to)))
         if partitioned:
             lines = lines.where(period <= F.lit(scope.date_to.year * 100 + scope.date_to.month))
-    if directory is not None:
-        names = set(scope.store_names) if scope.store_names else None
-        ids = sorted({sid for sid, name in directory if sid is not None and (names is None or name in names)})
-        return lines.where(F.col("store_id").isin(ids)) if ids else lines.where(F.lit(False))
-    known = stores.select("store_id", "store_name").distinct()
+    known = stores
     if scope.store_names:
         known = known.where(F.col("store_name").isin(list(scope.store_names)))
-    ids = known.select("store_id").distinct()
-    return lines.join(F.broadcast(ids), "store_id", "left_semi")
+    lines = lines.join(known.select("store_id"), "store_id", "left_semi")
+    return lines.select(*[c for c in fact.columns if c not in ("year", "month")])
 
 
 def filter_options(fact: DataFrame, stores: DataFrame) -> DataFrame:

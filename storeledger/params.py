@@ -20,6 +20,9 @@ AGE_YEAR = 2026
 # Months in the sales history; monthly rates divide by this constant.
 MONTHS = 12
 
+# Months of demand that stock and open orders should cover.
+COVER_MONTHS = 2
+
 # A product that sold at most this many units is dead stock.
 DEAD_UNITS = 5
 

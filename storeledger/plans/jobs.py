@@ -10,28 +10,22 @@ folder the cluster shares for intermediate tables; use the functions of
 
 from __future__ import annotations
 
-import hashlib
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger import params
-from storeledger.operators import cleaning, forecast, history
-from storeledger.plans import warehouse
+from storeledger.operators import analysis, cleaning, history
+from storeledger.plans import queries, warehouse
 from storeledger.plans.queries import star_for
-from storeledger.schemas import RAW_TABLES, clean_schema
-from storeledger.session import checkpoint_dir
+from storeledger.plans.warehouse import work_root
+from storeledger.schemas import RAW_TABLES
 from storeledger.sources import raw as raw_source
-from storeledger.sources.sinks import TableSet, jdbc_from_env, publish_jdbc, read_csv, write_csv
+from storeledger.sources.sinks import TableSet, jdbc_from_env, publish_jdbc, write_csv
 from storeledger.streaming.incremental import IncrementalSalesLoad
 
-
-def work_root(spark: SparkSession, root: str) -> str:
-    """The shared work folder of one raw folder."""
-    root = root.rstrip("/")
-    tag = f"{os.path.basename(root)}-{hashlib.sha1(root.encode()).hexdigest()[:10]}"
-    return f"{checkpoint_dir(spark).rstrip('/')}/storeledger-work/{tag}"
+log = logging.getLogger("storeledger.jobs")
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -51,11 +45,10 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Build the star schema from the cleaned layer (loading it first when it
-    is missing) and report the rows of each written table."""
+    """Clean the raw tables where they have changed, build the star schema and
+    report the rows of each of its tables."""
     base = work_root(spark, root)
-    if TableSet(spark, f"{base}/cleaned").latest() is None:
-        warehouse.load_raw_tables(spark, root, f"{base}/cleaned")
+    warehouse.current_tables(spark, root, base)
     return warehouse.build_warehouse(spark, f"{base}/cleaned", f"{base}/warehouse")
 
 
@@ -65,23 +58,17 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write every cleaned table as a header CSV folder; report rows written.
-
-    The counts are taken by reading each folder back with the table's
-    schema, so they confirm the files as written.
-    """
+    """Write every cleaned table as a header CSV folder; report rows written,
+    counted while they are written."""
     out_root = (out_root or f"{work_root(spark, root)}/csv").rstrip("/")
     raw = raw_source.read_raw_tables(spark, root)
-    parts = []
+    rows = []
     for t in RAW_TABLES:
-        write_csv(cleaning.clean_table(t, raw[t]), f"{out_root}/{t}")
-        back = read_csv(spark, f"{out_root}/{t}", clean_schema(t))
-        parts.append(back.agg(F.count(F.lit(1)).cast("long").alias("rows_written")).select(
-            F.lit(t).alias("table_name"), "rows_written"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        written = Observation(f"csv_{t}")
+        cleaned = cleaning.clean_table(t, raw[t]).observe(written, F.count(F.lit(1)).alias("rows"))
+        write_csv(cleaned, f"{out_root}/{t}")
+        rows.append((t, int(written.get["rows"])))
+    return spark.createDataFrame(rows, "table_name string, rows_written long")
 
 
 def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
@@ -99,15 +86,74 @@ def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Dated versions of customer tier and city, opened from the customer table
-    as of the start of the sales period."""
-    customers = raw_source.read_raw_table(spark, root, "customers")
-    return history.customer_history(customers, params.PERIOD_START)
-
-
-def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Units per store and product for the three months after the sales period."""
-    return forecast.demand_forecast(star_for(spark, root).fact_sales)
+    """Dated versions of customer tier and city, from the earlier exports of the
+    member list and then the present one.
+
+    The history is kept as a table; it is read back while the exports are the
+    same and made anew when one is added or corrected."""
+    tables = ("customers", "customer_snapshots")
+    source = raw_source.source_identity(spark, root, tables=tables)
+    target = TableSet(spark, f"{work_root(spark, root)}/customer_history")
+    if target.current(source) is None:
+        exports = spark.read.parquet(raw_source.table_path(root, "customer_snapshots"))
+        kept = history.history_of_exports(exports, raw_source.read_raw_table(spark, root, "customers"))
+        target.write({"customer_history": kept}, source=source)
+    return target.read()["customer_history"]
+
+
+def data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Records that break the money and stock rules; logs the number and the
+    total amount per rule."""
+    s = star_for(spark, root)
+    issues = analysis.data_quality(
+        s.raw["sales_details"], s.raw["sales_transactions"], s.raw["products"], s.fact_inventory
+    )
+    for row in analysis.data_quality_summary(issues).collect():
+        log.info("%s: %s records, %s off in total", *row)
+    return issues
+
+
+# The dashboard's pages and the reports they show.
+DASHBOARD = {
+    1: (
+        "kpi_overview", "repeat_rate_scoped", "monthly_trend_labeled", "peak_months", "peak_vs_rest",
+        "parent_category_share", "channel_share", "store_revenue", "top_products",
+    ),
+    2: (
+        "sales_kpis", "daily_revenue_ma7", "best_day", "channel_monthly", "channel_summary", "payment_mix",
+        "weekday_average", "weekend_uplift",
+    ),
+    3: (
+        "sku_margin", "product_rollup", "product_kpis", "thin_margin_summary", "category_pareto", "size_mix",
+        "color_mix",
+    ),
+    4: (
+        "stock_as_of", "inventory_position", "inventory_kpis", "restock_priority", "stock_value_pivot",
+        "dead_stock_list",
+    ),
+    5: (
+        "customer_metrics", "guest_share", "member_kpis", "frequency_histogram", "repeat_vs_once",
+        "tier_comparison", "customer_segments", "age_group_share", "top_members",
+    ),
+    6: (
+        "branch_ranking", "branch_gap", "weakest_regular", "margin_spread", "branch_channel_mix", "branch_monthly",
+    ),
+    7: ("reconcile_revenue",),
+}
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the warehouse up to date, compute every report of the dashboard
+    from it and replace all their tables together; rows written per report."""
+    star, reports = None, {}
+    while star is not queries.star_for(spark, root):  # raw files changed meanwhile: start over
+        star = queries.star_for(spark, root)
+        reports = {name: getattr(queries, name)(spark, root) for names in DASHBOARD.values() for name in names}
+    seen = {name: Observation(f"rows_{name}") for name in reports}
+    counted = {name: df.observe(seen[name], F.count(F.lit(1)).alias("rows")) for name, df in reports.items()}
+    TableSet(spark, f"{work_root(spark, root)}/dashboard").write(counted)
+    rows = [(page, name, int(seen[name].get["rows"])) for page, names in DASHBOARD.items() for name in names]
+    return spark.createDataFrame(rows, "page int, report string, rows long")
 
 
 def publish_to_database(spark: SparkSession, root: str, env=os.environ) -> DataFrame:
@@ -115,17 +161,15 @@ def publish_to_database(spark: SparkSession, root: str, env=os.environ) -> DataF
     named by STORELEDGER_JDBC_URL (user, password and driver from the
     matching variables); returns (table_name, rows) of what was copied.
 
-    Builds the warehouse first when it is missing. Needs a reachable
+    Brings the warehouse up to date first. Needs a reachable
     database and its JDBC driver on the classpath.
     """
     target = jdbc_from_env(env)
     if target is None:
         raise RuntimeError("set STORELEDGER_JDBC_URL to publish to a database")
     url, props = target
-    base = work_root(spark, root)
-    if TableSet(spark, f"{base}/warehouse").latest() is None:
-        build_warehouse(spark, root)
-    tables = {**warehouse.read_cleaned(spark, f"{base}/cleaned"), **warehouse.read_warehouse(spark, f"{base}/warehouse")}
+    cleaned, star = warehouse.current_tables(spark, root, work_root(spark, root))
+    tables = {**cleaned, **star}
     publish_jdbc(tables, url, props)
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(t).alias("table_name"), "rows")
              for t, df in tables.items()]

@@ -4,72 +4,59 @@ Each function takes a Spark session and the folder that holds the raw
 tables (one ``<table>.parquet`` per table) and returns the report as a
 DataFrame. Scoped reports accept an optional :class:`SalesScope`.
 
-Within one session the star schema of a folder is derived once and kept
-(see :func:`star_for`), so a dashboard-style sequence of reports over the
-same data computes the facts a single time.
+Reports read the written warehouse of the folder, which is brought up to date
+first when a raw file has changed (see :func:`star_for`).
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators import branches, customers, facts, inventory, measures, products, questions, sales
+from storeledger.operators import (
+    analysis,
+    branches,
+    common,
+    customers,
+    facts,
+    forecast,
+    inventory,
+    measures,
+    products,
+    questions,
+    sales,
+)
 from storeledger.operators.scope import SalesScope
 from storeledger.operators.scope import filter_options as _filter_options
-from storeledger.operators.scope import scoped_baskets as _scoped_baskets
 from storeledger.operators.scope import scoped_sales_lines as _scoped
 from storeledger.plans.star import Star
-from storeledger.schemas import RAW_TABLES
-from storeledger.sources.raw import table_path
+from storeledger.plans.warehouse import current_tables, work_root
+from storeledger.sources.raw import source_identity
 
-# Session setting: keep the facts and derived frames of a folder after first
-# use (memory, spilling to disk). Set it to "false" where the facts are too
-# large to keep, e.g. on a cluster reading the full history; every report
-# then recomputes from the raw tables (or use Star.from_warehouse).
+# Session setting: keep the facts and derived frames of a folder after first use
+# (memory, spilling to disk), for a session that runs many reports.
 KEEP_CONF = "spark.storeledger.keepStar"
 
-_STARS: dict[tuple, Star] = {}
+_STARS: dict[tuple, tuple[str, Star]] = {}
 _LOCK = threading.Lock()
 
 
-def _fingerprint(root: str) -> tuple:
-    """Size and modification time of each table path when the folder is on a
-    local or mounted file system; empty for remote stores."""
-    marks = []
-    for t in RAW_TABLES:
-        path = table_path(root, t)
-        if "://" in path and not path.startswith("file:"):
-            return ()
-        path = path.removeprefix("file:")
-        try:
-            st = os.stat(path)
-        except OSError:
-            marks.append((t, None))
-            continue
-        if os.path.isdir(path):
-            with os.scandir(path) as it:
-                marks.append((t, tuple(sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in it))))
-        else:
-            marks.append((t, st.st_size, st.st_mtime_ns))
-    return tuple(marks)
-
-
 def star_for(spark: SparkSession, root: str) -> Star:
-    """The kept star schema of ``root`` for this session (built on first use).
-
-    On a local or mounted folder the key includes the size and modification
-    time of every table, so changed files get a fresh star.
-    """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), _fingerprint(root))
+    """The star schema of ``root``, read from its written warehouse. The
+    warehouse is written anew, and what was kept of the old one released, when
+    the raw files are not those that it was built from."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    identity = source_identity(spark, root)
     with _LOCK:
-        star = _STARS.get(key)
-        if star is None:
-            keep = spark.conf.get(KEEP_CONF, "true").lower() == "true"
-            star = Star.from_raw(spark, root, persist=keep)
-            _STARS[key] = star
+        known, star = _STARS.get(key, (None, None))
+        if known != identity:
+            if star is not None:
+                star.release()
+            cleaned, warehouse = current_tables(spark, root, work_root(spark, root))
+            keep = spark.conf.get(KEEP_CONF, "false").lower() == "true"
+            star = Star(spark, cleaned, warehouse=warehouse, persist=keep)
+            _STARS[key] = identity, star
         return star
 
 
@@ -78,28 +65,24 @@ def release(spark: SparkSession | None = None) -> None:
     with _LOCK:
         for key in list(_STARS):
             if spark is None or key[0] == spark.sparkContext.applicationId:
-                _STARS.pop(key).release()
+                _STARS.pop(key)[1].release()
 
 
 def _lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
     s = star_for(spark, root)
-    return _scoped(s.fact_sales, s.stores, scope, s.store_directory)
-
-
-def _product_lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
-    """Scoped sales at (product, store, channel, day) grain, for product reports."""
-    s = star_for(spark, root)
-    return _scoped_baskets(s.product_cube, s.stores, scope, s.store_directory)
+    return _scoped(s.fact_sales, s.stores, scope)
 
 
 def _baskets(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
-    s = star_for(spark, root)
-    return _scoped_baskets(s.baskets, s.stores, scope, s.store_directory)
+    """Baskets of the lines in scope. Store, channel and date belong to the
+    header, so these are whole baskets."""
+    return common.to_baskets(_lines(spark, root, scope))
 
 
 # star schema ---------------------------------------------------------------
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return star_for(spark, root).fact_sales
+    """The sales fact, written by year and month and read back."""
+    return star_for(spark, root).fact_sales.select(*facts.FACT_SALES_COLUMNS)
 
 
 def fact_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -126,12 +109,6 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
     return star_for(spark, root).dim_supplier
 
 
-def season_weight(spark: SparkSession, root: str) -> DataFrame:
-    from storeledger.operators.dims import season_weight as weights
-
-    return weights(star_for(spark, root).dim_date)
-
-
 def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
     return facts.reconcile_revenue(s.raw["sales_transactions"], s.fact_sales)
@@ -279,7 +256,7 @@ def peak_vs_rest(spark: SparkSession, root: str, scope: SalesScope | None = None
 
 
 def parent_category_share(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.parent_category_share(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return sales.parent_category_share(_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def channel_share(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -291,7 +268,7 @@ def store_revenue(spark: SparkSession, root: str, scope: SalesScope | None = Non
 
 
 def top_products(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.top_products(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return sales.top_products(_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def sales_kpis(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -315,7 +292,7 @@ def channel_summary(spark: SparkSession, root: str, scope: SalesScope | None = N
 
 
 def payment_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.payment_mix(_baskets(spark, root, scope))
+    return sales.payment_mix(_baskets(spark, root, scope), star_for(spark, root).raw["sales_transactions"])
 
 
 def weekday_average(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -328,7 +305,7 @@ def weekend_uplift(spark: SparkSession, root: str, scope: SalesScope | None = No
 
 # products ------------------------------------------------------------------
 def _skus(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
-    return products.sku_margin(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.sku_margin(_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def sku_margin(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -348,15 +325,15 @@ def thin_margin_summary(spark: SparkSession, root: str, scope: SalesScope | None
 
 
 def category_pareto(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return products.category_pareto(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.category_pareto(_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def size_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return products.size_mix(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.size_mix(_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def color_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return products.color_mix(_product_lines(spark, root, scope), star_for(spark, root).dim_product)
+    return products.color_mix(_lines(spark, root, scope), star_for(spark, root).dim_product)
 
 
 def whatif_cost_cut(spark: SparkSession, root: str) -> DataFrame:
@@ -464,3 +441,43 @@ def whatif_total(spark: SparkSession, root: str) -> DataFrame:
     return measures.whatif_total(
         whatif_cost_cut(spark, root), whatif_store_uplift(spark, root), whatif_repeat_uplift(spark, root), s.baskets
     )
+
+
+# analyses across tables ----------------------------------------------------
+def campaign_effect(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return analysis.campaign_effect(s.fact_sales, s.raw["marketing_campaigns"])
+
+
+def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return analysis.supplier_scorecard(s.fact_sales, s.raw["suppliers"], s.raw["products"], s.raw["purchase_orders"])
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.customer_cohorts(star_for(spark, root).fact_sales)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return analysis.bought_together(s.fact_sales, s.dim_product)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units per known store and product for the three months after the period."""
+    s = star_for(spark, root)
+    known = s.fact_sales.join(s.stores.select("store_id"), "store_id", "left_semi").join(
+        s.dim_product.select("product_id"), "product_id", "left_semi"
+    )
+    return forecast.demand_forecast(known)
+
+
+def restock_orders(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return analysis.restock_orders(
+        demand_forecast(spark, root),
+        s.fact_inventory,
+        s.raw["purchase_orders"],
+        s.raw["po_details"],
+        s.raw["products"],
+    )

@@ -99,13 +99,6 @@ class Star:
         """Store master rows (exact copies once)."""
         return self._keep(self.raw["stores"].distinct())
 
-    @cached_property
-    def store_directory(self):
-        """(store_id, store_name) pairs of the bounded store list, or None."""
-        from storeledger.operators.scope import store_directory
-
-        return store_directory(self.stores)
-
     @cached_property
     def headers(self) -> DataFrame:
         """Basket headers, exact copies once, with unknown customers as guests."""
@@ -116,7 +109,7 @@ class Star:
     def fact_sales(self) -> DataFrame:
         if "fact_sales" in self.warehouse:
             # year and month stay: scope filters use them to prune partitions
-            return self.warehouse["fact_sales"]
+            return self._keep(self.warehouse["fact_sales"])
         return self._keep(
             facts.fact_sales(self.raw["sales_details"], self.raw["sales_transactions"], self.raw["customers"])
         )
@@ -149,12 +142,10 @@ class Star:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        """One row per basket with header attributes, totals and the header's
-        payment method (joined once here, at basket grain)."""
+        """One row per basket with header attributes and totals."""
         from storeledger.operators.common import to_baskets
 
-        payments = self.raw["sales_transactions"].select("transaction_id", "payment_method").distinct()
-        return self._keep(to_baskets(self.fact_sales).join(payments, "transaction_id", "left"))
+        return self._keep(to_baskets(self.fact_sales))
 
     @cached_property
     def product_cube(self) -> DataFrame:

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from storeledger import __version__, params
 from storeledger.operators import cleaning, dims, facts
 from storeledger.schemas import RAW_TABLES
-from storeledger.sources.raw import read_raw_tables
+from storeledger.session import checkpoint_dir
+from storeledger.sources.raw import read_raw_tables, source_identity
 from storeledger.sources.sinks import TableSet
 
 log = logging.getLogger("storeledger.warehouse")
@@ -36,16 +38,18 @@ REPORT_SCHEMA = StructType(
 WAREHOUSE_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_store", "dim_supplier", "fact_sales", "fact_inventory")
 
 
-def _source_fingerprint(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
-    """Identity of the input: every table's files, with size and modification
-    time where the files are on a local or mounted file system."""
-    marks = []
-    for name in sorted(tables):
-        for f in sorted(tables[name].inputFiles()):
-            local = f.removeprefix("file:") if f.startswith("file:") or "://" not in f else None
-            stat = os.stat(local) if local and os.path.exists(local) else None
-            marks.append(f"{name}:{f}:{stat.st_size if stat else ''}:{stat.st_mtime_ns if stat else ''}")
-    return hashlib.sha256("\n".join(marks).encode()).hexdigest()
+def work_root(spark: SparkSession, root: str) -> str:
+    """The shared work folder of one raw folder."""
+    root = root.rstrip("/")
+    tag = f"{os.path.basename(root)}-{hashlib.sha1(root.encode()).hexdigest()[:10]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/storeledger-work/{tag}"
+
+
+def _rules() -> str:
+    """Identity of what the tables depend on besides their input: the library's
+    version and its business parameters."""
+    values = {k: v for k, v in vars(params).items() if k.isupper()}
+    return hashlib.sha256(f"{__version__} {values}".encode()).hexdigest()[:16]
 
 
 def read_cleaned(spark: SparkSession, cleaned_root: str) -> dict[str, DataFrame]:
@@ -56,19 +60,16 @@ def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFr
     return TableSet(spark, warehouse_root).read()
 
 
-def load_raw_tables(spark: SparkSession, raw_root: str, cleaned_root: str, fmt: str = "parquet") -> DataFrame:
-    """Clean and write the eleven raw tables; return the cleaning report.
-
-    Every table is read first with its declared schema, so a missing table
-    fails the run before anything is written.
-    """
+def _clean_if_changed(spark: SparkSession, raw_root: str, cleaned_root: str, fmt: str) -> DataFrame | None:
+    """Write the cleaned layer anew unless its newest version was made from the
+    raw files as they are now; the cleaning report if it was written."""
+    target = TableSet(spark, cleaned_root)
+    source = f"{source_identity(spark, raw_root, fmt)}/{_rules()}"
+    if target.current(source) is not None:
+        return None
     raw = read_raw_tables(spark, raw_root, fmt)
     for df in raw.values():
         df.schema
-    target = TableSet(spark, cleaned_root)
-    source = _source_fingerprint(spark, raw)
-    if target.latest(source=source) is not None:
-        return cleaning.cleaning_report(raw)
     # The report's counts are observed while the cleaned tables are written,
     # so the raw tables are read once.
     observations = {}
@@ -83,6 +84,16 @@ def load_raw_tables(spark: SparkSession, raw_root: str, cleaned_root: str, fmt:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def load_raw_tables(spark: SparkSession, raw_root: str, cleaned_root: str, fmt: str = "parquet") -> DataFrame:
+    """Clean and write the eleven raw tables; return the cleaning report.
+
+    Every table is read first with its declared schema, so a missing table
+    fails the run before anything is written.
+    """
+    report = _clean_if_changed(spark, raw_root, cleaned_root, fmt)
+    return report if report is not None else cleaning.cleaning_report(read_raw_tables(spark, raw_root, fmt))
+
+
 def warehouse_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven star-schema tables derived from cleaned tables.
 
@@ -92,46 +103,62 @@ def warehouse_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     c = cleaned
     builders = {
         "dim_date": lambda: dims.dim_date(c["sales_transactions"], c["inventory_movements"]),
-        "dim_product": lambda: dims.dim_product(c["products"], c["categories"]),
-        "dim_customer": lambda: dims.dim_customer(c["customers"]),
+        "dim_product": lambda: dims.dim_product(c["products"], c["categories"], copies=False),
+        "dim_customer": lambda: dims.dim_customer(c["customers"], copies=False),
         "dim_store": lambda: dims.dim_store(c["stores"]),
         "dim_supplier": lambda: dims.dim_supplier(c["suppliers"]),
         "fact_sales": lambda: facts.with_period_columns(
-            facts.fact_sales(c["sales_details"], c["sales_transactions"], c["customers"])
+            facts.fact_sales(c["sales_details"], c["sales_transactions"], c["customers"], copies=False)
         ),
-        "fact_inventory": lambda: facts.fact_inventory(c["inventory_movements"]),
+        "fact_inventory": lambda: facts.fact_inventory(c["inventory_movements"], copies=False),
     }
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         futures = {name: pool.submit(build) for name, build in builders.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_warehouse(spark: SparkSession, cleaned_root: str, warehouse_root: str) -> DataFrame:
-    """Build and write the star schema; log the revenue reconciliation;
-    return (table_name, rows) per written table."""
+def _build_if_changed(spark: SparkSession, cleaned_root: str, warehouse_root: str) -> DataFrame | None:
+    """Write the star schema anew unless its newest version was built from the
+    newest cleaned tables; the row counts if it was written."""
     cleaned_set = TableSet(spark, cleaned_root)
     cleaned_version = cleaned_set.latest()
     if cleaned_version is None:
         raise FileNotFoundError(f"no cleaned tables under {cleaned_root}")
-    cleaned = cleaned_set.read(cleaned_version)
     target = TableSet(spark, warehouse_root)
-    version = target.latest(source=cleaned_version)
-    counts = None
-    if version is None:
-        observations = {}
-        tables = {}
-        for name, df in warehouse_tables(cleaned).items():
-            obs = Observation(f"rows_{name}")
-            tables[name] = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            observations[name] = obs
-        version = target.write(tables, source=cleaned_version, partition_by={"fact_sales": ["year", "month"]})
-        counts = spark.createDataFrame(
-            [(t, int(observations[t].get["rows"])) for t in WAREHOUSE_TABLES], "table_name string, rows long"
-        )
-    written = target.read(version)
-    check = facts.reconcile_revenue(cleaned["sales_transactions"], written["fact_sales"]).first()
+    source = f"{cleaned_version}/{_rules()}"
+    if target.current(source) is not None:
+        return None
+    cleaned = cleaned_set.read(cleaned_version)
+    observations = {}
+    tables = {}
+    for name, df in warehouse_tables(cleaned).items():
+        obs = Observation(f"rows_{name}")
+        tables[name] = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observations[name] = obs
+    version = target.write(tables, source=source, partition_by={"fact_sales": ["year", "month"]})
+    check = facts.reconcile_revenue(cleaned["sales_transactions"], target.read(version)["fact_sales"]).first()
     log.info("revenue reconciliation: %s", check.asDict() if check else None)
-    return counts if counts is not None else _counts(spark, written, WAREHOUSE_TABLES)
+    return spark.createDataFrame(
+        [(t, int(observations[t].get["rows"])) for t in WAREHOUSE_TABLES], "table_name string, rows long"
+    )
+
+
+def build_warehouse(spark: SparkSession, cleaned_root: str, warehouse_root: str) -> DataFrame:
+    """Build and write the star schema; log the revenue reconciliation;
+    return (table_name, rows) per written table."""
+    counts = _build_if_changed(spark, cleaned_root, warehouse_root)
+    return counts if counts is not None else _counts(spark, read_warehouse(spark, warehouse_root), WAREHOUSE_TABLES)
+
+
+def current_tables(
+    spark: SparkSession, raw_root: str, target_root: str, fmt: str = "parquet"
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The cleaned and the warehouse tables of a raw folder, written first where
+    the raw files have changed."""
+    cleaned_root, warehouse_root = (f"{target_root.rstrip('/')}/{part}" for part in ("cleaned", "warehouse"))
+    _clean_if_changed(spark, raw_root, cleaned_root, fmt)
+    _build_if_changed(spark, cleaned_root, warehouse_root)
+    return read_cleaned(spark, cleaned_root), read_warehouse(spark, warehouse_root)
 
 
 def _counts(spark: SparkSession, tables: dict[str, DataFrame], order) -> DataFrame:

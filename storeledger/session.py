@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from the
 # real shuffle sizes (broadcast only what turns out small), coalesces tiny
@@ -53,3 +53,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", folder)
         return folder
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any file system that Spark knows."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def frozen(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut there."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

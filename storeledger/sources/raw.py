@@ -8,6 +8,9 @@ silently changing results.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,25 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root}/{table}"
 
 
+def source_identity(spark: SparkSession, root: str, fmt: str = "parquet", tables=RAW_TABLES) -> str:
+    """A digest of the name, size and modification time of every file of the
+    raw tables; it changes when any file is replaced, also under its old name.
+
+    Files on a local or mounted file system are looked up directly, others are
+    listed by Spark without reading their content."""
+    paths = [table_path(root, t, fmt) for t in tables]
+    local = [p.removeprefix("file:") for p in paths if "://" not in p or p.startswith("file:")]
+    if len(local) == len(paths) and all(map(os.path.exists, local)):
+        marks = []
+        for path in local:
+            files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names] or [path]
+            marks += [(f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files]
+        return hashlib.sha256(repr(sorted(marks)).encode()).hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return repr(tuple(files.agg(F.count("*"), F.bit_xor(mark), F.sum("length")).first()))
+
+
 def stream_path(root: str, table: str) -> str:
     """A path pattern a file stream can watch for one table: the table's
     folder, or its single file (a stream source needs a folder or a glob)."""

@@ -19,7 +19,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
-from pyspark.sql.utils import AnalysisException
+
+from storeledger.session import path_exists
 
 
 COMMIT_SCHEMA = StructType([
@@ -45,21 +46,29 @@ class TableSet:
         base = f"{self.root}/versions/{version}"
         return base if table is None else f"{base}/{table}"
 
-    def _commits(self, source: str | None = None) -> list:
+    def _commits(self) -> list:
         """Commit records, newest first (one row per run, so the log stays small)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.commits_path):
             return []
-        if source is not None:
-            log = log.where(F.col("source") == source)
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         return sorted(log.collect(), key=lambda r: (r["committed_at"], r["version"]), reverse=True)
 
-    def latest(self, source: str | None = None) -> str | None:
-        """Newest committed version (optionally: built from ``source``)."""
-        commits = self._commits(source)
+    def latest(self) -> str | None:
+        """Newest committed version."""
+        commits = self._commits()
         return commits[0]["version"] if commits else None
 
+    def source(self) -> str | None:
+        """What the newest committed version was built from."""
+        commits = self._commits()
+        return commits[0]["source"] if commits else None
+
+    def current(self, source: str) -> str | None:
+        """The newest version, if it was built from ``source``. An older version
+        of the same source does not count: readers would not see it."""
+        commits = self._commits()
+        return commits[0]["version"] if commits and commits[0]["source"] == source else None
+
     def write(
         self,
         tables: dict[str, DataFrame],

@@ -4,24 +4,17 @@ Basket lines and basket headers arrive as two file streams in any split and
 order; a line may come before its header and any row may come again. Each
 micro-batch is handled in ``foreachBatch``:
 
-1. the batch's raw rows are landed in a staging table, in a folder per
-   epoch and hash bucket of ``transaction_id`` (a replayed epoch overwrites
-   its own folder, so nothing is landed twice);
-2. the baskets touched by the batch are recomputed from every staged line
-   and header of their buckets with the batch fact logic
-   (:func:`storeledger.operators.facts.fact_sales`): duplicates count once,
-   lines wait until their header is staged, and a late line re-spreads the
-   basket discount over all lines of the basket;
-3. the touched buckets of the target are rewritten with dynamic partition
-   overwrite: their untouched baskets as they were plus the recomputed
-   ones. The new bucket contents are checkpointed to the session's shared
-   checkpoint folder first, so the write does not read the files it
-   replaces.
-
-The stream's own checkpoint records which files each epoch read, so after a
-restart the interrupted epoch is replayed with the same files, and the steps
-above give the same result when repeated. At the end the target equals the
-batch fact over all rows read.
+1. its raw rows are landed in staging, in a folder of their own per epoch;
+2. every basket that the batch touches is recomputed from all its staged rows
+   with the batch fact logic (:func:`storeledger.operators.facts.fact_sales`):
+   duplicates count once, lines wait until their header is staged, and a late
+   line spreads the basket discount anew;
+3. the recomputed baskets are written as the epoch's own part of the fact.
+
+A reader takes each basket from the newest epoch that has it. No step changes
+files of another epoch, so a crash can lose nothing, and a replayed epoch, for
+which the stream's checkpoint records the same files, replaces only itself.
+``compact`` merges the parts into one; readers use it once it is complete.
 """
 
 from __future__ import annotations
@@ -30,18 +23,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from storeledger.operators import facts
 from storeledger.schemas import raw_schema
-from storeledger.session import checkpoint_dir
+from storeledger.session import path_exists
+from storeledger.sources.sinks import TableSet
 
 LINE_COLS = [f.name for f in raw_schema("sales_details").fields]
 HEADER_COLS = [f.name for f in raw_schema("sales_transactions").fields]
 
-
-def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+FACT_SCHEMA = StructType(
+    [
+        StructField("detail_id", LongType()),
+        StructField("transaction_id", LongType()),
+        StructField("date_key", IntegerType()),
+        StructField("product_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("store_id", LongType()),
+        StructField("channel", StringType()),
+        StructField("quantity", IntegerType()),
+        *(
+            StructField(c, DecimalType(14, 2))
+            for c in ("gross_revenue", "discount", "net_revenue", "cost", "gross_profit")
+        ),
+    ]
+)
+_EPOCH = StructField("epoch", LongType())
 
 
 class IncrementalSalesLoad:
@@ -54,7 +61,6 @@ class IncrementalSalesLoad:
         headers_path: str,
         customers: DataFrame,
         target_root: str,
-        buckets: int = 64,
         max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
@@ -62,26 +68,7 @@ class IncrementalSalesLoad:
         self.headers_path = headers_path
         self.customers = customers
         self.root = target_root.rstrip("/")
-        self.buckets = buckets
         self.max_files = max_files_per_trigger
-        self._fact_schema = StructType([
-            StructField("detail_id", LongType()), StructField("transaction_id", LongType()),
-            StructField("date_key", IntegerType()), StructField("product_id", LongType()),
-            StructField("customer_id", LongType()), StructField("store_id", LongType()),
-            StructField("channel", StringType()), StructField("quantity", IntegerType()),
-        ] + [StructField(c, DecimalType(14, 2)) for c in
-             ("gross_revenue", "discount", "net_revenue", "cost", "gross_profit")])
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact_sales"
-
-    @property
-    def stream_checkpoint(self) -> str:
-        return f"{self.root}/_stream_checkpoint"
-
-    def _staging(self, kind: str) -> str:
-        return f"{self.root}/staging/{kind}"
 
     def _source(self, path: str, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(raw_schema(table))
@@ -90,86 +77,47 @@ class IncrementalSalesLoad:
         return reader.parquet(path)
 
     def _stream(self) -> DataFrame:
-        line_t = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in raw_schema("sales_details").fields)
-        head_t = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in raw_schema("sales_transactions").fields)
+        none = {t: F.lit(None).cast(raw_schema(t)) for t in ("sales_details", "sales_transactions")}
         lines = self._source(self.lines_path, "sales_details").select(
-            F.lit("line").alias("kind"),
-            F.struct(*LINE_COLS).alias("line"),
-            F.lit(None).cast(f"struct<{head_t}>").alias("header"),
+            F.struct(*LINE_COLS).alias("line"), none["sales_transactions"].alias("header")
         )
         headers = self._source(self.headers_path, "sales_transactions").select(
-            F.lit("header").alias("kind"),
-            F.lit(None).cast(f"struct<{line_t}>").alias("line"),
-            F.struct(*HEADER_COLS).alias("header"),
+            none["sales_details"].alias("line"), F.struct(*HEADER_COLS).alias("header")
         )
         return lines.unionByName(headers)
 
-    def _read_staged(self, kind: str, table: str, buckets: list[int]) -> DataFrame:
-        schema = StructType(raw_schema(table).fields + [
-            StructField("epoch", LongType()), StructField("bucket", IntegerType())])
-        cols = [f.name for f in raw_schema(table).fields]
-        try:
-            staged = self.spark.read.schema(schema).parquet(self._staging(kind))
-        except AnalysisException:
-            return self.spark.createDataFrame([], raw_schema(table))
-        return staged.where(F.col("bucket").isin(buckets)).select(*cols).distinct()
-
-    def _read_fact(self) -> DataFrame | None:
-        schema = StructType(self._fact_schema.fields + [StructField("bucket", IntegerType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.fact_path)
-        except AnalysisException:
-            return None
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        """Everything written below ``name`` with its epoch; empty before the first."""
+        schema = StructType([*schema.fields, _EPOCH])
+        if not path_exists(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            lines = batch.where(F.col("kind") == "line").select("line.*")
-            headers = batch.where(F.col("kind") == "header").select("header.*")
-            for kind, df in (("lines", lines), ("headers", headers)):
-                (
-                    df.withColumn("bucket", bucket_of("transaction_id", self.buckets))
-                    .write.mode("overwrite")
-                    .partitionBy("bucket")
-                    .parquet(f"{self._staging(kind)}/epoch={epoch_id}")
-                )
-            touched = lines.select("transaction_id").unionByName(headers.select("transaction_id")).distinct()
-            touched_buckets = [
-                r["b"] for r in touched.select(bucket_of("transaction_id", self.buckets).alias("b")).distinct().collect()
+            lines = batch.where("line IS NOT NULL").select("line.*")
+            headers = batch.where("header IS NOT NULL").select("header.*")
+            for name, rows in (("lines", lines), ("headers", headers)):
+                rows.write.mode("overwrite").parquet(f"{self.root}/staging/{name}/epoch={epoch_id}")
+            touched = lines.select("transaction_id").union(headers.select("transaction_id")).distinct()
+            staged = [
+                self._read(f"staging/{name}", raw_schema(table))
+                .where(F.col("epoch") <= epoch_id)
+                .drop("epoch")
+                .join(touched, "transaction_id", "left_semi")
+                for name, table in (("lines", "sales_details"), ("headers", "sales_transactions"))
             ]
-            if not touched_buckets:
-                return
-            staged_lines = self._read_staged("lines", "sales_details", touched_buckets)
-            staged_headers = self._read_staged("headers", "sales_transactions", touched_buckets)
-            fresh = facts.fact_sales(
-                staged_lines.join(touched, "transaction_id", "left_semi"),
-                staged_headers.join(touched, "transaction_id", "left_semi"),
-                self.customers,
-            )
-            fresh = fresh.withColumn("bucket", bucket_of("transaction_id", self.buckets))
-            new_buckets = fresh.select(*facts.FACT_SALES_COLUMNS, "bucket")
-            existing = self._read_fact()
-            if existing is not None:
-                old = (
-                    existing.where(F.col("bucket").isin(touched_buckets))
-                    .join(touched, "transaction_id", "left_anti")
-                    .select(*facts.FACT_SALES_COLUMNS, "bucket")
-                )
-                new_buckets = old.unionByName(new_buckets)
-            checkpoint_dir(self.spark)
-            new_buckets = new_buckets.repartition("bucket").checkpoint(eager=True)
-            (
-                new_buckets.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.fact_path)
-            )
+            # Customers are looked up on reading, so that one who is added later
+            # counts for earlier baskets too.
+            fresh = facts.fact_sales(*staged, customers=None)
+            fresh.write.mode("overwrite").parquet(f"{self.root}/fact/epoch={epoch_id}")
         finally:
             batch.unpersist()
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         writer = self._stream().writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", self.stream_checkpoint
+            "checkpointLocation", f"{self.root}/_stream_checkpoint"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         return writer.start()
@@ -181,9 +129,27 @@ class IncrementalSalesLoad:
             raise q.exception()
         return self.read()
 
+    def _newest(self) -> DataFrame:
+        """Each basket's rows from the newest epoch that has it."""
+        parts = self._read("fact", FACT_SCHEMA)
+        merged = TableSet(self.spark, f"{self.root}/compacted")
+        if merged.latest() is not None:
+            # The merged rows stand for all epochs up to the one they name.
+            until = int(merged.source())
+            parts = parts.where(F.col("epoch") > until).union(merged.read()["fact"].withColumn("epoch", F.lit(until)))
+        newest = parts.groupBy("transaction_id").agg(F.max("epoch").alias("epoch"))
+        return parts.join(newest, ["transaction_id", "epoch"])
+
+    def compact(self) -> None:
+        """Merge all parts of the fact into one table, so that readers need not
+        look through many. Run it while no batch is being loaded."""
+        newest = self._newest()
+        until = self._read("fact", FACT_SCHEMA).agg(F.max("epoch")).first()[0]
+        if until is not None:
+            rows = newest.select(*facts.FACT_SALES_COLUMNS)
+            TableSet(self.spark, f"{self.root}/compacted").write({"fact": rows}, source=str(until))
+
     def read(self) -> DataFrame:
         """The loaded fact (empty before the first basket is complete)."""
-        try:
-            return self.spark.read.parquet(self.fact_path).select(*facts.FACT_SALES_COLUMNS)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self._fact_schema).select(*facts.FACT_SALES_COLUMNS)
+        fact = self._newest().select(*facts.FACT_SALES_COLUMNS)
+        return facts.with_known_customers(fact, self.customers).select(*facts.FACT_SALES_COLUMNS)

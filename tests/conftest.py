@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from storeledger.plans.queries import KEEP_CONF
 from storeledger.session import local_session
 
 
@@ -13,6 +14,8 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(4, shuffle_partitions=4, app="storeledger-tests")
+    # Many tests run reports over the same folder.
+    s.conf.set(KEEP_CONF, "true")
     yield s
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 
 from storeledger.operators.forecast import demand_forecast
-from storeledger.operators.history import customer_history
+from storeledger.operators.history import customer_history, history_of_exports
 from storeledger.schemas import raw_schema
 
 
@@ -63,14 +63,14 @@ def test_forecast_matches_least_squares(spark):
     )
     got = {(r["store_id"], r["product_id"], r["months_ahead"]): r
            for r in demand_forecast(lines, horizon=3, method="trend").collect()}
-    mean = {(r["store_id"], r["product_id"], r["months_ahead"]): r["units_forecast"]
-            for r in demand_forecast(lines, horizon=3).collect()}
+    mean = {(r["store_id"], r["product_id"], r["months_ahead"]): r["forecast_units"]
+            for r in demand_forecast(lines, horizon=3, method="mean").collect()}
     assert len(got) == 9
     for (store, product), ys in series.items():
         slope, intercept = np.polyfit(np.arange(12), np.array(ys, dtype=float), 1)
         for h in (1, 2, 3):
             r = got[(store, product, h)]
-            assert abs(r["units_forecast"] - max(0.0, intercept + slope * (11 + h))) < 1e-9
+            assert abs(r["forecast_units"] - max(0.0, intercept + slope * (11 + h))) < 1e-9
             assert (r["forecast_year"], r["forecast_month"]) == (2025, 3 + h)
             assert r["history_units"] == sum(ys)
             assert abs(mean[(store, product, h)] - sum(ys) / 12) < 1e-9
@@ -92,9 +92,40 @@ def test_forecast_held_out_accuracy(spark, sf001):
     def mae(method):
         fc = demand_forecast(fact, 3, dt.date(2024, 4, 1), dt.date(2024, 12, 31), method)
         j = fc.join(actual, ["store_id", "product_id", "forecast_month"], "left").fillna({"actual": 0})
-        return j.agg(F.avg(F.abs(F.col("units_forecast") - F.col("actual"))), F.avg("actual")).first()
+        return j.agg(F.avg(F.abs(F.col("forecast_units") - F.col("actual"))), F.avg("actual")).first()
 
     mean_err, zero_err = mae("mean")
     trend_err, _ = mae("trend")
     assert mean_err < zero_err  # better than forecasting nothing
-    assert mean_err <= trend_err  # the reason mean is the default
+    assert mean_err <= trend_err
+
+
+def test_forecast_follows_the_season(spark):
+    # The chain sells 10 a month but 40 in June; the short series has 3 units in all.
+    months = [(2024 + (m > 8), (m + 3) % 12 + 1) for m in range(12)]
+    rows = [(y * 10000 + m * 100 + 1, 1, 1, 40 if m == 6 else 10) for y, m in months] + [(20240901, 2, 1, 3)]
+    lines = spark.createDataFrame(rows, "date_key int, store_id long, product_id long, quantity int")
+    got = {(r["store_id"], r["forecast_month"]): r for r in demand_forecast(lines).collect()}
+    total = 11 * 10 + 40 + 3
+    for store, units in ((1, 150), (2, 3)):
+        assert got[store, 6]["forecast_units"] == units * 40 / total
+        assert got[store, 5]["forecast_units"] == units * 10 / total
+        assert got[store, 6]["numerator"] == units * 40 and got[store, 4]["divisor"] == total
+
+
+def test_history_of_exports(spark):
+    # Made-up exports: 1 changes tier twice, 2 is corrected, 3 is missing once, 4 joined later.
+    exports = spark.createDataFrame(
+        [(1, "2023-06-01", 1, "A", "Bronze"), (1, "2023-06-01", 1, "A", "Bronze"), (2, "2023-06-01", 2, "A", "Gold"),
+         (3, "2023-06-01", 2, "B", "Gold"), (4, "2023-06-01", 3, None, "Silver"), (5, "01/12/2023", 1, "A", "Gold"),
+         (6, "01/12/2023", 2, "B", "Gold"), (7, "junk", 1, "Z", "Z")],
+        "entry_id long, snapshot_date string, customer_id long, city string, member_tier string")
+    members = _snap(spark, [
+        (1, "Ana", "F", 1990, "A", "2023-05-01", "Bronze"), (2, "Budi", "M", 1980, "B", "2023-06-01", "Gold"),
+        (3, "Cici", "F", 2000, None, "junk", "Silver"), (4, "Dedi", "M", 1999, "C", "2024-02-01", "Bronze")])
+    rows = sorted((r["customer_id"], r["version"], r["member_tier"], r["city"], str(r["valid_from"]), str(r["valid_to"]))
+                  for r in history_of_exports(exports, members).collect())
+    assert rows == [
+        (1, 1, "Bronze", "A", "2023-05-01", "2023-11-30"), (1, 2, "Gold", "A", "2023-12-01", "2024-01-31"),
+        (1, 3, "Bronze", "A", "2024-02-01", "None"), (2, 1, "Gold", "B", "2023-06-01", "None"),
+        (3, 1, "Silver", "Unknown", "2023-06-01", "None"), (4, 1, "Bronze", "C", "2024-02-01", "None")]

@@ -87,7 +87,7 @@ def test_dedup_by_key_keeps_first_in_order(spark):
     assert got_v[0] == (1, "b", 2)
 
 
-def test_key_lookup_and_season_weight(spark):
+def test_key_lookup(spark):
     fact = spark.createDataFrame([(1, 10, 100), (2, 11, None), (9, 10, 777)],
                                  "product_id long, store_id long, customer_id long")
     dp = spark.createDataFrame([(1, 1), (2, 2)], "product_key long, product_id long")
@@ -97,15 +97,6 @@ def test_key_lookup_and_season_weight(spark):
     assert (got[1]["product_key"], got[1]["store_key"], got[1]["customer_key"]) == (1, 1, 5)
     assert (got[2]["store_key"], got[2]["customer_key"]) == (None, None)
     assert (got[9]["product_key"], got[9]["customer_key"]) == (None, None)
-    headers = spark.createDataFrame([("2024-04-01",)], "transaction_date string")
-    moves = spark.createDataFrame([("2024-04-02",)], "movement_date string")
-    w = dims.season_weight(dims.dim_date(headers, moves))
-    total = w.agg(F.sum("weight")).first()[0]
-    assert abs(total - 1.0) < 1e-9
-    by_day = {str(r["full_date"]): r["raw_weight"] for r in w.collect()}
-    assert abs(by_day["2024-12-12"] - 1.8 * 2.5) < 1e-12  # Thursday, mid-month
-    assert abs(by_day["2024-11-30"] - 1.4 * 1.25 * 1.15) < 1e-12  # Saturday, payday
-    assert abs(by_day["2024-04-01"] - 2.2 * 1.15) < 1e-12
 
 
 def test_dense_number_spreads_a_hot_value(spark):
@@ -121,3 +112,11 @@ def test_dense_number_spreads_a_hot_value(spark):
     src = df.select(ordered.alias("_v"), F.col("pid").cast("double").alias("_t"))
     raw = keys._quantiles(src, "_v", 6)
     assert len(raw) > len(set(raw))  # the hot value repeats among the boundaries
+
+
+def test_dense_number_with_thousands_of_ranges(spark):
+    values = [(i, Decimal(i * 7919 % 20011)) for i in range(20000)]
+    df = spark.createDataFrame(values, "pid long, value decimal(10,2)")
+    got = dense_number(df, "r", "value", tiebreak=("pid",), n_ranges=5000)
+    want = {pid: r for r, (_, pid) in enumerate(sorted((v, pid) for pid, v in values), 1)}
+    assert {row["pid"]: row["r"] for row in got.collect()} == want

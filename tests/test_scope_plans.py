@@ -74,6 +74,14 @@ def test_scope_prunes_warehouse_partitions(spark, tmp_path):
     root = str(tmp_path / "lake")
     warehouse.refresh_warehouse(spark, data_dir("sf0.001"), root)
     star = Star.from_warehouse(spark, f"{root}/cleaned", f"{root}/warehouse")
+    spark.conf.set(queries.KEEP_CONF, "false")
+    queries.release(spark)
+    june = SalesScope(date_from=dt.date(2024, 6, 1), date_to=dt.date(2024, 6, 30))
+    report = queries.kpi_overview(spark, data_dir("sf0.001"), june)
+    scan = next(line for line in _plan(report).splitlines() if "net_revenue" in line and "FileScan" in line)
+    assert "month#" in scan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    queries.release(spark)
+    spark.conf.set(queries.KEEP_CONF, "true")
     scope = SalesScope(date_from=dt.date(2024, 6, 1), date_to=dt.date(2024, 7, 31))
     lines = queries._scoped(star.fact_sales, star.stores, scope)
     plan = _plan(lines)

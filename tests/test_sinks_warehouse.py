@@ -1,6 +1,7 @@
 """CSV export round trip, table-set replacement and the warehouse jobs."""
 
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import cleaning
-from storeledger.plans import warehouse
+from storeledger.plans import jobs, queries, warehouse
 from storeledger.schemas import clean_schema, raw_schema
 from storeledger.sources.sinks import TableSet, read_csv, write_csv
 from tests.conftest import data_dir
@@ -90,3 +91,27 @@ def test_command_line_refresh(spark, tmp_path, capsys):
     main(["refresh", data_dir("sf0.001"), str(tmp_path / "lake")])
     out = capsys.readouterr().out
     assert "fact_sales" in out and "marketing_campaigns" in out
+
+
+def test_tables_follow_the_newest_input(spark, tmp_path):
+    """Refreshing A, B and A again into one target, and after a raw file is
+    replaced under its name, gives the tables of the input at hand each time."""
+    lines = {}
+    for sf in ("sf0.001", "sf0.01"):
+        lines[sf] = warehouse.facts.fact_sales(*(
+            spark.read.parquet(f"{data_dir(sf)}/{t}.parquet") for t in ("sales_details", "sales_transactions", "customers"))).count()
+    for sf in ("sf0.001", "sf0.01", "sf0.001"):
+        rows = {(r["stage"], r["table_name"]): r["rows"] for r in
+                warehouse.refresh_warehouse(spark, data_dir(sf), str(tmp_path / "lake")).collect()}
+        assert rows["build", "fact_sales"] == lines[sf]
+        assert warehouse.read_warehouse(spark, str(tmp_path / "lake/warehouse"))["fact_sales"].count() == lines[sf]
+
+    raw = tmp_path / "raw"
+    shutil.copytree(data_dir("sf0.001"), raw)
+    before = {r["table_name"]: r["rows"] for r in jobs.build_warehouse(spark, str(raw)).collect()}
+    details = spark.read.parquet(f"{data_dir('sf0.001')}/sales_details.parquet").limit(100).toPandas()
+    (raw / "sales_details.parquet").chmod(0o644)
+    details.to_parquet(raw / "sales_details.parquet")
+    after = {r["table_name"]: r["rows"] for r in jobs.build_warehouse(spark, str(raw)).collect()}
+    assert before["fact_sales"] == lines["sf0.001"] and 0 < after["fact_sales"] <= 100
+    assert queries.fact_sales(spark, str(raw)).count() == after["fact_sales"]

@@ -4,11 +4,13 @@ order, repeats and restarts of its input."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import facts
 from storeledger.schemas import raw_schema
 from storeledger.streaming.incremental import IncrementalSalesLoad
+from tests.conftest import data_dir
 
 
 def test_incremental_load_equals_batch_fact(spark, sf001):
@@ -25,7 +27,7 @@ def test_incremental_load_equals_batch_fact(spark, sf001):
     def land(df, folder, name):
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
 
-    loader = IncrementalSalesLoad(spark, lines_dir + "/*", headers_dir + "/*", customers, os.path.join(base, "out"), buckets=8)
+    loader = IncrementalSalesLoad(spark, lines_dir + "/*", headers_dir + "/*", customers, os.path.join(base, "out"))
     land(d_parts[0], lines_dir, "a")
     land(h_parts[1], headers_dir, "a")
     loader.run_until_caught_up()
@@ -42,6 +44,36 @@ def test_incremental_load_equals_batch_fact(spark, sf001):
     assert got.count() == want.count()
     assert got.subtract(want).count() == 0
     assert want.subtract(got).count() == 0
-    # running again with nothing new changes nothing
-    again = loader.run_until_caught_up()
-    assert again.count() == want.count()
+    # running again with nothing new changes nothing, nor does merging the parts
+    assert loader.run_until_caught_up().count() == want.count()
+    loader.compact()
+    merged = loader.read()
+    assert merged.count() == want.count() and merged.subtract(want).count() == 0
+
+
+def test_crash_between_write_and_commit_loses_nothing(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-")
+    folder = data_dir("sf0.001")
+    details = spark.read.schema(raw_schema("sales_details")).parquet(f"{folder}/sales_details.parquet")
+    headers = spark.read.schema(raw_schema("sales_transactions")).parquet(f"{folder}/sales_transactions.parquet")
+    customers = spark.read.parquet(f"{folder}/customers.parquet")
+    for k, name in enumerate("ab"):
+        details.where(F.pmod("detail_id", F.lit(2)) == k).write.parquet(f"{base}/lines/{name}")
+    headers.write.parquet(f"{base}/headers/a")
+    loader = IncrementalSalesLoad(spark, f"{base}/lines/*", f"{base}/headers/*", customers, f"{base}/out", 1)
+    whole, calls = loader.process_batch, []
+
+    def failing(batch, epoch):
+        whole(batch, epoch)
+        calls.append(epoch)
+        if len(calls) in (1, 2):
+            raise RuntimeError("stopped before the stream took note of the batch")
+
+    monkeypatch.setattr(loader, "process_batch", failing)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped before"):
+            loader.run_until_caught_up()
+    got = loader.run_until_caught_up()
+    assert calls[:3] != [0, 1, 2]
+    want = facts.fact_sales(details, headers, customers)
+    assert got.count() == want.count() and got.subtract(want).count() == 0
