@@ -87,15 +87,16 @@ def _ordered(calls: DataFrame) -> DataFrame:
 
 def format_tool_chats(messages: DataFrame, tools: Mapping[str, Tool]) -> DataFrame:
     """``chat_id, place, depth, turn, step, role, call_id, message, error`` for
-    every message; sorting a chat by ``place, depth, turn, step`` gives its lines.
+    every message; sorting a chat by ``place, depth, call_id, step`` (nulls first)
+    gives its lines.
 
     ``messages``: ``chat_id, turn, role, text``, and for calls ``call_id, tool,
     arguments`` (JSON text) and ``needs`` (ids of calls whose results it uses);
     a result has the role 'tool' and the ``call_id`` it answers. Other columns
     are ignored, exact copies of a message count once.
 
-    Within a turn, plain messages (step 0) come before calls (1) and results (2),
-    and a result follows its call. ``error`` names the first fault: a call without
+    Plain messages (step 0) come before the calls (1) of their turn, and a result
+    (2) directly after its call, wherever it was logged. ``error`` names the first fault: a call without
     result, with the id of an earlier call, in a cycle, of an unknown tool or
     with arguments that its schema does not allow; a result without call. Faulty
     messages stay, so a reader may drop their chats. ``message`` has its keys
