@@ -13,19 +13,26 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.tables import read_table
 
-MEAN_LINES = 3
+# One place in so many is a candidate for a cut; of candidates in a row the first counts.
+CUT_EVERY = 2
 HASHED_LINES = 2
 LONG_LINE_WORDS = 50
 
 
-def _with_chunks(docs: DataFrame, mean_lines: int, long_line_words: int) -> DataFrame:
-    """Add ``chunks``, the text of ``docs`` in consecutive pieces of whole lines
-    as structs ``text, lines, removable``."""
+def _with_chunks(docs: DataFrame, text: Column, cut_every: int, long_line_words: int) -> DataFrame:
+    """Add ``chunks``, the ``text`` of each row in consecutive pieces of whole
+    lines as structs ``text, lines, removable``; null for a null text."""
     lines, hashes, long, starts = (F.col(c) for c in ("line_texts", "line_hashes", "line_long", "chunk_starts"))
 
-    def begins(i: Column) -> Column:
+    def candidate(i: Column) -> Column:
         before = F.xxhash64(*(F.get(hashes, i - k) for k in range(HASHED_LINES, 0, -1)))
-        cut = F.pmod(before, F.lit(mean_lines)) == 0
+        return F.pmod(before, F.lit(cut_every)) == 0
+
+    def begins(i: Column) -> Column:
+        # No cut leaves a single short line, if its neighbours are short too.
+        beside_long = F.coalesce(F.get(long, i - 2), F.lit(False)) | F.coalesce(F.get(long, i + 1), F.lit(False))
+        at_edge = (i == 1) | (i == F.size(lines) - 1)
+        cut = candidate(i) & ~candidate(i - 1) & ~beside_long & ~at_edge
         return (i == 0) | F.get(long, i) | F.get(long, i - 1) | cut
 
     def chunk(start: Column, k: Column) -> Column:
@@ -35,9 +42,9 @@ def _with_chunks(docs: DataFrame, mean_lines: int, long_line_words: int) -> Data
         return F.struct(text.alias("text"), count.alias("lines"), removable.alias("removable"))
 
     return (
-        docs.withColumn("line_texts", F.split("text", "\n"))
+        docs.withColumn("line_texts", F.split(text, "\n"))
         .withColumn("line_hashes", F.transform(lines, lambda line: F.xxhash64(line)))
-        .withColumn("line_long", F.transform(lines, lambda line: F.size(F.split(line, "\\s+")) >= long_line_words))
+        .withColumn("line_long", F.transform(lines, lambda line: F.size(F.split(line, " ")) >= long_line_words))
         .withColumn("chunk_starts", F.filter(F.sequence(F.lit(0), F.size(lines) - 1), begins))
         .withColumn("chunks", F.transform(starts, chunk))
         .drop("line_texts", "line_hashes", "line_long", "chunk_starts")
@@ -48,7 +55,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    mean_lines: int = MEAN_LINES,
+    cut_every: int = CUT_EVERY,
     long_line_words: int = LONG_LINE_WORDS,
 ) -> DataFrame:
     """``doc_id, text, removed_chunks, removed_lines`` for every row of ``docs``.
@@ -58,34 +65,45 @@ def remove_repeated_passages(
     id, then position); what stays keeps its order and line breaks. Blank chunks
     always stay. A null text stays null. Other columns of ``docs`` are ignored;
     ids must be unique."""
+
+    def text_if(places: str) -> Column:
+        """The text of documents that have such places; others need no chunks."""
+        return F.when(F.col(places).isNotNull(), F.col("text"))
+
     plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    chunked = _with_chunks(plain, mean_lines, long_line_words)
+    # Places of chunks whose hash repeats; no text is moved to find them. The
+    # outer form has no filter on the size of ``chunks``, which Spark would move
+    # below the columns that it is made of and compute anew.
     places = (
-        # The outer form has no filter on the size of ``chunks``, which Spark
-        # would move below the columns that it is made of and compute anew.
-        chunked.select("doc_id", F.posexplode_outer("chunks").alias("place", "chunk"))
+        _with_chunks(plain, F.col("text"), cut_every, long_line_words)
+        .select("doc_id", F.posexplode_outer("chunks").alias("place", "chunk"))
         .where("chunk.removable")
-        .select(
-            "doc_id",
-            "place",
-            F.col("chunk.lines").alias("lines"),
-            F.col("chunk.text").alias("passage"),
-            F.xxhash64("chunk.text").alias("hash"),
-        )
+        .select("doc_id", "place", F.xxhash64("chunk.text").alias("hash"))
     )
     repeated = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    candidates = places.join(repeated, "hash", "left_semi")
+    suspects = (
+        places.join(repeated, "hash", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("suspects"))
+    )
+    # Texts meet the places by document, here and at the end, so they are moved
+    # once; only the suspected passages are moved again, to be compared.
+    suspected = F.array_contains(F.coalesce("suspects", F.array().cast("array<int>")), F.col("place"))
+    candidates = (
+        _with_chunks(plain.join(suspects, "doc_id", "left"), text_if("suspects"), cut_every, long_line_words)
+        .select("doc_id", "suspects", F.posexplode_outer("chunks").alias("place", "chunk"))
+        .where(suspected)
+        .select("doc_id", "place", F.col("chunk.lines").alias("lines"), F.col("chunk.text").alias("passage"))
+    )
     # Grouping by the passage itself compares its bytes.
-    firsts = candidates.groupBy("hash", "passage").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    firsts = candidates.groupBy("passage").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     later = (
-        candidates.join(firsts, ["hash", "passage"])
+        candidates.join(firsts, "passage")
         .where(F.struct("doc_id", "place") != F.col("first"))
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("later"), F.sum("lines").alias("later_lines"))
     )
     removed = F.coalesce("later", F.array().cast("array<int>"))
     kept = F.filter("chunks", lambda chunk, place: ~F.array_contains(removed, place))
-    return _with_chunks(plain.join(later, "doc_id", "left"), mean_lines, long_line_words).select(
+    return _with_chunks(plain.join(later, "doc_id", "left"), text_if("later"), cut_every, long_line_words).select(
         "doc_id",
         F.when(F.col("later").isNull(), F.col("text"))
         .otherwise(F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n"))
