@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.tables import read_table
+from storeledger.llm.tables import behind_filters, read_table
 
 # One place in so many is a candidate for a cut; of candidates in a row the first counts.
 CUT_EVERY = 2
@@ -103,7 +103,7 @@ def remove_repeated_passages(
     )
     removed = F.coalesce("later", F.array().cast("array<int>"))
     kept = F.filter("chunks", lambda chunk, place: ~F.array_contains(removed, place))
-    return _with_chunks(plain.join(later, "doc_id", "left"), text_if("later"), cut_every, long_line_words).select(
+    cleaned = _with_chunks(plain.join(later, "doc_id", "left"), text_if("later"), cut_every, long_line_words).select(
         "doc_id",
         F.when(F.col("later").isNull(), F.col("text"))
         .otherwise(F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n"))
@@ -111,6 +111,7 @@ def remove_repeated_passages(
         F.size(removed).cast("long").alias("removed_chunks"),
         F.coalesce("later_lines", F.lit(0)).cast("long").alias("removed_lines"),
     )
+    return behind_filters(cleaned)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

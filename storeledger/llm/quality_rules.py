@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.tables import read_table
+from storeledger.llm.tables import behind_filters, read_table
 
 LEAST_WORDS = 50
 WINDOW = 3
@@ -82,7 +82,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     covered = F.transform(
         places, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW)))
     )
-    return (
+    counted = (
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .withColumn("words", F.when(trimmed == "", no_words).otherwise(F.split(trimmed, _GAP)))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACE)) != ""))
@@ -104,6 +104,7 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeat_words"),
         )
     )
+    return behind_filters(counted)
 
 
 def by_rejection_per_cost(sample: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:

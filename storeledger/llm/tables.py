@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.session import checkpoint_dir
 
@@ -20,6 +21,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def behind_filters(df: DataFrame) -> DataFrame:
+    """``df`` with a row count observed on it, below which Spark moves no filter.
+
+    Where columns are built on one another, a filter that moved below them would
+    hold the work of each as often as the next one uses it."""
+    return df.observe(f"rows-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, its lineage cut there."""
     checkpoint_dir(df.sparkSession)
