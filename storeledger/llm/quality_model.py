@@ -25,7 +25,8 @@ LIKELY_GOOD = 0.3
 _GRAMS = (2, 3, 4)
 _BITS = 18
 # The last features say how varied a text is: share of distinct words and of
-# words unlike the one before, in tenths, for texts of about the same length.
+# words unlike the one before, in tenths, for all texts (length 0) and for texts
+# of about the same length.
 _LENGTHS, _TENTHS = 24, 11
 _VARIETY = (1 << _BITS) + np.arange(2 * _LENGTHS * _TENTHS).reshape(2, _LENGTHS, _TENTHS)
 _FEATURES = int(_VARIETY.max()) + 1
@@ -38,7 +39,7 @@ def _variety(text: str) -> list[int]:
     length = min(len(words).bit_length(), _LENGTHS - 1)
     distinct = 10 * len(np.unique(words)) // len(words)
     changing = 10 * (1 + np.count_nonzero(words[1:] != words[:-1])) // len(words)
-    return [int(_VARIETY[0, length, distinct]), int(_VARIETY[1, length, changing])]
+    return [int(_VARIETY[k, n, share]) for k, share in enumerate((distinct, changing)) for n in (0, length)]
 
 
 def text_features(text: str) -> np.ndarray:
