@@ -38,6 +38,36 @@ def test_a_passage_repeated_within_a_document(spark):
     assert row["text"] == f"{passage}\nmid" and row["removed_chunks"] == 1
 
 
+@pytest.mark.parametrize(("lines", "words"), [(2, 30), (3, 20), (5, 12), (6, 10), (16, 12)])
+def test_short_lines_between_different_neighbours(spark, lines, words):
+    def short(n, start):
+        found = prose(n * words, start).split()
+        return [" ".join(found[i * words : (i + 1) * words]) for i in range(n)]
+
+    passage = short(lines, 20_000)
+    around = [(short(3, 1000 * i), short(3, 1000 * i + 500)) for i in range(1, 9)]
+    texts = ["\n".join([*before, *passage, *after]) for before, after in around]
+    rows = {r["doc_id"]: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert rows[0]["text"] == texts[0] and rows[0]["removed_lines"] == 0
+    for i, (before, after) in enumerate(around[1:], 1):
+        assert rows[i]["text"] == "\n".join(before + after)
+        assert (rows[i]["removed_chunks"], rows[i]["removed_lines"]) == (1, lines)
+
+
+def test_short_ends_of_a_passage_go_with_it(spark):
+    words = prose(120, 20_000).split()
+    passage = [" ".join(words[:5]), " ".join(words[5:75]), "", " ".join(words[75:80])]
+    texts = ["\n".join([f"before {i}", *passage, f"after {i}"]) for i in range(3)]
+    rows = {r["doc_id"]: r["text"] for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "before 1\nafter 1", 2: "before 2\nafter 2"}
+
+
+def test_overlapping_repeats_keep_the_first(spark):
+    line = " ".join(prose(20).split())
+    row = remove_repeated_passages(documents(spark, ["\n".join([line] * 9)])).first()
+    assert row["text"] == "\n".join([line] * 3) and row["removed_lines"] == 6
+
+
 def brute_force(texts, least=0.8):
     sets = []
     for text in texts:
