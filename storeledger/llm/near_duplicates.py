@@ -1,9 +1,9 @@
-"""Near-duplicate documents: a Jaccard join on word shingles by a MinHash forest.
+"""Near-duplicate documents: a Jaccard join on word shingles by MinHash banding.
 
 Documents with the same set of shingles are one node. Each node's signature is
-cut into the paths of several prefix tries; nodes that share a long enough prefix
-in any trie are candidates. Prefixes start at full depth and are shortened until
-the forest finds enough of the pairs at the threshold. Candidates that the
+cut into bands of one length, and nodes that agree in any whole band are
+candidates. The length follows from the threshold alone: the longest by which
+enough of the pairs at the threshold are found. Candidates that the
 signatures support are gathered in groups, whose shingle sets are then compared
 exactly. Links are counted, never listed, so a large group of copies yields one
 row per document.
@@ -39,8 +39,8 @@ _PART_SHINGLES = 1_000_000
 
 
 def prefix_length(similarity: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """The longest prefix by which the forest still finds a pair of this
-    similarity with probability ``recall``; 1 if none does."""
+    """The longest band, of at most ``depth`` values, by which ``trees`` bands still
+    find a pair of this similarity with probability ``recall``; 1 if none does."""
     return next((k for k in range(depth, 1, -1) if 1 - (1 - similarity**k) ** trees >= recall), 1)
 
 
@@ -60,8 +60,8 @@ def signature(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
-    """Per document: digest and size of its shingle set, its prefix in each
-    tree and a 16-bit signature. Documents without words have no row."""
+    """Per document: digest and size of its shingle set, a hash of each
+    band and a 16-bit signature. Documents without words have no row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = mixed(np.arange(1, length + 1, dtype=np.uint64))
