@@ -21,9 +21,6 @@ SAMPLE_ROWS = 2000
 
 _SPACE = " \t\n\x0b\f\r"
 _GAP = "[ \\t-\\r]+"
-# A repeated window is found by sorting: the low bits of a code hold its place.
-_PLACE_BITS = 26
-_PLACE = (1 << _PLACE_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -46,18 +43,17 @@ RULES = (
 
 
 def _repeated_words(words: Column, codes: Column) -> Column:
-    """Places of windows whose code and words equal those of a neighbour in
-    the sorted ``codes``."""
+    """Places of windows whose hash and words equal those of a neighbour in
+    the sorted ``codes``, structs ``hash, place``."""
 
     def same(code: Column, other: Column) -> Column:
-        a, b = code.bitwiseAND(F.lit(_PLACE)).cast("int"), other.bitwiseAND(F.lit(_PLACE)).cast("int")
-        equal = F.shiftrightunsigned(code.bitwiseXOR(other), _PLACE_BITS) == 0
+        equal = code["hash"] == other["hash"]
         for i in range(WINDOW):
-            equal &= F.get(words, a + i) == F.get(words, b + i)
+            equal &= F.get(words, code["place"] + i) == F.get(words, other["place"] + i)
         return F.coalesce(equal, F.lit(False))
 
     repeated = F.filter(codes, lambda c, k: same(c, F.get(codes, k - 1)) | same(c, F.get(codes, k + 1)))
-    return F.transform(repeated, lambda c: c.bitwiseAND(F.lit(_PLACE)))
+    return F.transform(repeated, lambda c: c["place"])
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,10 +70,10 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     def code(place: Column) -> Column:
         hashed = F.xxhash64(*(F.get(words, place + i) for i in range(WINDOW)))
-        return hashed.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(place.cast("long"))
+        return F.struct(hashed.alias("hash"), place.alias("place"))
 
     last_window = F.size("words") - WINDOW
-    no_codes = F.array().cast("array<bigint>")
+    no_codes = F.array().cast("array<struct<hash: bigint, place: int>>")
     places = F.col("places")
     covered = F.transform(
         places, lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get(places, k + 1) - p, F.lit(WINDOW)))

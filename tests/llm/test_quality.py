@@ -40,6 +40,13 @@ def test_counts_equal_brute_force(spark, sf001):
     assert verdicts.count() == len(whole)
 
 
+def test_a_window_with_a_similar_hash_hides_no_repeat(spark):
+    # The hashes of the two windows agree in their first 38 bits.
+    one, other = "w145405 b c", "w521885 b c"
+    texts = [f"{one} x {other} y {one}", f"{other} x {one} y {other}"]
+    check_counts(measured(documents(spark, texts)), texts)
+
+
 def test_rules_keep_prose_and_reject_junk(spark):
     texts = [prose(200), prose(200).upper(), " ".join(f"{w}***" for w in prose(100).split()), "the same " * 100, prose(49),
              "\n".join(["menu item"] * 5 + [prose(80)]), None]
