@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm.tables import read_table
+from storeledger.llm.tables import read_table, scratch_folder
 from storeledger.llm.tokens import default_tokenizer, text_encoder
 
 END_OF_DOCUMENT = 1
@@ -79,6 +79,15 @@ def write_buckets(pieces: DataFrame, path: str) -> None:
     pieces.write.partitionBy("length").parquet(path)
 
 
+def in_buckets(pieces: DataFrame) -> DataFrame:
+    """``pieces`` from buckets in the shared checkpoint folder: each of the files
+    behind the result holds sequences of one length."""
+    spark = pieces.sparkSession
+    path = scratch_folder(spark, "sequences")
+    write_buckets(pieces, path)
+    return spark.read.schema(pieces.schema).parquet(path).select(*pieces.columns)
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """The pieces with a checksum in place of their token ids."""
     return pieces.select(
@@ -88,4 +97,4 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training set."""
-    return piece_digests(pack_documents(read_table(spark, folder, "documents"), default_tokenizer()))
+    return piece_digests(in_buckets(pack_documents(read_table(spark, folder, "documents"), default_tokenizer())))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm.line_dedup import remove_repeated_passages
 from storeledger.llm.near_duplicates import near_duplicate_classes
-from storeledger.llm.packing import pack_documents
+from storeledger.llm.packing import in_buckets, pack_documents
 from storeledger.llm.quality_model import fit_quality_model, score_documents
 from storeledger.llm.quality_rules import apply_quality_rules
 from storeledger.llm.tables import read_table
@@ -54,5 +54,5 @@ def one_per_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens as training sequences."""
-    return pack_documents(docs, default_tokenizer())
+    """The documents' tokens as training sequences, in buckets of one length."""
+    return in_buckets(pack_documents(docs, default_tokenizer()))

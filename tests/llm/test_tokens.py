@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storeledger.llm.byte_pairs import BytePairs, decode_texts, encode_texts
@@ -58,6 +59,12 @@ def test_binary_lengths():
         assert lengths == sorted(lengths, reverse=True)
 
 
+def test_packed_documents_come_from_buckets(spark, sf001):
+    files = packed_documents(spark, sf001).select("length", F.input_file_name().alias("file")).distinct().collect()
+    assert len({r["length"] for r in files}) > 5
+    assert len({r["file"] for r in files}) == len(files)
+
+
 def test_packing_covers_every_token_once(spark, library):
     pieces = pack_documents(documents(spark, TEXTS), default_tokenizer(), longest=256)
     rows = pieces.collect()
