@@ -1,5 +1,6 @@
 """Byte pairs, packing and token files against the tokenizers library."""
 
+import json
 import random
 import zlib
 
@@ -37,9 +38,9 @@ def test_encoders_agree_with_the_library(library):
 
 
 def test_decoding_part_of_a_character():
-    pairs = BytePairs(default_tokenizer())
-    ids = np.frombuffer(pairs.encode("中"), "<u4")
-    assert pairs.decode(ids[:1].tobytes()) == "�"
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        first_byte = json.load(f)["model"]["vocab"]["ä"]  # stands for byte E4, with which "中" begins
+    assert BytePairs(default_tokenizer()).decode(np.array([first_byte], "<u4").tobytes()) == "�"
 
 
 def test_round_trip_of_a_table(spark, library):
