@@ -12,4 +12,4 @@ Every job is a function from DataFrames to a DataFrame, so Catalyst plans the
 whole computation and the caller decides when to collect or write.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -19,6 +19,11 @@ FACT_SALES_COLUMNS = (
     "quantity", "gross_revenue", "discount", "net_revenue", "cost", "gross_profit",
 )
 
+FACT_BASKETS_COLUMNS = (
+    "transaction_id", "date_key", "store_id", "customer_id", "channel", "payment_method", "lines", "units",
+    "gross_revenue", "discount", "net_revenue", "cost", "gross_profit",
+)
+
 FACT_INVENTORY_COLUMNS = ("date_key", "product_id", "store_id", "qty_in", "qty_out", "stock_on_hand")
 
 
@@ -94,6 +99,21 @@ def with_period_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumn("year", key_year("date_key")).withColumn("month", key_month("date_key"))
 
 
+def fact_baskets(fact: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per basket with sale lines: its header and the totals of its lines.
+
+    Exact copies of headers don't matter."""
+    header = ["transaction_id", "date_key", "store_id", "customer_id", "channel"]
+    money = ["gross_revenue", "discount", "net_revenue", "cost", "gross_profit"]
+    baskets = fact.groupBy(*header).agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum("quantity").cast("long").alias("units"),
+        *[F.sum(c).cast("decimal(24,2)").alias(c) for c in money],
+    )
+    paid = headers.groupBy("transaction_id").agg(F.min("payment_method").alias("payment_method"))
+    return baskets.join(paid, "transaction_id", "left").select(*FACT_BASKETS_COLUMNS)
+
+
 def daily_movements(movements: DataFrame, copies: bool = True) -> DataFrame:
     """Units in and out per (date, product, store); the sign of quantity
     decides the direction, movement_type is ignored. Rows without a readable

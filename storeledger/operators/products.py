@@ -170,15 +170,18 @@ def color_mix(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def whatif_cost_cut(
-    skus: DataFrame, lines: DataFrame, cuts=params.COST_CUTS, thin: float = params.THIN_MARGIN_PCT
+    lines: DataFrame, stores: DataFrame, dim_product: DataFrame, cuts=params.COST_CUTS, thin: float = params.THIN_MARGIN_PCT
 ) -> DataFrame:
     """Yearly profit gained if the buying cost of thin-margin SKUs fell by each cut.
 
-    ``skus`` are the SKU rows of :func:`sku_margin` without scope; the cost
-    of goods is summed over all sales lines of those SKUs.
+    A SKU counts if a known store sold it on a known date; its cost of goods is
+    summed over all its lines.
     """
-    thin_ids = skus.where(F.col("list_margin") < F.lit(thin)).select("product_id")
-    p = product_sales(lines).join(thin_ids, "product_id")
+    known = lines.join(stores.select("store_id", F.lit(True).alias("_known")), "store_id", "left")
+    reported = F.max(F.col("_known") & F.col("date_key").isNotNull())
+    sold = known.groupBy("product_id").agg(F.sum("cost").alias("cost"), reported.alias("_reported"))
+    thin_skus = dim_product.where(F.col("margin_pct") < F.lit(thin)).select("product_id")
+    p = sold.where("_reported").join(thin_skus, "product_id")
     agg = p.agg(
         F.count(F.lit(1)).cast("long").alias("thin_skus"),
         F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(24,2)").alias("cogs"),

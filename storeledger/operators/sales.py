@@ -231,18 +231,9 @@ def channel_monthly(baskets: DataFrame) -> DataFrame:
     return g.orderBy("year", "month", "channel")
 
 
-def payment_mix(baskets: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Revenue, baskets and share per payment method of the basket header.
-
-    Baskets that already carry ``payment_method`` are used as they are;
-    otherwise the headers are joined at basket grain (one row per basket).
-    """
-    if "payment_method" in baskets.columns:
-        b = baskets.select("transaction_id", "revenue", "payment_method")
-    else:
-        h = headers.select("transaction_id", "payment_method").distinct()
-        b = baskets.select("transaction_id", "revenue").join(h, "transaction_id")
-    g = b.groupBy("payment_method").agg(
+def payment_mix(baskets: DataFrame) -> DataFrame:
+    """Revenue, baskets and share per payment method of the basket header."""
+    g = baskets.groupBy("payment_method").agg(
         money_sum("revenue").alias("revenue"), F.count(F.lit(1)).cast("long").alias("baskets")
     )
     return g.select("payment_method", "revenue", "baskets", share_of_total("revenue").alias("share_pct")).orderBy(

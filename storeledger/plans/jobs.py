@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +72,31 @@ def export_csv(spark: SparkSession, root: str, out_root: str | None = None) -> D
     return spark.createDataFrame(rows, "table_name string, rows_written long")
 
 
+def _load_folder(spark: SparkSession, root: str, tables: tuple[str, ...], purpose: str) -> str:
+    """The folder in which a stream over the files of ``tables`` keeps its progress.
+
+    A stream knows its files by name. So the load goes on where it stopped while
+    files are only added, and starts anew once a file that was there before has
+    been replaced or removed."""
+    base = f"{work_root(spark, root)}/{purpose}"
+    files = raw_source.table_files(spark, [raw_source.table_path(root, t) for t in tables])
+    known = TableSet(spark, f"{base}/input")
+    run = known.source()
+    if run is None or not known.read()["files"].join(files, files.columns, "left_anti").isEmpty():
+        run = uuid.uuid4().hex
+    known.write({"files": files}, source=run)
+    return f"{base}/{run}"
+
+
 def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw lines and headers of ``root`` into the sales fact,
     exactly once, and return the fact as loaded."""
-    base = work_root(spark, root)
     loader = IncrementalSalesLoad(
         spark,
         raw_source.stream_path(root, "sales_details"),
         raw_source.stream_path(root, "sales_transactions"),
         raw_source.read_raw_table(spark, root, "customers"),
-        f"{base}/incremental",
+        _load_folder(spark, root, ("sales_details", "sales_transactions"), "incremental"),
     )
     return loader.run_until_caught_up()
 

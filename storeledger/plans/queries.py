@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from storeledger.operators import (
     analysis,
     branches,
-    common,
     customers,
     facts,
     forecast,
@@ -74,9 +73,10 @@ def _lines(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFram
 
 
 def _baskets(spark: SparkSession, root: str, scope: SalesScope | None) -> DataFrame:
-    """Baskets of the lines in scope. Store, channel and date belong to the
-    header, so these are whole baskets."""
-    return common.to_baskets(_lines(spark, root, scope))
+    """Baskets in scope, from the basket table: store, channel and date belong to
+    the header, so a scope selects whole baskets."""
+    s = star_for(spark, root)
+    return _scoped(s.baskets, s.stores, scope)
 
 
 # star schema ---------------------------------------------------------------
@@ -85,6 +85,11 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return star_for(spark, root).fact_sales.select(*facts.FACT_SALES_COLUMNS)
 
 
+def fact_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """The basket table, written with the warehouse by year and month."""
+    return star_for(spark, root).fact_baskets.select(*facts.FACT_BASKETS_COLUMNS)
+
+
 def fact_inventory(spark: SparkSession, root: str) -> DataFrame:
     return star_for(spark, root).fact_inventory
 
@@ -138,17 +143,17 @@ def store_product_sales(spark: SparkSession, root: str) -> DataFrame:
 # business questions --------------------------------------------------------
 def best_sellers(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.best_sellers(s.product_cube, s.dim_product)
+    return questions.best_sellers(s.fact_sales, s.dim_product)
 
 
 def top_margin_products(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.top_margin_products(s.product_cube, s.dim_product)
+    return questions.top_margin_products(s.fact_sales, s.dim_product)
 
 
 def thin_margin_products(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.thin_margin_products(s.product_cube, s.dim_product)
+    return questions.thin_margin_products(s.fact_sales, s.dim_product)
 
 
 def store_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -175,12 +180,12 @@ def channel_effectiveness(spark: SparkSession, root: str) -> DataFrame:
 
 def category_contribution(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.category_contribution(s.product_cube, s.dim_product)
+    return questions.category_contribution(s.fact_sales, s.dim_product)
 
 
 def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return questions.stock_turnover(s.product_cube, s.dim_product, s.fact_inventory)
+    return questions.stock_turnover(s.fact_sales, s.dim_product, s.fact_inventory)
 
 
 # inventory -----------------------------------------------------------------
@@ -292,7 +297,7 @@ def channel_summary(spark: SparkSession, root: str, scope: SalesScope | None = N
 
 
 def payment_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
-    return sales.payment_mix(_baskets(spark, root, scope), star_for(spark, root).raw["sales_transactions"])
+    return sales.payment_mix(_baskets(spark, root, scope))
 
 
 def weekday_average(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:
@@ -337,7 +342,8 @@ def color_mix(spark: SparkSession, root: str, scope: SalesScope | None = None) -
 
 
 def whatif_cost_cut(spark: SparkSession, root: str) -> DataFrame:
-    return products.whatif_cost_cut(_skus(spark, root, None), star_for(spark, root).product_cube)
+    s = star_for(spark, root)
+    return products.whatif_cost_cut(s.fact_sales, s.stores, s.dim_product)
 
 
 # customers -----------------------------------------------------------------

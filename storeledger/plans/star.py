@@ -141,18 +141,20 @@ class Star:
         return self._keep(product_sales(self.fact_sales))
 
     @cached_property
-    def baskets(self) -> DataFrame:
-        """One row per basket with header attributes and totals."""
-        from storeledger.operators.common import to_baskets
-
-        return self._keep(to_baskets(self.fact_sales))
+    def fact_baskets(self) -> DataFrame:
+        """The basket table; like the written facts it has year and month."""
+        if "fact_baskets" in self.warehouse:
+            return self._keep(self.warehouse["fact_baskets"])
+        return self._keep(
+            facts.with_period_columns(facts.fact_baskets(self.fact_sales, self.raw["sales_transactions"]))
+        )
 
     @cached_property
-    def product_cube(self) -> DataFrame:
-        """Lines per (product, store, channel, day), for scoped product reports."""
-        from storeledger.operators.common import product_cube
-
-        return self._keep(product_cube(self.fact_sales))
+    def baskets(self) -> DataFrame:
+        """One row per basket with header attributes and totals, named as in
+        :func:`storeledger.operators.common.to_baskets`."""
+        names = {"gross_revenue": "gross", "net_revenue": "revenue", "gross_profit": "profit"}
+        return self.fact_baskets.withColumnsRenamed(names)
 
     @cached_property
     def members(self) -> DataFrame:

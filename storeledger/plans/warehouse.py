@@ -35,7 +35,9 @@ REPORT_SCHEMA = StructType(
     + [StructField(c, LongType(), False) for c in cleaning.REPORT_COLUMNS[1:]]
 )
 
+# The star schema, and the tables made from it that are written with it.
 WAREHOUSE_TABLES = ("dim_date", "dim_product", "dim_customer", "dim_store", "dim_supplier", "fact_sales", "fact_inventory")
+SUMMARY_TABLES = ("fact_baskets",)
 
 
 def work_root(spark: SparkSession, root: str) -> str:
@@ -135,7 +137,13 @@ def _build_if_changed(spark: SparkSession, cleaned_root: str, warehouse_root: st
         obs = Observation(f"rows_{name}")
         tables[name] = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         observations[name] = obs
-    version = target.write(tables, source=source, partition_by={"fact_sales": ["year", "month"]})
+
+    def summaries(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        baskets = facts.fact_baskets(written["fact_sales"], cleaned["sales_transactions"])
+        return {"fact_baskets": facts.with_period_columns(baskets)}
+
+    periods = {t: ["year", "month"] for t in ("fact_sales", "fact_baskets")}
+    version = target.write(tables, source=source, partition_by=periods, derived=summaries)
     check = facts.reconcile_revenue(cleaned["sales_transactions"], target.read(version)["fact_sales"]).first()
     log.info("revenue reconciliation: %s", check.asDict() if check else None)
     return spark.createDataFrame(

@@ -38,9 +38,14 @@ def source_identity(spark: SparkSession, root: str, fmt: str = "parquet", tables
             files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names] or [path]
             marks += [(f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files]
         return hashlib.sha256(repr(sorted(marks)).encode()).hexdigest()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     mark = F.xxhash64("path", "length", "modificationTime")
-    return repr(tuple(files.agg(F.count("*"), F.bit_xor(mark), F.sum("length")).first()))
+    return repr(tuple(table_files(spark, paths).agg(F.count("*"), F.bit_xor(mark), F.sum("length")).first()))
+
+
+def table_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path, length, modificationTime`` of every file under ``paths``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime")
 
 
 def stream_path(root: str, table: str) -> str:

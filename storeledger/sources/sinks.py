@@ -14,6 +14,7 @@ import datetime as _dt
 import json
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,11 @@ class TableSet:
         tables: dict[str, DataFrame],
         source: str = "",
         partition_by: dict[str, list[str]] | None = None,
+        derived: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
     ) -> str:
-        """Write every table into a new version, then commit it."""
-        partition_by = partition_by or {}
+        """Write every table into a new version, then commit it. ``derived`` gives
+        further tables of the version, made from the written ones."""
+        partition_by, tables = partition_by or {}, dict(tables)
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -90,6 +93,12 @@ class TableSet:
         # the scheduler interleaves their tasks over the executors.
         with ThreadPoolExecutor(max_workers=min(self.parallel_writes, max(1, len(tables)))) as pool:
             list(pool.map(write_one, list(tables)))
+        if derived:
+            written = {t: self.spark.read.schema(df.schema).parquet(self.version_path(version, t)) for t, df in tables.items()}
+            more = derived(written)
+            tables |= more
+            for name in more:
+                write_one(name)
         record = self.spark.range(1).select(
             F.lit(version).alias("version"),
             F.current_timestamp().alias("committed_at"),

@@ -59,7 +59,7 @@ def test_refresh_twice_gives_same_tables(spark):
     second = sorted(warehouse.refresh_warehouse(spark, raw_root, root).collect())
     assert first == second
     built = warehouse.read_warehouse(spark, f"{root}/warehouse")
-    assert set(built) == set(warehouse.WAREHOUSE_TABLES)
+    assert set(built) == {*warehouse.WAREHOUSE_TABLES, *warehouse.SUMMARY_TABLES}
     assert "year" in built["fact_sales"].columns and "month" in built["fact_sales"].columns
 
 

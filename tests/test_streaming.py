@@ -2,12 +2,14 @@
 order, repeats and restarts of its input."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import facts
+from storeledger.plans import jobs
 from storeledger.schemas import raw_schema
 from storeledger.streaming.incremental import IncrementalSalesLoad
 from tests.conftest import data_dir
@@ -77,3 +79,16 @@ def test_crash_between_write_and_commit_loses_nothing(spark, monkeypatch):
     assert calls[:3] != [0, 1, 2]
     want = facts.fact_sales(details, headers, customers)
     assert got.count() == want.count() and got.subtract(want).count() == 0
+
+
+def test_named_load_follows_replaced_files(spark, tmp_path):
+    """Files replaced under their names are loaded anew; unchanged ones are not."""
+    for sf in ("sf0.001", "sf0.01"):
+        for table in ("sales_details", "sales_transactions", "customers"):
+            (tmp_path / f"{table}.parquet").unlink(missing_ok=True)
+            shutil.copyfile(f"{data_dir(sf)}/{table}.parquet", tmp_path / f"{table}.parquet")
+        want = facts.fact_sales(*(
+            spark.read.parquet(f"{data_dir(sf)}/{t}.parquet") for t in ("sales_details", "sales_transactions", "customers")))
+        for _ in range(2):
+            got = jobs.incremental_sales_load(spark, str(tmp_path))
+            assert got.count() == want.count() and got.subtract(want).count() == 0
