@@ -10,14 +10,18 @@ folder the cluster shares for intermediate tables; use the functions of
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import logging
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.operators import analysis, cleaning, history
+from storeledger.functions.dates import date_from_key
+from storeledger.operators import analysis, availability, cleaning, history, reach
 from storeledger.plans import queries, warehouse
 from storeledger.plans.queries import star_for
 from storeledger.plans.warehouse import work_root
@@ -25,6 +29,7 @@ from storeledger.schemas import RAW_TABLES
 from storeledger.sources import raw as raw_source
 from storeledger.sources.sinks import TableSet, jdbc_from_env, publish_jdbc, write_csv
 from storeledger.streaming.incremental import IncrementalSalesLoad
+from storeledger.streaming.live_sales import LiveStoreSales
 
 log = logging.getLogger("storeledger.jobs")
 
@@ -117,6 +122,56 @@ def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return target.read()["customer_history"]
 
 
+def live_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per store after all till messages that have arrived.
+
+    Starts from the basket table; a new export of the baskets starts anew."""
+    exported = raw_source.source_identity(spark, root, tables=("sales_details", "sales_transactions", "customers"))
+    purpose = f"live_sales/{hashlib.sha256(exported.encode()).hexdigest()[:16]}"
+    sales = LiveStoreSales(
+        spark,
+        raw_source.stream_path(root, "till_messages"),
+        star_for(spark, root).fact_baskets,
+        _load_folder(spark, root, ("till_messages",), purpose),
+    )
+    return sales.run_until_caught_up()
+
+
+def stock_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Days out of stock and sales lost per store and product. Every stock-out is
+    written with its first and last day as the table ``stock_outs`` beside it."""
+    s = star_for(spark, root)
+    target = TableSet(spark, f"{work_root(spark, root)}/stock_availability")
+    target.write(
+        {"stock_periods": availability.stock_periods(s.fact_inventory)},
+        derived=lambda written: {
+            "stock_outs": availability.stock_outs(written["stock_periods"]),
+            "stock_availability": availability.stock_availability(written["stock_periods"], s.raw["products"]),
+        },
+    )
+    return target.read()["stock_availability"]
+
+
+# Date ranges of the reach report, in days up to the latest sale.
+REACH_DAYS = (7, 28, 91, 364)
+
+
+def buyer_reach(spark: SparkSession, root: str, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Distinct buyers and typical prices per store in each date range (first and
+    last day). Daily summaries are written once per export and answer all ranges."""
+    source = raw_source.source_identity(spark, root)
+    target = TableSet(spark, f"{work_root(spark, root)}/buyer_reach")
+    if target.current(source) is None:
+        s = star_for(spark, root)
+        target.write({"daily_summaries": reach.daily_summaries(s.raw["sales_details"], s.fact_baskets)}, source=source)
+    summaries = target.read()["daily_summaries"]
+    if ranges is None:
+        latest = summaries.agg(date_from_key(F.max("date_key"))).first()[0] or dt.date.max
+        ranges = [(latest - dt.timedelta(days=n - 1), latest) for n in REACH_DAYS]
+    keys = [((last - first).days + 1, *(int(f"{d:%Y%m%d}") for d in (first, last))) for first, last in ranges]
+    return reach.buyer_reach(summaries, keys)
+
+
 def data_quality(spark: SparkSession, root: str) -> DataFrame:
     """Records that break the money and stock rules; logs the number and the
     total amount per rule."""

@@ -17,21 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from storeledger.operators import (
     analysis,
     branches,
+    cube,
     customers,
+    elasticity,
     facts,
     forecast,
     inventory,
+    lot_costs,
     measures,
+    past_tiers,
     products,
     questions,
     sales,
 )
+from storeledger.operators import duplicate_members as duplicate_people
 from storeledger.operators.scope import SalesScope
 from storeledger.operators.scope import filter_options as _filter_options
 from storeledger.operators.scope import scoped_sales_lines as _scoped
 from storeledger.plans.star import Star
 from storeledger.plans.warehouse import current_tables, work_root
-from storeledger.sources.raw import source_identity
+from storeledger.sources.raw import read_raw_table, source_identity
 
 # Session setting: keep the facts and derived frames of a folder after first use
 # (memory, spilling to disk), for a session that runs many reports.
@@ -469,6 +474,30 @@ def bought_together(spark: SparkSession, root: str) -> DataFrame:
     return analysis.bought_together(s.fact_sales, s.dim_product)
 
 
+def sales_by_past_tier(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    exports = (read_raw_table(spark, root, t) for t in ("customer_snapshots", "member_exports"))
+    return past_tiers.sales_by_past_tier(s.fact_baskets, past_tiers.tier_entries(s.raw["customers"], *exports))
+
+
+def lot_costing(spark: SparkSession, root: str) -> DataFrame:
+    return lot_costs.lot_costing(star_for(spark, root).fact_sales, read_raw_table(spark, root, "delivery_lots"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return cube.sales_cube(s.fact_sales, s.raw["products"])
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return elasticity.price_elasticity(elasticity.monthly_prices(s.fact_sales, s.raw["products"]), s.raw["categories"])
+
+
+def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_people.duplicate_members(read_raw_table(spark, root, "member_forms"))
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Units per known store and product for the three months after the period."""
     s = star_for(spark, root)

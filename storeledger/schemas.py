@@ -55,6 +55,24 @@ RAW_DDL = {
     ),
 }
 
+# Exports that single jobs read; they are no part of the raw load.
+JOB_DDL = {
+    "customer_snapshots": "entry_id bigint, snapshot_date string, customer_id bigint, city string, member_tier string",
+    "member_exports": "export_id bigint, export_date string, table_name string",
+    "member_forms": "customer_id bigint, typed_name string, birth_date string, phone string, postcode string",
+    "delivery_lots": (
+        "lot_id bigint, po_id bigint, store_id bigint, product_id bigint, arrived_date string, quantity int, "
+        "unit_cost decimal(12,2)"
+    ),
+}
+
+# A till message holds a whole basket; the last one sent counts.
+TILL_MESSAGES = (
+    "message_id long, sent_at timestamp_ntz, transaction_id long, is_void boolean, store_id long, customer_id long, "
+    "channel string, transaction_date string, payment_method string, discount_amount decimal(14,2), "
+    "lines array<struct<product_id: long, quantity: int, unit_price: decimal(12,2), unit_cost: decimal(12,2)>>"
+)
+
 # Load order: referenced tables before the tables that refer to them.
 RAW_TABLES = tuple(RAW_DDL)
 
@@ -109,7 +127,7 @@ def _struct(ddl: str) -> StructType:
 
 
 def raw_schema(table: str) -> StructType:
-    return _struct(RAW_DDL[table])
+    return _struct((RAW_DDL | JOB_DDL)[table])
 
 
 def clean_schema(table: str) -> StructType:

@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from storeledger.schemas import RAW_TABLES
+from storeledger.schemas import JOB_DDL, RAW_TABLES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *JOB_DDL):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 

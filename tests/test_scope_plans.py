@@ -112,3 +112,23 @@ def test_results_do_not_depend_on_join_strategy(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
         spark.conf.set("spark.sql.shuffle.partitions", "4")
         spark.conf.set(queries.KEEP_CONF, "true")
+
+
+def test_basket_and_product_reports_shuffle_once(spark):
+    """Basket reports read the basket table, not the lines; product questions
+    group the lines by product at once."""
+    folder = data_dir("sf0.001")
+    spark.conf.set(queries.KEEP_CONF, "false")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    queries.release(spark)
+    try:
+        for name in ("kpi_overview", "payment_mix", "channel_summary"):
+            plan = _plan(getattr(queries, name)(spark, folder))
+            assert "detail_id" not in plan and "product_id" not in plan and "hashpartitioning(transaction_id" not in plan, name
+        for name in ("best_sellers", "thin_margin_products", "whatif_cost_cut"):
+            plan = _plan(getattr(queries, name)(spark, folder))
+            assert plan.count("hashpartitioning(product_id") == plan.count("hashpartitioning(product_id#") == 1, name
+    finally:
+        queries.release(spark)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set(queries.KEEP_CONF, "true")
