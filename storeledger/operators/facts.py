@@ -102,10 +102,10 @@ def with_period_columns(fact: DataFrame) -> DataFrame:
 def fact_baskets(fact: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per basket with sale lines: its header and the totals of its lines.
 
-    Exact copies of headers don't matter."""
+    Lines move once, to their basket. Exact copies of headers don't matter."""
     header = ["transaction_id", "date_key", "store_id", "customer_id", "channel"]
     money = ["gross_revenue", "discount", "net_revenue", "cost", "gross_profit"]
-    baskets = fact.groupBy(*header).agg(
+    baskets = fact.repartition("transaction_id").groupBy(*header).agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.sum("quantity").cast("long").alias("units"),
         *[F.sum(c).cast("decimal(24,2)").alias(c) for c in money],
@@ -146,14 +146,17 @@ def fact_inventory(movements: DataFrame, copies: bool = True) -> DataFrame:
     )
 
 
-def reconcile_revenue(headers: DataFrame, fact: DataFrame, tolerance: float = 1.0) -> DataFrame:
+def reconcile_revenue(
+    headers: DataFrame, fact: DataFrame, tolerance: float = 1.0, copies: bool = True
+) -> DataFrame:
     """Header revenue against the fact's net revenue, with counts and a flag.
 
     header_total sums total_amount over distinct headers (also those without
     lines); fact_total sums net_revenue. Both sides are stacked into one
-    narrow frame and summed in a single aggregation, so there is no join.
+    narrow frame and summed in a single aggregation, so there is no join. Set
+    ``copies`` to False for headers without exact copies.
     """
-    h = headers.distinct().select(
+    h = (headers.distinct() if copies else headers).select(
         F.col("total_amount").cast("decimal(14,2)").alias("_h"),
         F.lit(None).cast("decimal(14,2)").alias("_f"),
         F.col("transaction_id").alias("_t"),

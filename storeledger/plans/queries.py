@@ -121,7 +121,7 @@ def dim_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
     s = star_for(spark, root)
-    return facts.reconcile_revenue(s.raw["sales_transactions"], s.fact_sales)
+    return facts.reconcile_revenue(s.raw["sales_transactions"], s.fact_sales, copies=False)
 
 
 def scoped_sales_lines(spark: SparkSession, root: str, scope: SalesScope | None = None) -> DataFrame:

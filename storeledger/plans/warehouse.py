@@ -144,7 +144,7 @@ def _build_if_changed(spark: SparkSession, cleaned_root: str, warehouse_root: st
 
     periods = {t: ["year", "month"] for t in ("fact_sales", "fact_baskets")}
     version = target.write(tables, source=source, partition_by=periods, derived=summaries)
-    check = facts.reconcile_revenue(cleaned["sales_transactions"], target.read(version)["fact_sales"]).first()
+    check = facts.reconcile_revenue(cleaned["sales_transactions"], target.read(version)["fact_sales"], copies=False).first()
     log.info("revenue reconciliation: %s", check.asDict() if check else None)
     return spark.createDataFrame(
         [(t, int(observations[t].get["rows"])) for t in WAREHOUSE_TABLES], "table_name string, rows long"
