@@ -2,7 +2,8 @@
 
 Every stage works on what its predecessor kept. Its result is written as Parquet
 to the shared checkpoint folder and read back for the next one, so a lost executor
-costs no more than the stage it ran.
+costs no more than the stage it ran. The last stage writes its own files, each with
+sequences of one length, and these are the result.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         path = scratch_folder(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return last(spark, docs, sf_dir)

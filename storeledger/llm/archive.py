@@ -14,6 +14,8 @@ from storeledger.llm.tables import read_table, scratch_folder
 
 SMALLEST_SHARED = 100
 _CRLF = "\r\n"
+# How a revisit is known to be one: its payload has the digest of an earlier one.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(lines: list[tuple[str, Column]]) -> Column:
@@ -28,6 +30,7 @@ def write_archive(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    date_col: str | None = None,
     smallest_shared: int = SMALLEST_SHARED,
 ) -> None:
     """Write ``payloads`` (digest, payload) and ``headers`` (page_id, header,
@@ -36,10 +39,15 @@ def write_archive(
     Among pages with equal payloads of at least ``smallest_shared`` bytes the
     smallest id is a response and the others revisit it; smaller payloads are
     responses all. A null html is an empty payload, a null url has no target
-    line, line breaks in a url become spaces. Ids must be unique. Other columns
-    of ``pages`` are ignored. Only ids and digests meet in the search for
+    line, line breaks in a url become spaces. ``date_col`` is the time of capture, a
+    timestamp; without it, or where it is null, that is the time of writing. Ids must
+    be unique, and pages without one are left out. Other columns of ``pages`` are
+    ignored. Only ids and digests meet in the search for
     copies, and they are combined before they are moved."""
-    records = pages.select(
+    now = F.current_timestamp()
+    captured = F.coalesce(F.col(date_col), now) if date_col else now
+    records = pages.where(F.col(id_col).isNotNull()).select(
+        F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         F.col(id_col).cast("long").alias("page_id"),
         F.regexp_replace(F.col(url_col).cast("string"), "[\r\n]+", " ").alias("url"),
         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"),
@@ -51,15 +59,17 @@ def write_archive(
         [
             ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
             ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+            ("WARC-Date", F.col("date")),
             ("WARC-Target-URI", F.col("url")),
             ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
             ("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first_id"), F.lit(">")))),
+            ("WARC-Profile", F.when(revisit, _SAME_PAYLOAD)),
             ("Content-Type", F.lit("text/html; charset=utf-8")),
             ("Content-Length", F.when(revisit, 0).otherwise(F.col("size")).cast("string")),
         ]
     )
     (
-        records.select("page_id", "url", "digest", "size")
+        records.select("page_id", "date", "url", "digest", "size")
         .join(firsts, "digest")
         .select("page_id", header.alias("header"), "digest")
         .write.parquet(f"{path}/headers")

@@ -35,15 +35,16 @@ def within_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that an earlier one has. Documents of
     which nothing is left, such as exact copies, go; the first copy is whole."""
-    columns = docs.columns
-    cleaned = remove_repeated_passages(docs).select("doc_id", F.col("text").alias("left_text"), "removed_chunks")
+    whole = F.col("cut.removed_chunks") == 0
+    changed = {
+        "text": F.col("cut.text"),
+        "n_chars": F.when(whole, F.col("docs.n_chars")).otherwise(F.length("cut.text")),
+    }
     return (
-        docs.drop("text")
-        .join(cleaned, "doc_id")
-        .where("removed_chunks = 0 OR left_text RLIKE '\\\\S'")
-        .withColumn("n_chars", F.when(F.col("removed_chunks") == 0, F.col("n_chars")).otherwise(F.length("left_text")))
-        .withColumnRenamed("left_text", "text")
-        .select(*columns)
+        docs.alias("docs")
+        .join(remove_repeated_passages(docs).alias("cut"), F.col("docs.doc_id") == F.col("cut.doc_id"))
+        .where(whole | F.col("cut.text").rlike("\\S"))
+        .select(*[changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
     )
 
 

@@ -56,33 +56,39 @@ def _ordered(calls: DataFrame) -> DataFrame:
     """Add ``place`` and ``depth`` to ``calls`` (chat_id, call_id, turn, needs).
 
     A call without needs is at its own turn and depth 0. Others come no earlier
-    than the calls they need and one deeper than the deepest. One round settles
-    all calls of a depth; what no round settles is part of a cycle, or waits for
-    one, and keeps its turn with a null depth. Needs that no call has are ignored."""
-    key = ["chat_id", "call_id"]
-    needs = calls.select(*key, F.explode(F.array_distinct("needs")).alias("need"))
+    than the calls they need and one deeper than the deepest. Each round looks twice
+    as far back as the one before: from the calls that lie ``reach`` needs behind a
+    call, it takes what they know of those behind them. A chain of a thousand calls
+    takes ten rounds. What reaches back further than its chat has calls is part of a
+    cycle, or waits for one, and keeps its turn with a null depth. Needs that no call
+    has are ignored."""
+    key, reach = ["chat_id", "call_id"], 1
     known = calls.select("chat_id", F.col("call_id").alias("need"))
-    needs = frozen(needs.join(known, ["chat_id", "need"]))
-    waiting = needs.select(*key).distinct()
-    settled = frozen(
-        calls.join(waiting, key, "left_anti").select(*key, F.col("turn").alias("place"), F.lit(0).alias("depth"))
-    )
-    turns = calls.select(*key, "turn")
-    while True:
-        done = settled.select("chat_id", F.col("call_id").alias("need"), "place", "depth")
-        ready = (
-            needs.join(settled, key, "left_anti")
-            .join(done, ["chat_id", "need"], "left")
-            .groupBy(*key)
-            .agg(F.max("place").alias("place"), F.max("depth").alias("depth"), F.count_if(F.col("depth").isNull()).alias("open"))
-            .where("open = 0")
-            .join(turns, key)
-            .select(*key, F.greatest("place", "turn").alias("place"), (F.col("depth") + 1).alias("depth"))
+    back = calls.select(*key, F.explode(F.array_distinct("needs")).alias("need")).join(known, ["chat_id", "need"])
+    back = frozen(back.select(*key, "need"))
+    longest = calls.groupBy("chat_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    state = calls.select(*key, F.col("turn").alias("place"), F.lit(0).alias("depth"))
+    while not back.isEmpty() and reach <= 2 * longest:
+        behind = back.join(state.withColumnRenamed("call_id", "need"), ["chat_id", "need"])
+        behind = behind.groupBy(*key).agg(F.max("place").alias("place_behind"), F.max("depth").alias("depth_behind"))
+        state = frozen(
+            state.join(behind, key, "left").select(
+                *key,
+                F.greatest("place", "place_behind").alias("place"),
+                F.coalesce(F.col("depth_behind") + reach, "depth").alias("depth"),
+            )
         )
-        ready = frozen(ready)
-        if ready.isEmpty():
-            return calls.join(settled, key, "left").withColumn("place", F.coalesce("place", "turn"))
-        settled = settled.union(ready)
+        further = back.select("chat_id", F.col("call_id").alias("need"), F.col("need").alias("beyond"))
+        back = frozen(back.join(further, ["chat_id", "need"]).select(*key, F.col("beyond").alias("need")).distinct())
+        reach *= 2
+    endless = back.select(*key).distinct().withColumn("endless", F.lit(True))
+    ordered = calls.join(state, key, "left").join(endless, key, "left")
+    settled = F.col("endless").isNull()
+    return ordered.select(
+        *calls.columns,
+        F.coalesce(F.when(settled, F.col("place")), "turn").alias("place"),
+        F.when(settled, F.col("depth")).alias("depth"),
+    )
 
 
 def format_tool_chats(messages: DataFrame, tools: Mapping[str, Tool]) -> DataFrame:

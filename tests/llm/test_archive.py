@@ -1,5 +1,6 @@
 """The web archive: exact records, copies stored once, damage found."""
 
+import datetime as dt
 import hashlib
 
 import pytest
@@ -42,11 +43,25 @@ def test_records_are_rebuilt(spark):
         assert row["record_type"] == ("revisit" if page in revisits else "response")
         assert ("WARC-Target-URI" in row["header"]) == (url is not None)
         header, _, rest = bytes(row["record"]).partition(b"\r\n\r\n")
-        assert header.startswith(b"WARC/1.1\r\n")
+        version, *lines = header.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and len(fields) == len(lines)
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+        assert dt.datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ") <= dt.datetime.now(dt.UTC).replace(tzinfo=None)
+        assert int(fields["Content-Length"]) == len(rest) - 4
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (page in revisits)
         assert rest == (b"" if page in revisits else payload) + b"\r\n\r\n"
     assert spark.read.parquet(f"{path}/payloads").count() == 4
 
 
+def test_pages_without_id_and_with_a_date(spark):
+    pages = [(1, "u", LONG, dt.datetime(2024, 5, 6, 7, 8, 9)), (None, "u", "other", None)]
+    path = scratch_folder(spark, "test-archive")
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string, seen timestamp"), path, date_col="seen")
+    (row,) = read_archive(spark, path).collect()
+    assert "WARC-Date: 2024-05-06T" in row["header"]
+
+
 def test_empty_archive(spark):
     path = archived(spark, spark.createDataFrame([], "page_id long, url string, html string"))
     assert read_archive(spark, path).count() == 0

@@ -1,7 +1,10 @@
 """The corpus stages one after another."""
 
+import os
+
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storeledger.llm import stages
 from tests.llm.odd import documents, prose
 
@@ -29,3 +32,15 @@ def test_copies_go_and_the_rest_stays_whole(spark, sf001):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {0, 2, 4}
     packed = stages.packed(spark, left, sf001)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {0, 2, 4}
+
+
+def test_columns_of_any_name_pass(spark, sf001):
+    docs = documents(spark, [prose(400), prose(400)]).withColumns({"removed_chunks": F.lit(7), "left_text": F.lit("x"), "a.b": F.lit(1)})
+    (row,) = stages.without_repeated_passages(spark, docs, sf001).collect()
+    assert (row["doc_id"], row["text"], row["removed_chunks"], row["left_text"], row["a.b"]) == (0, prose(400), 7, "x", 1)
+
+
+def test_result_files_hold_one_length(spark):
+    packed = corpus_pipeline.run(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    files = packed.select("length", F.input_file_name().alias("file")).distinct().collect()
+    assert len({r["file"] for r in files}) == len(files) > 5

@@ -63,3 +63,17 @@ def test_faults_are_named(spark):
 def test_empty_and_null_rows(spark):
     assert formatted(spark, []) == []
     assert len(formatted(spark, [(None,) * 9, (1, None, None, None, None, None, None, None, "")])) == 2
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    from storeledger.llm import tool_chats
+
+    written, frozen = [], tool_chats.frozen
+    monkeypatch.setattr(tool_chats, "frozen", lambda df: written.append(1) or frozen(df))
+    names = [f"c{i:03}" for i in range(100)]
+    # Logged backwards: the last turn comes first in the chain. Call c050 needs two others.
+    rows = [call(200 - i, name, needs=[names[i - 1]] if i else None) for i, name in enumerate(names)]
+    rows[50] = call(150, "c050", needs=["c049", "c010"])
+    lines = {r["call_id"]: (r["place"], r["depth"]) for r in formatted(spark, [*rows, call(0, "loop", needs=["loop"]), call(1, "after", needs=["loop", "c003"])])}
+    assert {name: lines[name] for name in names} == {name: (200, i) for i, name in enumerate(names)}
+    assert len(written) < 20
