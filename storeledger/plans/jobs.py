@@ -216,9 +216,7 @@ DASHBOARD = {
 def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Bring the warehouse up to date, compute every report of the dashboard
     from it and replace all their tables together; rows written per report."""
-    star, reports = None, {}
-    while star is not queries.star_for(spark, root):  # raw files changed meanwhile: start over
-        star = queries.star_for(spark, root)
+    with queries.one_version(spark, root):
         reports = {name: getattr(queries, name)(spark, root) for names in DASHBOARD.values() for name in names}
     seen = {name: Observation(f"rows_{name}") for name in reports}
     counted = {name: df.observe(seen[name], F.count(F.lit(1)).alias("rows")) for name, df in reports.items()}

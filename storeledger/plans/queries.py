@@ -11,6 +11,8 @@ first when a raw file has changed (see :func:`star_for`).
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,7 @@ from storeledger.sources.raw import read_raw_table, source_identity
 KEEP_CONF = "spark.storeledger.keepStar"
 
 _STARS: dict[tuple, tuple[str, Star]] = {}
+_HELD: dict[tuple, Star] = {}
 _LOCK = threading.Lock()
 
 
@@ -51,6 +54,8 @@ def star_for(spark: SparkSession, root: str) -> Star:
     warehouse is written anew, and what was kept of the old one released, when
     the raw files are not those that it was built from."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key in _HELD:
+        return _HELD[key]
     identity = source_identity(spark, root)
     with _LOCK:
         known, star = _STARS.get(key, (None, None))
@@ -64,6 +69,18 @@ def star_for(spark: SparkSession, root: str) -> Star:
         return star
 
 
+@contextmanager
+def one_version(spark: SparkSession, root: str) -> Iterator[Star]:
+    """Within this context all reports over ``root`` read one version of its
+    warehouse, and its raw files are looked up once, not for every report."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    _HELD[key] = star_for(spark, root)
+    try:
+        yield _HELD[key]
+    finally:
+        _HELD.pop(key, None)
+
+
 def release(spark: SparkSession | None = None) -> None:
     """Drop every kept star (of one session, or all)."""
     with _LOCK:
