@@ -27,9 +27,3 @@ def behind_filters(df: DataFrame) -> DataFrame:
     Where columns are built on one another, a filter that moved below them would
     hold the work of each as often as the next one uses it."""
     return df.observe(f"rows-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
-
-
-def frozen(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, its lineage cut there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
