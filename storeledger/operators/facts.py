@@ -99,6 +99,13 @@ def with_period_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumn("year", key_year("date_key")).withColumn("month", key_month("date_key"))
 
 
+def gathered_by_month(fact: DataFrame) -> DataFrame:
+    """``fact`` with its period columns, the rows of a month brought together for
+    writing; otherwise every task would write a small file for every month. Adaptive
+    execution spreads large months over several tasks."""
+    return with_period_columns(fact).hint("rebalance", "year", "month")
+
+
 def fact_baskets(fact: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per basket with sale lines: its header and the totals of its lines.
 

@@ -109,7 +109,7 @@ def warehouse_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_customer": lambda: dims.dim_customer(c["customers"], copies=False),
         "dim_store": lambda: dims.dim_store(c["stores"]),
         "dim_supplier": lambda: dims.dim_supplier(c["suppliers"]),
-        "fact_sales": lambda: facts.with_period_columns(
+        "fact_sales": lambda: facts.gathered_by_month(
             facts.fact_sales(c["sales_details"], c["sales_transactions"], c["customers"], copies=False)
         ),
         "fact_inventory": lambda: facts.fact_inventory(c["inventory_movements"], copies=False),
@@ -140,7 +140,7 @@ def _build_if_changed(spark: SparkSession, cleaned_root: str, warehouse_root: st
 
     def summaries(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
         baskets = facts.fact_baskets(written["fact_sales"], cleaned["sales_transactions"])
-        return {"fact_baskets": facts.with_period_columns(baskets)}
+        return {"fact_baskets": facts.gathered_by_month(baskets)}
 
     periods = {t: ["year", "month"] for t in ("fact_sales", "fact_baskets")}
     version = target.write(tables, source=source, partition_by=periods, derived=summaries)
