@@ -16,9 +16,9 @@ match AS MATERIALIZED (
   WHERE a <> b AND x <> '' AND y <> ''
     AND levenshtein(translate(x, 'åéèêëïîñöøõüúýçğşß', '0123456789#$%&*+=~'), translate(y, 'åéèêëïîñöøõüúýçğşß', '0123456789#$%&*+=~')) <= 2
 ),
-linked AS (
-  SELECT a AS customer_id, LEAST(MIN(b), a) AS group_id FROM match GROUP BY a
-),
-second AS (SELECT m.a AS customer_id, LEAST(MIN(l.group_id), MIN(k.group_id)) AS group_id FROM match m JOIN linked l ON m.b = l.customer_id JOIN linked k ON m.a = k.customer_id GROUP BY m.a),
-third AS (SELECT m.a AS customer_id, LEAST(MIN(l.group_id), MIN(k.group_id)) AS group_id FROM match m JOIN second l ON m.b = l.customer_id JOIN second k ON m.a = k.customer_id GROUP BY m.a)
-SELECT customer_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM third
+reached AS (
+  SELECT a AS customer_id, b AS other FROM match
+  UNION
+  SELECT r.customer_id, m.b FROM reached r JOIN match m ON r.other = m.a
+)
+SELECT customer_id, MIN(other) AS group_id, COUNT(*) AS group_size FROM reached GROUP BY customer_id

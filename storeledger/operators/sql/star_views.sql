@@ -1,7 +1,7 @@
 -- Star schema views over the raw tables, for DuckDB. Each report query in
 -- this folder is appended to this WITH list (bodies start with SELECT, or
 -- with ", name AS (" to add their own views).
-WITH
+WITH RECURSIVE
 st AS (SELECT DISTINCT * FROM sales_transactions),
 sd AS (SELECT DISTINCT * FROM sales_details),
 known_customers AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL),
