@@ -1,12 +1,16 @@
-"""Near-duplicate documents: a Jaccard join on word shingles by MinHash banding.
-
-Documents with the same set of shingles are one node. Each node's signature is
-cut into bands of one length, and nodes that agree in any whole band are
-candidates. The length follows from the threshold alone: the longest by which
-enough of the pairs at the threshold are found. Candidates that the
-signatures support are gathered in groups, whose shingle sets are then compared
-exactly. Links are counted, never listed, so a large group of copies yields one
-row per document.
+"""Near-duplicate documents: a Jaccard join on word shingles by an LSH forest.
+
+Documents with the same set of shingles are one node. Each node has a MinHash
+signature that is cut into labels, one per tree, and a tree is the trie of its
+labels. Nodes that share a long prefix in any tree are compared first. The prefixes
+are then shortened for as long as links like the weakest ones found could still be
+missed, and only prefixes that bring together nodes not linked so far are looked
+at again: dense groups are settled by long prefixes, loose ones by short ones.
+Spark groups the nodes by prefix, so no trie is ever held in one place.
+
+Candidates that the signatures support are gathered in groups, whose shingle sets
+are then compared exactly. Links are counted, never listed, so a large group of
+copies yields one row per document.
 """
 
 from __future__ import annotations
@@ -31,20 +35,33 @@ SIMILARITY = 0.8
 TREES = 20
 DEPTH = 8
 RECALL = 0.999
-# Signatures estimate a similarity within about 0.05; candidates this far below
+# Signatures estimate a similarity within about 0.1; candidates twice as far below
 # the threshold are still compared exactly.
-_SLACK = 0.2
+_ERROR = 0.1
+_SLACK = 2 * _ERROR
 # A large group is compared part by part; two parts are in memory at a time.
 _PART_NODES = 1024
 _PART_SHINGLES = 1_000_000
 
 
 def prefix_length(similarity: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """The longest band, of at most ``depth`` values, by which ``trees`` bands still
+    """The longest prefix, of at most ``depth`` values, by which ``trees`` trees
     find a pair of this similarity with probability ``recall``; 1 if none does."""
     return next((k for k in range(depth, 1, -1) if 1 - (1 - similarity**k) ** trees >= recall), 1)
 
 
+def weakest_link(nodes: int, least_agreement: float | None, similarity: float, recall: float = RECALL) -> float:
+    """The similarity for which the forest must reach ``recall``, judged by the
+    links found so far: ``nodes`` linked nodes whose signatures agree in a share of
+    ``least_agreement`` or more.
+
+    It is the threshold itself until so many nodes are linked that one more link,
+    not seen yet, would be less than the share that may be missed."""
+    if least_agreement is None or nodes * (1 - recall) < 1:
+        return similarity
+    return max(similarity, least_agreement - _ERROR)
+
+
 @lru_cache(maxsize=4)
 def _seeds(n: int) -> tuple[np.ndarray, np.ndarray]:
     seeds = mixed(np.arange(1, 2 * n + 1, dtype=np.uint64))
@@ -60,30 +77,25 @@ def signature(hashes: np.ndarray, size: int) -> np.ndarray:
     return (lowest >> np.uint64(32)).astype(np.uint32)
 
 
-def _sketches(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
-    """Per document: digest and size of its shingle set, a hash of each
-    band and a 16-bit signature. Documents without words have no row."""
+def _sketches(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: digest and size of its shingle set, and its signature, 16 bits
+    of each value, tree after tree. Documents without words have no row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = mixed(np.arange(1, length + 1, dtype=np.uint64))
-        tree = mixed(np.arange(1000, 1000 + trees, dtype=np.uint64))
         for batch in batches:
             rows = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 hashes = shingles(text or "", words)
                 if len(hashes):
-                    values = signature(hashes, trees * length)
-                    paths = mixed((values.reshape(trees, length) * step).sum(axis=1, dtype=np.uint64) + tree)
                     digest = hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
-                    rows.append((doc, digest, len(hashes), paths.view(np.int64), values.astype("<u2").tobytes()))
-            types = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-            columns = zip(*rows, strict=True) if rows else [()] * 5
+                    rows.append((doc, digest, len(hashes), signature(hashes, TREES * DEPTH).astype("<u2").tobytes()))
+            types = [pa.int64(), pa.binary(), pa.int64(), pa.binary()]
+            columns = zip(*rows, strict=True) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["doc_id", "digest", "size", "paths", "signature"],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "digest", "size", "signature"]
             )
 
-    return docs.mapInArrow(sketch, "doc_id long, digest binary, size long, paths array<long>, signature binary")
+    return docs.mapInArrow(sketch, "doc_id long, digest binary, size long, signature binary")
 
 
 def _in_parts(members: DataFrame, parts: Column) -> DataFrame:
@@ -102,8 +114,9 @@ def _in_parts(members: DataFrame, parts: Column) -> DataFrame:
 
 
 def _likely_links(least: float) -> object:
-    """A task that links the nodes of each bucket whose signatures agree in a
-    share of at least ``least``: every node with the first of its cluster."""
+    """A task that links the nodes of each prefix whose signatures agree in a
+    share of at least ``least``: every node with the first of its cluster, and with
+    the share in which it agrees with the node that led to it."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["group", "low", "high"]):
@@ -111,7 +124,7 @@ def _likely_links(least: float) -> object:
             if len(nodes) < 2:
                 continue
             values = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(len(nodes), -1)
-            root = np.arange(len(nodes))
+            root, agreement = np.arange(len(nodes)), np.ones(len(nodes))
             free = root[1:]
             reached = [0]
             while len(free):
@@ -119,17 +132,62 @@ def _likely_links(least: float) -> object:
                     reached, free = [free[0]], free[1:]
                     continue
                 at = reached.pop()
-                alike = (values[free] == values[at]).mean(axis=1) >= least
-                root[free[alike]] = root[at]
+                shares = (values[free] == values[at]).mean(axis=1)
+                alike = shares >= least
+                root[free[alike]], agreement[free[alike]] = root[at], shares[alike]
                 reached += free[alike].tolist()
                 free = free[~alike]
             moved = np.flatnonzero(root != np.arange(len(nodes)))
             if len(moved):
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], ["node", "root"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes[moved]), pa.array(nodes[root[moved]]), pa.array(agreement[moved])],
+                    ["node", "root", "agreement"],
+                )
 
     return links
 
 
+def _new_matches(nodes: DataFrame, length: int, links: DataFrame | None) -> DataFrame:
+    """``group, group_nodes, node, signature``: the nodes (``node, signature``) below
+    each prefix of ``length`` values that brings together nodes which ``links`` do not."""
+
+    def prefix(tree: Column) -> Column:
+        return F.xxhash64(tree, F.substr("signature", tree * 2 * DEPTH + 1, F.lit(2 * length)))
+
+    linked = nodes.withColumn("joined", F.col("node"))
+    if links is not None:
+        first = links.groupBy("node").agg(F.min("root").alias("first"))
+        linked = nodes.join(first, "node", "left").withColumn("joined", F.coalesce("first", "node"))
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), prefix)
+    paths = linked.select("node", "joined", F.explode(prefixes).alias("group"))
+    matched = (
+        paths.groupBy("group")
+        .agg(F.count("*").alias("group_nodes"), F.min("joined").alias("least"), F.max("joined").alias("most"))
+        .where("least < most")
+        .select("group", "group_nodes")
+    )
+    return paths.drop("joined").join(matched, "group").join(nodes, "node")
+
+
+def _likely_groups(nodes: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``node, root`` of the groups that the forest finds among ``nodes``
+    (``node, signature``), in prefixes shortened until ``recall`` is reached."""
+    length, links = DEPTH, None
+    while True:
+        matches = _new_matches(nodes, length, links)
+        found = frozen(
+            _in_parts(matches, F.ceil(F.col("group_nodes") / _PART_NODES))
+            .select("group", "low", "high", "node", "signature")
+            .mapInArrow(_likely_links(similarity - _SLACK), "node long, root long, agreement double")
+        )
+        links = found if links is None else links.union(found)
+        seen = links.agg(F.count_distinct("node"), F.min("agreement")).first()
+        needed = prefix_length(weakest_link(*seen, similarity, recall), recall=recall)
+        if needed >= length:
+            return connected_components(links.select("node", "root"))
+        length = needed
+
+
 def _exact_links(words: int, similarity: float) -> object:
     """A task that compares the shingle sets of each pair of parts: per node its
     number of linked documents and the first node it is connected with there."""
@@ -181,21 +239,12 @@ def near_duplicate_classes(
     is the smallest id that links lead to. A text of fewer words is one shingle.
     Null, empty and blank texts have no links and are classes of their own.
     Other columns of ``docs`` are ignored; ids must be unique."""
-    length = prefix_length(similarity, recall=recall)
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = frozen(_sketches(plain, words, TREES, length))
+    sketches = frozen(_sketches(plain, words))
     nodes = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
 
     firsts = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    paths = firsts.select(F.col("doc_id").alias("node"), F.explode("paths").alias("group"))
-    shared = paths.groupBy("group").agg(F.count("*").alias("group_nodes")).where("group_nodes > 1")
-    buckets = paths.join(shared, "group").join(
-        firsts.select(F.col("doc_id").alias("node"), "signature"), "node"
-    )
-    likely = _in_parts(buckets, F.ceil(F.col("group_nodes") / _PART_NODES)).select(
-        "group", "low", "high", "node", "signature"
-    )
-    candidates = connected_components(likely.mapInArrow(_likely_links(similarity - _SLACK), "node long, root long"))
+    candidates = _likely_groups(firsts.select(F.col("doc_id").alias("node"), "signature"), similarity, recall)
 
     members = candidates.select("node", F.col("root").alias("group")).union(
         candidates.select("root", F.col("root").alias("group")).distinct()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.llm.line_dedup import remove_repeated_passages
-from storeledger.llm.near_duplicates import near_duplicate_classes, prefix_length
+from storeledger.llm.near_duplicates import near_duplicate_classes, prefix_length, weakest_link
 from storeledger.operators.components import connected_components
 from tests.llm.odd import ODD_TEXTS, documents, prose
 
@@ -95,7 +95,7 @@ def test_classes_equal_brute_force(spark):
     chain = [" ".join(prose(330).split()[i * 25 : i * 25 + 230]) for i in range(5)]
     texts = [prose(300, 4000), base, base, changed(base, 10), changed(base, 10, 150), changed(base, *range(0, 300, 9)),
              *chain, "a b", "a b", "a  b", "a c", None, "", " ", *ODD_TEXTS[3:], base.replace("\n", "  ")]
-    found = near_duplicate_classes(documents(spark, texts), recall=0.99999)
+    found = near_duplicate_classes(documents(spark, texts))
     assert sorted(map(tuple, found.collect())) == brute_force(texts)
     assert near_duplicate_classes(documents(spark, texts).limit(0)).count() == 0
 
@@ -116,6 +116,40 @@ def test_prefix_is_shortened_until_recall_is_reached():
     assert prefix_length(0.1, 20, 8, 0.999) == 1
 
 
+def test_prefixes_stay_long_only_where_many_links_are_strong():
+    assert weakest_link(0, None, 0.8) == 0.8
+    assert weakest_link(20, 0.99, 0.8) == 0.8
+    assert weakest_link(5000, 0.7, 0.8) == 0.8
+    assert weakest_link(5000, 0.99, 0.8) == pytest.approx(0.89)
+
+
+def test_pairs_just_above_the_threshold_are_found(spark):
+    texts = []
+    for pair in range(500):
+        words = [f"w{pair}x{i}" for i in range(200)]
+        # Four changed words replace 20 of 196 shingles: a similarity of 176 / 216.
+        texts += [" ".join(words), changed(" ".join(words), 30, 70, 110, 150)]
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    linked = sum(r["n_links"] == 1 and r["class_id"] == r["doc_id"] - r["doc_id"] % 2 for r in rows)
+    assert linked >= 0.998 * len(texts)
+
+
+def test_links_beside_many_strong_ones(spark, monkeypatch):
+    from storeledger.llm import near_duplicates
+
+    lengths = []
+    step = near_duplicates._new_matches
+    monkeypatch.setattr(near_duplicates, "_new_matches", lambda *a: lengths.append(a[1]) or step(*a))
+    strong = [changed(prose(400), i) for i in range(60)]
+    weak = [prose(200, 9000), changed(prose(200, 9000), 30, 70, 110, 150)]
+    found = near_duplicate_classes(documents(spark, strong), recall=0.9)
+    assert sorted(map(tuple, found.collect())) == brute_force(strong)
+    assert lengths == [8]
+    found = near_duplicate_classes(documents(spark, strong + weak))
+    assert sorted(map(tuple, found.collect())) == brute_force(strong + weak)
+    assert lengths == [8, 8, 5]
+
+
 @pytest.mark.parametrize("n", [1, 2, 37])
 def test_components_of_paths_and_stars(spark, n):
     path = [(i, i + 1) for i in range(0, n)]
