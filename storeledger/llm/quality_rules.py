@@ -128,12 +128,13 @@ def apply_quality_rules(
 
     ``base_failed``: fewer than ``least_words`` words, or more than half of them
     in repeated windows. Such documents are not kept and reach no rule. The
-    sample (at most ``sample_rows`` rows) only orders the rules; which documents
-    are kept does not depend on it."""
+    sample (about ``sample_rows`` rows from all over ``docs``) only orders the rules;
+    which documents are kept does not depend on it."""
     counted = measured(docs, id_col, text_col).withColumn(
         "base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
-    sample = measured(docs.limit(sample_rows), id_col, text_col)
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = measured(docs.sample(share, seed=7), id_col, text_col)
     rejected_by = F.when(F.col("base_failed"), "base")
     for rule in by_rejection_per_cost(sample, rules):
         rejected_by = rejected_by.when(F.expr(rule.rejects), rule.name)
