@@ -28,6 +28,8 @@ SAMPLE_QUERIES = 64
 _PROJECTED, _BITS = 8, 7
 # Vectors that a query meets at a time; a wide window is several blocks.
 _LEAST_BLOCK, _MOST_BLOCK = 1024, 16384
+# Queries that a block meets at a time, however many windows reach it.
+_QUERIES = 1024
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -111,15 +113,18 @@ def _best(ids: np.ndarray, x: np.ndarray, query_id: int, query: np.ndarray, roug
 
 def _search(rows: DataFrame, k: int) -> DataFrame:
     """``query_id, vec_id, score`` of the best ``k`` vectors of each query in
-    each group of ``rows`` (group, is_query, vec_id, vector)."""
+    each group of ``rows`` (group, part, vec_id, vector). Part 0 holds the group's
+    vectors; the others hold its queries and are in memory one after another."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, ["group"]):
-            asked = group["is_query"].astype(bool)
-            ids, queries = group["vec_id"][~asked], group["vec_id"][asked]
-            if not len(ids) or not len(queries):
+        group, ids, x = None, None, None
+        for part in whole_groups(batches, ["group", "part"]):
+            if part["part"][0] == 0:
+                group, ids, x = part["group"][0], part["vec_id"], _matrix(part["vector"])
                 continue
-            x, q = _matrix(group["vector"][~asked]), _matrix(group["vector"][asked])
+            if part["group"][0] != group:
+                continue
+            queries, q = part["vec_id"], _matrix(part["vector"])
             for start in range(0, len(q), 256):
                 rough = q[start : start + 256] @ x.T
                 found = [
@@ -136,9 +141,9 @@ def _search(rows: DataFrame, k: int) -> DataFrame:
                 )
 
     return (
-        rows.select("group", F.col("is_query").cast("int").alias("is_query"), "vec_id", "vector")
+        rows.select("group", F.col("part").cast("long").alias("part"), "vec_id", "vector")
         .repartition("group")
-        .sortWithinPartitions("group")
+        .sortWithinPartitions("group", "part")
         .mapInArrow(search, "query_id long, vec_id long, score double")
     )
 
@@ -161,8 +166,8 @@ def _window(vectors: DataFrame, places: DataFrame, queries: DataFrame, curves: i
     # The few sampled queries go to every block of vectors once.
     count = vectors.count()
     blocks = max(1, -(-count // _MOST_BLOCK))
-    spread = sample.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("is_query", F.lit(1))
-    dealt = vectors.withColumns({"group": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), "is_query": F.lit(0)})
+    spread = sample.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("part", F.lit(1))
+    dealt = vectors.withColumns({"group": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), "part": F.lit(0)})
     truth = frozen(_ranked(_search(dealt.unionByName(spread), k), k))
     at = places.select("curve", F.col("vec_id").alias("query_id"), F.col("place").alias("query_place"))
     apart = (
@@ -227,14 +232,14 @@ def nearest_neighbours(
 
     used_places = places.where(F.col("curve") < used)
     placed = used_places.join(vectors, "vec_id").select(
-        group(F.floor(F.col("place") / size)).alias("group"), F.lit(0).alias("is_query"), "vec_id", "vector"
+        group(F.floor(F.col("place") / size)).alias("group"), F.lit(0).alias("part"), "vec_id", "vector"
     )
     first_block = F.greatest(F.floor((F.col("place") - width) / size), F.lit(0))
     last_block = F.least(F.floor((F.col("place") + width) / size), F.lit(last))
     asked = (
         used_places.join(queries, "vec_id")
         .withColumn("block", F.explode(F.sequence(first_block, last_block)))
-        .select(group(F.col("block")).alias("group"), F.lit(1).alias("is_query"), "vec_id", "vector")
+        .select(group(F.col("block")).alias("group"), (F.floor(F.col("place") / _QUERIES) + 1).alias("part"), "vec_id", "vector")
     )
     return _ranked(_search(placed.unionByName(asked), k), k)
 

@@ -21,6 +21,21 @@ def test_curve_visits_every_cell_by_single_steps():
         assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_queries_meet_a_block_in_parts(spark, monkeypatch):
+    from storeledger.llm import nearest
+
+    random = np.random.default_rng(4)
+    vectors = {i: [float(a) for a in v] for i, v in enumerate(random.normal(size=(300, 12)))}
+    df = spark.createDataFrame([(i, v, "") for i, v in vectors.items()], SCHEMA)
+
+    def found():
+        return sorted(map(tuple, nearest_neighbours(df, F.lit(True), k=5, recall=1.0).collect()))
+
+    whole = found()
+    monkeypatch.setattr(nearest, "_QUERIES", 16)
+    assert found() == whole and len(whole) == 5 * len(vectors)
+
+
 def test_recall_on_clustered_vectors(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(40, 16))
