@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.dates import mixed_date
 from storeledger.operators.components import connected_components
 
 EDITS = 2
+# Names that share two traits are all compared with each other up to this number.
+CROWD = 1000
 _TRAITS = ("born", "phone", "postcode")
 
 
@@ -27,14 +29,54 @@ def comparable_forms(forms: DataFrame) -> DataFrame:
     ).where("name IS NOT NULL")
 
 
-def duplicate_members(forms: DataFrame, edits: int = EDITS) -> DataFrame:
+def _own_pieces(edits: int) -> Column:
+    """A name cut into ``edits + 1`` pieces, each with its number and the name's length."""
+    return F.array(*[_piece(F.length("name"), i, edits + 1) for i in range(edits + 1)])
+
+
+def _pieces_within(edits: int) -> Column:
+    """Every piece by which a name may share with one that is as long or up to
+    ``edits`` characters shorter: where it stands there, or up to ``edits`` aside."""
+    shifts = range(-edits, edits + 1)
+    found = [_piece(F.length("name") - d, i, edits + 1, s) for d in range(edits + 1) for i in range(edits + 1) for s in shifts]
+    return F.array_distinct(F.array_compact(F.array(*found)))
+
+
+def _piece(length: Column, i: int, pieces: int, shift: int = 0) -> Column:
+    start, end = (F.floor(length * k / pieces).cast("int") for k in (i, i + 1))
+    text = F.col("name").substr(start + shift + 1, end - start)
+    inside = (start + shift >= 0) & (end + shift <= F.length("name"))
+    return F.when(inside, F.concat_ws("|", length.cast("string"), F.lit(str(i)), text))
+
+
+def near_names(named: DataFrame, edits: int, crowd: int) -> DataFrame:
+    """Pairs ``node, root`` of members with near names under one ``key``.
+
+    Where a key has more than ``crowd`` names, only names with a piece in common are
+    compared. That loses no pair: of ``edits + 1`` pieces, as many edits leave one whole."""
+    crowds = named.groupBy("key").agg(F.count("*").alias("names")).where(F.col("names") > crowd)
+    marked = named.join(crowds, "key", "left")
+
+    def side(pieces: Column, suffix: str) -> DataFrame:
+        meets = F.when(F.col("names").isNull(), F.array(F.lit(""))).otherwise(pieces)
+        return marked.select("key", F.explode(meets).alias("piece"), F.col("member").alias(f"member_{suffix}"), F.col("name").alias(f"name_{suffix}"))
+
+    a, b = F.col("member_a"), F.col("member_b")
+    once = F.when(F.col("piece") == "", a < b).otherwise(a != b)
+    near = once & (F.levenshtein("name_a", "name_b", edits) >= 0)
+    return side(_own_pieces(edits), "a").join(side(_pieces_within(edits), "b"), ["key", "piece"]).where(near).select(b.alias("node"), a.alias("root"))
+
+
+def duplicate_members(forms: DataFrame, edits: int = EDITS, crowd: int = CROWD) -> DataFrame:
     """``customer_id, group_id, group_size`` of every member who matches another:
     names at most ``edits`` edits apart, and two of birth date, phone and postcode
     alike. Matches of matches belong to the same group, named by its lowest id.
 
     Members meet by the two traits that they share, never by name, so a common name
     is no hot key; nor is a phone that many share, since it takes a second trait.
-    Forms that are alike in all that counts are one before they are compared."""
+    Where many share both, as with a made-up phone and birthday, equal names are one
+    before they are compared, and names only meet by their pieces. Forms that are
+    alike in all that counts are one from the start."""
     people = comparable_forms(forms)
     same = people.groupBy("name", *_TRAITS).agg(F.min("customer_id").alias("member"))
     keys = [
@@ -42,9 +84,9 @@ def duplicate_members(forms: DataFrame, edits: int = EDITS) -> DataFrame:
         for a, b in combinations(_TRAITS, 2)
     ]
     keyed = same.select("member", "name", F.explode(F.array_compact(F.array(*keys))).alias("key"))
-    left, right = (keyed.select("key", F.col("member").alias(f"member_{s}"), F.col("name").alias(f"name_{s}")) for s in "ab")
-    near = (F.col("member_a") < F.col("member_b")) & (F.levenshtein("name_a", "name_b", edits) >= 0)
-    pairs = left.join(right, "key").where(near).select(F.col("member_b").alias("node"), F.col("member_a").alias("root"))
+    named = keyed.groupBy("key", "name").agg(F.min("member").alias("member"))
+    namesakes = keyed.join(named.withColumnRenamed("member", "root"), ["key", "name"]).where("member <> root")
+    pairs = near_names(named, edits, crowd).union(namesakes.select("member", "root"))
 
     known = F.expr(" + ".join(f"int({t} IS NOT NULL)" for t in _TRAITS)) >= 2
     first = F.min("customer_id").over(Window.partitionBy("name", *_TRAITS))

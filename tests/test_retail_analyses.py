@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators import availability, elasticity, lot_costs, past_tiers, reach
 from storeledger.operators.cube import sales_cube
-from storeledger.operators.duplicate_members import duplicate_members
+from storeledger.operators.duplicate_members import duplicate_members, near_names
 from storeledger.plans import jobs, queries
 from storeledger.schemas import JOB_DDL
 from tests.compare import duck
@@ -137,3 +137,19 @@ def test_stock_outs_are_written(spark, sf001):
     outs = TableSet(spark, f"{work_root(spark, sf001)}/stock_availability").read()["stock_outs"]
     assert outs.count() == report.agg(F.sum("stockouts")).first()[0] > 0
     assert outs.where("date_diff(last_day, first_day) + 1 <> days").count() == 0
+
+
+def test_crowds_with_the_same_traits(spark):
+    """Made-up names under one phone and birthday: comparing by pieces loses no match."""
+    make = np.random.default_rng(8)
+    names = {"".join(make.choice(list("ab é"), make.integers(1, 14))) for _ in range(200)}
+    named = spark.createDataFrame([("k", name, i) for i, name in enumerate(sorted(names))], "key string, name string, member long")
+    for edits in (0, 1, 2, 3):
+        by_pieces, all_pairs = (
+            {tuple(sorted(r)) for r in near_names(named, edits, crowd).collect()} for crowd in (5, 1000)
+        )
+        assert by_pieces == all_pairs and bool(all_pairs) == (edits > 0)
+
+    forms = [(i, "Kim Soo" if i % 2 else "Ada Montgomery", "1900-01-01", "000", str(i)) for i in range(60)]
+    found = rows(duplicate_members(spark.createDataFrame(forms, JOB_DDL["member_forms"]), crowd=1))
+    assert found == sorted([(i, i % 2, 30) for i in range(60)], key=str)
