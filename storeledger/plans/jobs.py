@@ -101,7 +101,7 @@ def incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
         raw_source.stream_path(root, "sales_details"),
         raw_source.stream_path(root, "sales_transactions"),
         raw_source.read_raw_table(spark, root, "customers"),
-        _load_folder(spark, root, ("sales_details", "sales_transactions"), "incremental"),
+        _load_folder(spark, root, ("sales_details", "sales_transactions"), "sales_load"),
     )
     return loader.run_until_caught_up()
 

@@ -4,22 +4,26 @@ Basket lines and basket headers arrive as two file streams in any split and
 order; a line may come before its header and any row may come again. Each
 micro-batch is handled in ``foreachBatch``:
 
-1. its raw rows are landed in staging, in a folder of their own per epoch;
+1. its raw rows are landed in staging, in a folder of their own per epoch and
+   range of basket ids;
 2. every basket that the batch touches is recomputed from all its staged rows
    with the batch fact logic (:func:`storeledger.operators.facts.fact_sales`):
    duplicates count once, lines wait until their header is staged, and a late
-   line spreads the basket discount anew;
+   line spreads the basket discount anew. Only the ranges that hold touched
+   baskets are read, so a batch of new baskets costs the same however long the
+   load has been running;
 3. the recomputed baskets are written as the epoch's own part of the fact.
 
 A reader takes each basket from the newest epoch that has it. No step changes
 files of another epoch, so a crash can lose nothing, and a replayed epoch, for
 which the stream's checkpoint records the same files, replaces only itself.
-``compact`` merges the parts into one; readers use it once it is complete.
+``compact`` merges the parts of the fact and of staging into one each; readers and
+later batches use them once they are complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
@@ -49,6 +53,13 @@ FACT_SCHEMA = StructType(
     ]
 )
 _EPOCH = StructField("epoch", LongType())
+_ID_RANGE = StructField("id_range", LongType())
+_STAGED = {"lines": "sales_details", "headers": "sales_transactions"}
+
+# Basket ids per folder of staging.
+RANGE_BASKETS = 1_000_000
+# Batches after which the parts are merged.
+MERGE_EVERY = 50
 
 
 class IncrementalSalesLoad:
@@ -62,6 +73,8 @@ class IncrementalSalesLoad:
         customers: DataFrame,
         target_root: str,
         max_files_per_trigger: int | None = None,
+        range_baskets: int = RANGE_BASKETS,
+        merge_every: int = MERGE_EVERY,
     ):
         self.spark = spark
         self.lines_path = lines_path
@@ -69,6 +82,8 @@ class IncrementalSalesLoad:
         self.customers = customers
         self.root = target_root.rstrip("/")
         self.max_files = max_files_per_trigger
+        self.range_baskets = range_baskets
+        self.merge_every = merge_every
 
     def _source(self, path: str, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(raw_schema(table))
@@ -93,24 +108,48 @@ class IncrementalSalesLoad:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
+    def _merged(self) -> tuple[int, dict[str, DataFrame]]:
+        """The merged tables and the epoch up to which they stand for all parts."""
+        merged = TableSet(self.spark, f"{self.root}/compacted")
+        until = merged.source()
+        return (-1, {}) if until is None else (int(until), merged.read())
+
+    def _parts(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        """All rows of a table with their epoch, merged ones with that of the merge."""
+        until, merged = self._merged()
+        parts = self._read(folder, schema).where(F.col("epoch") > until)
+        return parts.unionByName(merged[name].withColumn("epoch", F.lit(until).cast("long"))) if merged else parts
+
+    def _staged(self, name: str) -> DataFrame:
+        return self._parts(name, f"staging/{name}", StructType([*raw_schema(_STAGED[name]).fields, _ID_RANGE]))
+
+    def staged_rows(self, name: str, touched: DataFrame, until: int) -> DataFrame:
+        """The ``lines`` or ``headers`` of the ``touched`` baskets that have arrived
+        up to an epoch, from the folders of their ranges alone."""
+        ranges = [r[0] for r in touched.select(self._id_range()).distinct().collect()]
+        return (
+            self._staged(name)
+            .where(F.col("id_range").isin(ranges) & (F.col("epoch") <= until))
+            .drop("epoch", "id_range")
+            .join(touched, "transaction_id", "left_semi")
+        )
+
+    def _id_range(self) -> Column:
+        return F.expr(f"transaction_id DIV {self.range_baskets}").alias("id_range")
+
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             lines = batch.where("line IS NOT NULL").select("line.*")
             headers = batch.where("header IS NOT NULL").select("header.*")
             for name, rows in (("lines", lines), ("headers", headers)):
-                rows.write.mode("overwrite").parquet(f"{self.root}/staging/{name}/epoch={epoch_id}")
-            touched = lines.select("transaction_id").union(headers.select("transaction_id")).distinct()
-            staged = [
-                self._read(f"staging/{name}", raw_schema(table))
-                .where(F.col("epoch") <= epoch_id)
-                .drop("epoch")
-                .join(touched, "transaction_id", "left_semi")
-                for name, table in (("lines", "sales_details"), ("headers", "sales_transactions"))
-            ]
+                # By id, so that a task writes to few folders.
+                staged = rows.select("*", self._id_range()).repartitionByRange("transaction_id")
+                staged.write.mode("overwrite").partitionBy("id_range").parquet(f"{self.root}/staging/{name}/epoch={epoch_id}")
+            touched = lines.select("transaction_id").union(headers.select("transaction_id")).dropna().distinct()
             # Customers are looked up on reading, so that one who is added later
             # counts for earlier baskets too.
-            fresh = facts.fact_sales(*staged, customers=None)
+            fresh = facts.fact_sales(*(self.staged_rows(name, touched, epoch_id) for name in _STAGED), customers=None)
             fresh.write.mode("overwrite").parquet(f"{self.root}/fact/epoch={epoch_id}")
         finally:
             batch.unpersist()
@@ -127,27 +166,37 @@ class IncrementalSalesLoad:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+        if self._newest_epoch() - self._merged()[0] >= self.merge_every:
+            self.compact()
         return self.read()
 
+    def _newest_epoch(self) -> int:
+        """The last epoch that has written baskets; -1 before the first."""
+        newest = self._read("fact", FACT_SCHEMA).agg(F.max("epoch")).first()[0]
+        return -1 if newest is None else newest
+
     def _newest(self) -> DataFrame:
         """Each basket's rows from the newest epoch that has it."""
-        parts = self._read("fact", FACT_SCHEMA)
-        merged = TableSet(self.spark, f"{self.root}/compacted")
-        if merged.latest() is not None:
-            # The merged rows stand for all epochs up to the one they name.
-            until = int(merged.source())
-            parts = parts.where(F.col("epoch") > until).union(merged.read()["fact"].withColumn("epoch", F.lit(until)))
+        parts = self._parts("fact", "fact", FACT_SCHEMA)
         newest = parts.groupBy("transaction_id").agg(F.max("epoch").alias("epoch"))
         return parts.join(newest, ["transaction_id", "epoch"])
 
     def compact(self) -> None:
-        """Merge all parts of the fact into one table, so that readers need not
-        look through many. Run it while no batch is being loaded."""
-        newest = self._newest()
-        until = self._read("fact", FACT_SCHEMA).agg(F.max("epoch")).first()[0]
-        if until is not None:
-            rows = newest.select(*facts.FACT_SALES_COLUMNS)
-            TableSet(self.spark, f"{self.root}/compacted").write({"fact": rows}, source=str(until))
+        """Merge all parts, so that readers and later batches need not look through
+        many. Run it while no batch is being loaded; a load that has caught up does
+        so by itself after every ``merge_every`` batches."""
+        until = self._newest_epoch()
+        if until < 0:
+            return
+        staged = {
+            name: self._staged(name).where(F.col("epoch") <= until).drop("epoch").repartitionByRange("transaction_id")
+            for name in _STAGED
+        }
+        TableSet(self.spark, f"{self.root}/compacted").write(
+            {"fact": self._newest().select(*facts.FACT_SALES_COLUMNS), **staged},
+            source=str(until),
+            partition_by={name: ["id_range"] for name in _STAGED},
+        )
 
     def read(self) -> DataFrame:
         """The loaded fact (empty before the first basket is complete)."""

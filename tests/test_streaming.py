@@ -92,3 +92,29 @@ def test_named_load_follows_replaced_files(spark, tmp_path):
         for _ in range(2):
             got = jobs.incremental_sales_load(spark, str(tmp_path))
             assert got.count() == want.count() and got.subtract(want).count() == 0
+
+
+def test_batches_read_only_their_ranges(spark):
+    """Staged rows of other baskets are not read, before and after parts are merged."""
+    base, folder = tempfile.mkdtemp(prefix="run-"), data_dir("sf0.001")
+    tables = [spark.read.schema(raw_schema(t)).parquet(f"{folder}/{t}.parquet") for t in ("sales_details", "sales_transactions")]
+    customers = spark.read.parquet(f"{folder}/customers.parquet")
+    want = facts.fact_sales(*tables, customers)
+    loader = IncrementalSalesLoad(
+        spark, f"{base}/lines/*", f"{base}/headers/*", customers, f"{base}/out", range_baskets=500, merge_every=2
+    )
+    for k in range(2):
+        for df, name in zip(tables, ("lines", "headers")):
+            # Half of the lines arrives with each batch, and half of the headers.
+            column = "detail_id" if name == "lines" else "transaction_id"
+            df.where(F.pmod(column, F.lit(2)) == k).coalesce(1).write.parquet(f"{base}/{name}/{k}")
+        got = loader.run_until_caught_up()
+    assert got.count() == want.count() and got.subtract(want).count() == 0
+    assert loader._merged()[0] == 1
+
+    one = spark.createDataFrame([(250,)], "transaction_id long")
+    rows = loader.staged_rows("lines", one, 9)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    scans = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    assert scans and all("id_range" in filters for filters in scans)
+    assert rows.distinct().count() == tables[0].where("transaction_id = 250").distinct().count() > 0
