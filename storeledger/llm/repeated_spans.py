@@ -32,6 +32,8 @@ WINDOW = 13
 SEED_WORDS = 5
 # Seeds that more rows of one batch than this share are dealt out by their windows.
 _CROWD = 64
+# About so many windows are sorted at a time.
+_SORTED = 500_000
 # Windows are compared by their seed (64 bits) and these bytes of their own hash.
 _PRINT_BYTES = 5
 
@@ -71,7 +73,20 @@ class Windows(NamedTuple):
 
 
 def repeated(windows: Windows) -> np.ndarray:
-    """Whether a smaller document among them has the same window."""
+    """Whether a smaller document among them has the same window.
+
+    Equal windows have equal seeds, so the windows are compared in parts by their
+    seed: what sorting takes beside the windows themselves stays small."""
+    found = np.zeros(len(windows.seed), bool)
+    parts = len(found) // _SORTED + 1
+    part = (windows.seed.view(np.uint64) % np.uint64(parts)).astype(np.uint16) if parts > 1 else np.zeros(len(found), np.uint16)
+    for i in range(parts):
+        chosen = np.flatnonzero(part == i)
+        found[chosen] = _repeated(Windows(*(c[chosen] for c in windows)))
+    return found
+
+
+def _repeated(windows: Windows) -> np.ndarray:
     order = np.lexsort((windows.print, windows.seed))
     seed, print_ = windows.seed[order], windows.print[order]
     starts = np.flatnonzero(np.append(True, (seed[1:] != seed[:-1]) | (print_[1:] != print_[:-1])))
@@ -114,15 +129,21 @@ def _seed_rows(window: int, seed_words: int) -> object:
     hashes of the windows around it; and the repeats within the batch."""
 
     def read(ids: pa.Array, texts: pa.Array) -> Windows:
-        parts = []
-        for doc, text in zip(ids.to_pylist(), texts.to_pylist(), strict=True):
-            hashes = word_hashes(text or "")
+        seeds, prints, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
+        for doc, text in zip(ids.to_pylist(), texts, strict=True):
+            hashes = word_hashes(text.as_py() or "")
             if doc is not None and len(hashes) >= window:
-                at = window_seeds(hashes, window, seed_words)
-                size = len(at)
-                parts.append((_runs(hashes, seed_words)[at], _runs(hashes, window), np.full(size, doc), np.arange(size)))
-        empty = (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-        return Windows(*map(np.concatenate, zip(*parts, strict=True))) if parts else Windows(*empty)
+                seeds.append(_runs(hashes, seed_words)[window_seeds(hashes, window, seed_words)])
+                prints.append(_runs(hashes, window))
+                docs.append(doc)
+        sizes = np.array([len(s) for s in seeds[1:]], np.int64)
+        # One column after the other, so that only one is held twice.
+        seed = np.concatenate(seeds)
+        seeds.clear()
+        print_ = np.concatenate(prints)
+        prints.clear()
+        start = np.arange(len(seed)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return Windows(seed, print_, np.repeat(np.array(docs, np.int64), sizes), start)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +152,9 @@ def _seed_rows(window: int, seed_words: int) -> object:
             doc, start, words = _spans(windows.doc[known], windows.start[known], window)
             yield _batch(_SEEDS, len(doc), key=mixed(doc.astype(np.uint64)).view(np.int64), doc_id=doc, start=start, words=words)
 
-            seed, prints, doc, start = (c[~known] for c in windows)
+            columns = list(windows)
+            del windows
+            seed, prints, doc, start = (columns.pop(0)[~known] for _ in range(4))
             new = np.append(True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))
             new = np.flatnonzero(new[: len(seed)])
             rows = _binary(prints.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_PRINT_BYTES], new)

@@ -1,7 +1,9 @@
 """Passages of earlier documents against a search through all windows."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from storeledger.llm import repeated_spans as spans
@@ -59,3 +61,18 @@ def test_repeats_are_as_long_as_they_go(spark):
     texts = [" ".join(base), " ".join(["x", *base[10:40], "y", *base[50:62], "z", *base[70:83]])]
     rows = spans.repeated_spans(documents(spark, texts)).collect()
     assert [(r["doc_id"], [tuple(s) for s in r["repeats"]]) for r in rows] == [(1, [(1, 30), (45, 13)])]
+
+
+def test_comparing_windows_takes_little_memory_beside_them():
+    rng = np.random.default_rng(5)
+    n = 2_000_000
+    seed, doc = rng.integers(0, 1000, n).astype(np.uint64), rng.integers(0, 9, n)
+    windows = spans.Windows(seed, seed * np.uint64(3), doc, np.arange(n))
+    first = np.full(1000, 9)
+    np.minimum.at(first, seed.astype(int), doc)
+    tracemalloc.start()
+    seen = spans.repeated(windows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(seen, doc > first[seed.astype(int)])
+    assert peak < 32 * n
