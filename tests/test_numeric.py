@@ -4,7 +4,7 @@ import random
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
-from storeledger.functions.numeric import allocate_cents, round_ratio
+from storeledger.functions.numeric import allocate_cents, round_ratio, with_allocated_cents
 
 
 def _half_even_cents(total: Decimal, weight: Decimal, s: Decimal) -> Decimal:
@@ -38,6 +38,7 @@ def test_allocate_cents_matches_fraction(spark):
     got = df.select("t", "w", "s", allocate_cents("t", "w", "s").alias("a")).collect()
     for r in got:
         assert r["a"] == _half_even_cents(r["t"], r["w"], r["s"]), r
+    assert with_allocated_cents(df, "a", "t", "w", "s").collect() == got
 
 
 def test_round_ratio_rules(spark):
