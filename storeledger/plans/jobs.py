@@ -68,10 +68,15 @@ def export_csv(spark: SparkSession, root: str, out_root: str | None = None) -> D
     counted while they are written."""
     out_root = (out_root or f"{work_root(spark, root)}/csv").rstrip("/")
     raw = raw_source.read_raw_tables(spark, root)
+    keys_root = f"{work_root(spark, root)}/csv_keys/{uuid.uuid4().hex}"
     rows = []
     for t in RAW_TABLES:
+        # Written out, the keys have a known size: few are sent to the rows of the table.
+        repeated = cleaning.keys_on_many_rows(raw[t])
+        repeated.write.parquet(f"{keys_root}/{t}")
+        once = cleaning.dedup_rows_by_keys(raw[t], spark.read.schema(repeated.schema).parquet(f"{keys_root}/{t}"))
         written = Observation(f"csv_{t}")
-        cleaned = cleaning.clean_table(t, raw[t]).observe(written, F.count(F.lit(1)).alias("rows"))
+        cleaned = cleaning.normalise(t, once).observe(written, F.count(F.lit(1)).alias("rows"))
         write_csv(cleaned, f"{out_root}/{t}")
         rows.append((t, int(written.get["rows"])))
     return spark.createDataFrame(rows, "table_name string, rows_written long")

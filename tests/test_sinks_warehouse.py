@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,24 @@ def test_tables_follow_the_newest_input(spark, tmp_path):
     after = {r["table_name"]: r["rows"] for r in jobs.build_warehouse(spark, str(raw)).collect()}
     assert before["fact_sales"] == lines["sf0.001"] and 0 < after["fact_sales"] <= 100
     assert queries.fact_sales(spark, str(raw)).count() == after["fact_sales"]
+
+
+def test_a_report_writes_only_the_tables_that_it_reads(spark, tmp_path):
+    raw = tmp_path / "raw"
+    shutil.copytree(data_dir("sf0.001"), raw)
+    work = Path(warehouse.work_root(spark, str(raw)).removeprefix("file:"))
+    shares = queries.channel_share(spark, str(raw)).collect()
+    assert [p.name for p in work.iterdir()] == ["tables"]
+    assert [p.name for p in (work / "tables").iterdir()] == ["fact_baskets"]
+    # Read from the whole warehouse, the report is the same.
+    queries.star_for(spark, str(raw), complete=True)
+    assert queries.channel_share(spark, str(raw)).collect() == shares
+
+
+def test_rows_with_a_key_of_their_own_stay_when_copies_are_removed(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c"), (None, "d"), (None, "d"), (None, None)]
+    df = spark.createDataFrame(rows, "id long, name string")
+    repeated = cleaning.keys_on_many_rows(df)
+    assert sorted(r["id"] for r in repeated.collect()) == [1, 2]
+    once = cleaning.dedup_rows_by_keys(df, repeated)
+    assert sorted(once.collect(), key=str) == sorted(df.distinct().collect(), key=str)
