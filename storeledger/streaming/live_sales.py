@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.dates import date_from_key
 from storeledger.operators import facts
+from storeledger.operators.common import task_count
 from storeledger.schemas import TILL_MESSAGES
 from storeledger.session import path_exists
 
@@ -40,7 +41,7 @@ def message_baskets(messages: DataFrame) -> DataFrame:
         .select("transaction_id", "detail_id", "line.*")
         .where("quantity IS NOT NULL AND unit_price IS NOT NULL AND unit_cost IS NOT NULL")
     )
-    fact = facts.fact_sales(lines, newest, customers=None, copies=False)
+    fact = facts.fact_sales(lines, newest, customers=None, copies=False, tasks=task_count(messages))
     counted = fact.groupBy("transaction_id").agg(
         F.lit(1).cast("long").alias("baskets"),
         F.sum("quantity").alias("units"),

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from storeledger.functions.dates import mixed_date
-from storeledger.operators import cleaning, facts, inventory
+from storeledger.operators import cleaning, common, facts, inventory
 from storeledger.schemas import raw_schema
 
 
@@ -140,3 +140,23 @@ def test_empty_inputs(spark):
     assert sales.best_day(common.to_baskets(fact)).count() == 0
     assert sales.peak_vs_rest(common.to_baskets(fact)).count() == 0
     assert fact.agg(F.count(F.lit(1))).first()[0] == 0
+
+
+def test_more_sale_lines_get_more_tasks(spark, monkeypatch):
+    """A task handles a bounded number of rows, and copies still count once."""
+    lines = spark.range(400).selectExpr(
+        "id % 200 AS detail_id", "id % 100 AS transaction_id", "1L AS product_id", "2 AS quantity",
+        "CAST(5 AS DECIMAL(12,2)) AS unit_price", "CAST(3 AS DECIMAL(12,2)) AS unit_cost", "CAST(10 AS DECIMAL(14,2)) AS line_total",
+    )
+    headers = spark.range(200).selectExpr(
+        "id % 100 AS transaction_id", "1L AS store_id", "IF(id % 2 = 0, 7L, 8L) AS customer_id", "'2024-05-01' AS transaction_date",
+        "'offline' AS channel", "'cash' AS payment_method", "CAST(1 AS DECIMAL(14,2)) AS discount_amount", "CAST(19 AS DECIMAL(14,2)) AS total_amount",
+    )
+    customers = spark.createDataFrame([(7,)], "customer_id long")
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 20)
+    fact = facts.fact_sales(lines, headers, customers)
+    assert fact.rdd.getNumPartitions() == 20
+    rows = fact.collect()
+    assert sorted(r["detail_id"] for r in rows) == list(range(200))
+    assert {(r["transaction_id"] % 2, r["customer_id"]) for r in rows} == {(0, 7), (1, None)}
+    assert {r["net_revenue"] for r in rows} == {Decimal("9.50")}
