@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.dates import date_from_key
-from storeledger.operators.common import money_sum
+from storeledger.operators.common import money_sum, task_count
 
 LEVELS = {"all_stores": "store_id", "all_categories": "category_id", "all_months": "month"}
 
@@ -22,7 +22,7 @@ def sales_cube(fact: DataFrame, products: DataFrame) -> DataFrame:
     category = products.groupBy("product_id").agg(F.max("category_id").alias("category_id"))
     sums = [F.sum("units").cast("long").alias("units"), money_sum("revenue").alias("revenue"), money_sum("profit").alias("profit")]
     # By basket once: the parts of a basket and its first one need no other shuffle.
-    lines = fact.join(category, "product_id", "left").repartition("transaction_id").select(
+    lines = fact.join(category, "product_id", "left").repartition(task_count(fact), "transaction_id").select(
         "transaction_id", "store_id", "category_id", "date_key",
         F.col("quantity").alias("units"), F.col("net_revenue").alias("revenue"), F.col("gross_profit").alias("profit"),
     )
