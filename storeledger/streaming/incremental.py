@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from storeledger.operators import facts
+from storeledger.operators.common import task_count
 from storeledger.schemas import raw_schema
 from storeledger.session import path_exists
 from storeledger.sources.sinks import TableSet
@@ -149,7 +150,13 @@ class IncrementalSalesLoad:
             touched = lines.select("transaction_id").union(headers.select("transaction_id")).dropna().distinct()
             # Customers are looked up on reading, so that one who is added later
             # counts for earlier baskets too.
-            fresh = facts.fact_sales(*(self.staged_rows(name, touched, epoch_id) for name in _STAGED), customers=None)
+            # The batch's own rows are at hand; only those of earlier batches are looked up,
+            # or all if the merged parts have this batch already.
+            until = epoch_id if self._merged()[0] >= epoch_id else epoch_id - 1
+            known = [
+                rows.unionByName(self.staged_rows(name, touched, until)) for name, rows in (("lines", lines), ("headers", headers))
+            ]
+            fresh = facts.fact_sales(*known, customers=None, tasks=task_count(batch))
             fresh.write.mode("overwrite").parquet(f"{self.root}/fact/epoch={epoch_id}")
         finally:
             batch.unpersist()
@@ -178,6 +185,8 @@ class IncrementalSalesLoad:
     def _newest(self) -> DataFrame:
         """Each basket's rows from the newest epoch that has it."""
         parts = self._parts("fact", "fact", FACT_SCHEMA)
+        if parts.select("epoch").distinct().count() < 2:
+            return parts
         newest = parts.groupBy("transaction_id").agg(F.max("epoch").alias("epoch"))
         return parts.join(newest, ["transaction_id", "epoch"])
 
