@@ -137,3 +137,5 @@ def test_rows_with_a_key_of_their_own_stay_when_copies_are_removed(spark):
     assert sorted(r["id"] for r in repeated.collect()) == [1, 2]
     once = cleaning.dedup_rows_by_keys(df, repeated)
     assert sorted(once.collect(), key=str) == sorted(df.distinct().collect(), key=str)
+    counted = cleaning.count_copies_by_keys(df, repeated)
+    assert sorted(counted.collect(), key=str) == sorted(cleaning.count_copies(df).collect(), key=str)
