@@ -30,9 +30,11 @@ def lot_costing(fact: DataFrame, lots: DataFrame) -> DataFrame:
 
     arrivals = pair.orderBy(F.col("arrived").asc_nulls_last(), "lot_id").rowsBetween(*before)
     value = (F.col("quantity") * F.col("unit_cost")).cast("decimal(24,2)")
+    # Copies of a lot lie together once lots are dealt by pair, as the running sums need them.
     received = (
-        lots.distinct()
-        .where("quantity > 0")
+        lots.where("quantity > 0")
+        .repartition("store_id", "product_id")
+        .dropDuplicates()
         .withColumn("arrived", mixed_date("arrived_date"))
         .withColumn("at", F.coalesce(F.sum("quantity").over(arrivals), F.lit(0)))
         .withColumn("paid", F.coalesce(F.sum(value).over(arrivals), F.lit(0)).cast("decimal(24,2)"))

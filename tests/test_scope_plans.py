@@ -132,3 +132,21 @@ def test_basket_and_product_reports_shuffle_once(spark):
         queries.release(spark)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set(queries.KEEP_CONF, "true")
+
+
+def test_lot_costs_derive_only_the_goods_sold(spark):
+    """Without a written fact no buyer is looked up; lots are dealt once."""
+    from storeledger.operators.lot_costs import lot_costing
+    from storeledger.plans.star import Star
+    from storeledger.sources.raw import read_raw_table
+
+    star = Star.from_raw(spark, data_dir("sf0.001"))
+    lots = read_raw_table(spark, data_dir("sf0.001"), "delivery_lots")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        goods = star.sold_goods
+        plan = _plan(lot_costing(goods, lots))
+        assert "customers.parquet" not in plan and plan.count("Exchange hashpartitioning") == 5
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(goods.collect(), key=str) == sorted(star.fact_sales.select(*goods.columns).collect(), key=str)
