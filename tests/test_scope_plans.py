@@ -150,3 +150,10 @@ def test_lot_costs_derive_only_the_goods_sold(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sorted(goods.collect(), key=str) == sorted(star.fact_sales.select(*goods.columns).collect(), key=str)
+
+
+def test_many_rows_are_written_by_month_where_they_lie(spark):
+    rows = spark.range(1000).select(F.col("id"), (F.lit(20240001) + (F.col("id") % 12 + 1) * 100).alias("date_key"))
+    few, many = (facts.gathered_by_month(rows, tasks) for tasks in (4, 400))
+    assert "REBALANCE" in _plan(few) and "Exchange" not in _plan(many)
+    assert sorted(few.collect()) == sorted(many.collect())
