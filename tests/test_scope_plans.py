@@ -157,3 +157,16 @@ def test_many_rows_are_written_by_month_where_they_lie(spark):
     few, many = (facts.gathered_by_month(rows, tasks) for tasks in (4, 400))
     assert "REBALANCE" in _plan(few) and "Exchange" not in _plan(many)
     assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_numbering_reads_what_made_the_rows_once(spark):
+    from storeledger.operators.keys import dense_number
+
+    rows = spark.range(1000).select((F.col("id") % 500).alias("k"), (F.col("id") % 500 * 2).alias("v")).distinct()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        numbered = dense_number(rows, "n", "k", bounds_from=rows.select("k"))
+        assert _plan(numbered).count("ReusedExchange") >= 1
+        assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 501))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
