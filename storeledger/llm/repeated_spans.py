@@ -36,6 +36,8 @@ _CROWD = 64
 _SORTED = 500_000
 # Windows are compared by their seed (64 bits) and these bytes of their own hash.
 _PRINT_BYTES = 5
+# Documents with repeats are marked in so many bits, 8 MB in all.
+_MARKS = 1 << 26
 
 _SEEDS = "key long, doc_id long, start int, prints binary, seed long, words int"
 _SETTLED = "doc_id long, start int, words int, seed long, print long"
@@ -264,6 +266,18 @@ def repeated_spans(
     )
 
 
+def marked(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``: true for each whose doc_id is in ``found``, and for few others.
+
+    The ids set bits in a map of bounded size that every task holds, so no text moves for it."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = found.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(marks), part == F.col("part"), "left").select(*docs.columns, is_set.alias("marked"))
+
+
 def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """``doc_id, n_words, n_removed, repeats, kept`` for every row of ``docs``:
     the passages of :func:`repeated_spans` and the words outside them, joined by
@@ -284,13 +298,15 @@ def without_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 ["doc_id", "n_words", "n_removed", "repeats", "kept"],
             )
 
-    # Written out, the repeats have a known size: Spark moves them to the texts
-    # if they are few, and otherwise both by document.
+    # Only texts with repeats move to meet them; the others stay where they are read.
     path = scratch_folder(docs.sparkSession, "repeated-spans")
     repeated_spans(docs, id_col, text_col, **options).write.parquet(path)
     repeats = docs.sparkSession.read.schema("doc_id long, repeats array<struct<start: int, words: int>>").parquet(path)
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return plain.join(repeats, "doc_id", "left").mapInArrow(
+    texts = marked(plain, repeats)
+    whole = texts.where("NOT marked").select("doc_id", "text", F.lit(None).cast(repeats.schema["repeats"].dataType).alias("repeats"))
+    others = texts.where("marked").drop("marked").join(repeats.hint("merge"), "doc_id", "left")
+    return whole.union(others).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, words: int>>, kept string"
     )
 

@@ -76,3 +76,12 @@ def test_comparing_windows_takes_little_memory_beside_them():
     tracemalloc.stop()
     assert np.array_equal(seen, doc > first[seed.astype(int)])
     assert peak < 32 * n
+
+
+def test_texts_without_repeats_are_told_apart_before_they_move(spark):
+    docs = spark.range(-50_000, 50_000).withColumnRenamed("id", "doc_id")
+    rows = spans.marked(docs, docs.where("doc_id % 4 = 0")).where("marked").collect()
+    ids = {r["doc_id"] for r in rows}
+    assert ids >= set(range(-50_000, 50_000, 4)) and len(ids) < 25_500
+    nothing = docs.where("doc_id IS NULL")
+    assert spans.marked(docs, nothing).where("marked").count() == 0
